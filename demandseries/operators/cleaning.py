@@ -38,21 +38,27 @@ def winsor_bounds(df: DataFrame, value_col: str = VALUE, lower: float = 0.05,
 
 
 def winsorize(df: DataFrame, value_col: str = VALUE, lower: float = 0.05,
-              upper: float = 0.05, by=(KEY,)) -> DataFrame:
+              upper: float = 0.05, by=(KEY,), fit_on: F.Column | None = None) -> DataFrame:
     """Clip each group's values to its ``winsor_bounds``.
 
     The bounds are window aggregates over the group, so no join is needed and a
     series already partitioned by key is clipped in place. NULL values stay NULL
-    and do not count in ``n``.
+    and do not count in ``n``. With ``fit_on`` (a boolean column) the bounds are
+    computed from the rows where it holds only, and applied to all rows.
     """
     keys = _by(by)
     w = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    v = f"`{value_col}`"
+    if fit_on is not None:
+        df = df.withColumn("_fit_value", F.when(fit_on, F.col(value_col)))
+        v = "`_fit_value`"
+    else:
+        v = f"`{value_col}`"
     lo = F.expr(f"percentile_disc({1.0 - float(lower)!r}) WITHIN GROUP (ORDER BY {v} DESC)").over(w)
     hi = F.expr(f"percentile_disc({1.0 - float(upper)!r}) WITHIN GROUP (ORDER BY {v})").over(w)
     col = F.col(value_col)
-    return df.withColumn(value_col, F.when(col.isNull(), col)
-                         .otherwise(F.least(F.greatest(col, lo), hi)))
+    out = df.withColumn(value_col, F.when(col.isNull(), col)
+                        .otherwise(F.least(F.greatest(col, lo), hi)))
+    return out.drop("_fit_value") if fit_on is not None else out
 
 
 def series_window(key: str = KEY, date: str = DATE) -> Window:

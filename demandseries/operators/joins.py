@@ -25,3 +25,14 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if bounded_row_count(small, max_rows) <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def attach_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df``.
+
+    The one-row side is broadcast through a constant join key, so ``df`` is
+    neither shuffled nor gathered into one task.
+    """
+    left = df.withColumn("_one", F.lit(1))
+    right = F.broadcast(scalar.limit(1).withColumn("_one", F.lit(1)))
+    return left.join(right, "_one", "inner").drop("_one")

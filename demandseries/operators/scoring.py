@@ -26,7 +26,8 @@ def baseline_forecasts(split: DataFrame, target: str = "y") -> DataFrame:
 
 
 def score_forecasts(forecasts: DataFrame, models: list[str],
-                    metrics: tuple[str, ...] = ("mape", "rmse"), by=(KEY,)) -> DataFrame:
+                    metrics: tuple[str, ...] = ("mape", "rmse"), by=(KEY,),
+                    extra_aggs: list | None = None) -> DataFrame:
     """MAPE (fraction, +inf when an actual is 0) and RMSE per group and model.
 
     ``forecasts`` holds the actual ``y`` and one ``y_<model>`` column per model.
@@ -38,7 +39,7 @@ def score_forecasts(forecasts: DataFrame, models: list[str],
             aggs.append(F.avg(abs_pct_error("y", f"y_{m}")).alias(f"mape_{m}"))
         if "rmse" in metrics:
             aggs.append(F.sqrt(F.avg(squared_error("y", f"y_{m}"))).alias(f"rmse_{m}"))
-    return forecasts.groupBy(*by).agg(*aggs)
+    return forecasts.groupBy(*by).agg(*aggs, *(extra_aggs or []))
 
 
 def score_baselines(split: DataFrame) -> DataFrame:
