@@ -81,3 +81,27 @@ def scale_per_key(df: DataFrame, features: list[str] | None = None,
                .otherwise(F.col(f"std_{target_from}"))
         out = out.withColumn(f"scaled_{target}", (F.col(target) - F.col(f"mean_{target_from}")) / std)
     return out
+
+
+def stack_horizons(prepared: DataFrame, horizons: int = 10, days: int = TEST_DAYS) -> DataFrame:
+    """Supervised rows for every horizon ``h = 1..horizons``, stacked as rows.
+
+    For horizon ``h`` the target ``y`` is the value ``h`` days ahead; rows
+    without it are dropped, the last ``days`` remaining rows are test rows and
+    series with fewer than ``days + 1`` rows are left out. Horizons share the
+    series partitioning, so windows by key and horizon need no new exchange.
+    """
+    w = Window.partitionBy(KEY).orderBy(DATE)
+    ahead = prepared.select(*prepared.columns,
+                            *[F.lead(VALUE, h).over(w).alias(f"_y{h}") for h in range(1, horizons + 1)])
+    targets = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"_y{h}").alias("y"))
+                        for h in range(1, horizons + 1)])
+    stacked = (ahead.select(*prepared.columns, F.explode(targets).alias("_t"))
+                       .select(*prepared.columns, "_t.horizon", "_t.y")
+                       .filter(F.col("y").isNotNull()))
+    wh = Window.partitionBy(KEY, "horizon").orderBy(DATE)
+    whole = Window.partitionBy(KEY, "horizon")
+    return (stacked.withColumn("row_in_series", F.row_number().over(wh).cast("long"))
+                   .withColumn("n_rows", F.count(F.lit(1)).over(whole))
+                   .filter(F.col("n_rows") >= days + 1)
+                   .withColumn("is_test", F.col("row_in_series") > F.col("n_rows") - days))

@@ -86,25 +86,13 @@ def multi_horizon_baseline_scores(prepared: DataFrame, horizons: int = 10,
                                   days: int = 10) -> DataFrame:
     """Baseline MAPE and RMSE per series and horizon ``h = 1..horizons``.
 
-    For horizon ``h`` the target is the value ``h`` days ahead; rows without it
-    are dropped, the last ``days`` remaining rows are the test rows and the
-    average forecast is the mean over the rest. Horizons are stacked as rows,
-    so all of them share the series partitioning (windows by key and horizon
-    need no new exchange).
+    See ``features.stack_horizons`` for the per-horizon split; the average
+    forecast is the mean ``Order_Demand`` of each horizon's training rows.
     """
-    w = Window.partitionBy(KEY).orderBy(DATE)
-    targets = F.array(*[F.struct(F.lit(h).alias("horizon"),
-                                 F.lead(VALUE, h).over(w).alias("y"))
-                        for h in range(1, horizons + 1)])
-    stacked = (prepared.select(KEY, DATE, VALUE, F.explode(targets).alias("t"))
-                       .select(KEY, DATE, VALUE, "t.horizon", "t.y")
-                       .filter(F.col("y").isNotNull()))
-    wh = Window.partitionBy(KEY, "horizon").orderBy(DATE)
+    from demandseries.operators.features import stack_horizons
+
+    split = stack_horizons(prepared, horizons, days)
     whole = Window.partitionBy(KEY, "horizon")
-    split = (stacked.withColumn("_rn", F.row_number().over(wh))
-                    .withColumn("_n", F.count(F.lit(1)).over(whole))
-                    .filter(F.col("_n") >= days + 1)
-                    .withColumn("is_test", F.col("_rn") > F.col("_n") - days))
     fc = (split.withColumn("y_average",
                            F.avg(F.when(~F.col("is_test"), F.col(VALUE))).over(whole))
                .filter("is_test")
