@@ -128,13 +128,11 @@ def stream_corrections(spark: SparkSession, base_dir: str, out_dir: str) -> str:
             old = F.struct(F.col("old_corrected_at").alias("corrected_at"),
                            F.col("old_correction_id").alias("correction_id"),
                            F.col("old_corrected_demand").alias("corrected_demand"))
-            best = (F.when(F.col("correction_id").isNull(), old)
-                     .when(F.col("old_correction_id").isNull(), new)
+            best = (F.when(F.col("old_correction_id").isNull(), new)
                      .otherwise(F.greatest(old, new)))
-            return joined.select("line_id", best.alias("_b"),
-                                 F.coalesce("bucket", "old_bucket").alias("bucket")) \
-                         .select("line_id", "_b.correction_id", "_b.corrected_at",
-                                 "_b.corrected_demand", "bucket")
+            return (joined.select("line_id", best.alias("_b"), "bucket")
+                          .select("line_id", "_b.correction_id", "_b.corrected_at",
+                                  "_b.corrected_demand", "bucket"))
 
         upsert_partitions(latest.select("line_id", "correction_id", "corrected_at",
                                         "corrected_demand", "bucket"),

@@ -11,11 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def _fs_exists(spark: SparkSession, path: str, child: str | None = None) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, child) if child else hpath)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder is present (partitioned upserts leave no marker file)."""
+    return _fs_exists(spark, path)
+
+
+def write_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a whole-table write to ``path`` completed (its ``_SUCCESS`` marker)."""
+    return _fs_exists(spark, path, "_SUCCESS")
+
+
+def _same_keys(left: DataFrame, right: DataFrame, keys: list[str]):
+    """Null-safe equality on ``keys`` (a NULL key is a key like any other)."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
 
 
 def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition_col: str,
@@ -23,28 +42,34 @@ def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition_
     """Replace the rows of ``updates`` (by ``keys``) in the table at ``path``.
 
     Only partitions that receive updates are read and rewritten (dynamic
-    partition overwrite). ``combine(old, new)`` may merge an old and a new row
-    of the same key instead of the new row replacing the old one; it gets both
-    sides joined with the old columns prefixed ``old_``.
+    partition overwrite); keys match null-safely. ``combine(joined)`` may merge
+    an old and a new row of the same key instead of the new row replacing the
+    old one: it gets each update row with the old row's non-key columns
+    prefixed ``old_`` (NULL when the key is new) and returns the update layout.
     """
     spark = updates.sparkSession
     updates = updates.checkpoint(eager=True)
     if table_exists(spark, path):
+        spark.catalog.refreshByPath(path)
         touched = updates.select(partition_col).distinct()
         old = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
+        old = old.select(*updates.columns)
+        kept = old.join(updates.select(*keys), _same_keys(old, updates, keys), "left_anti")
         if combine is None:
-            merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+            changed = updates
         else:
-            renamed = old.select(*keys, *[F.col(c).alias(f"old_{c}")
-                                          for c in old.columns if c not in keys])
-            merged = combine(renamed.join(updates, keys, "full"))
-            merged = merged.select(*updates.columns)
-            merged = merged.unionByName(
-                old.join(updates.select(*keys), keys, "left_anti").select(*updates.columns))
-        merged = merged.checkpoint(eager=True)
+            prev = old.select(*[old[c].alias(f"old_{c}") for c in old.columns])
+            cond = None
+            for k in keys:
+                c = updates[k].eqNullSafe(prev[f"old_{k}"])
+                cond = c if cond is None else cond & c
+            joined = updates.join(prev, cond, "left").drop(*[f"old_{k}" for k in keys])
+            changed = combine(joined).select(*updates.columns)
+        merged = changed.unionByName(kept).checkpoint(eager=True)
     else:
         merged = updates
     (merged.write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition_col)
            .parquet(path))
+    spark.catalog.refreshByPath(path)

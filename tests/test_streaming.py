@@ -43,3 +43,22 @@ def test_stream_corrections_equal_batch(spark, sf0001):
 def test_stream_top_keys_equal_batch(spark, sf0001):
     assert rows(stq.streaming_top30_keys(spark, sf0001), [KEY, "n"]) == \
         rows(sq.top30_keys(spark, sf0001), [KEY, "n"])
+
+
+def test_incremental_upsert_counts_each_line_once(spark, sf0001):
+    from demandseries.plans import runs
+    batch = sq.daily_demand(spark, sf0001).filter(F.col(DATE).isNotNull())
+    got = runs.incremental_daily_upsert(spark, sf0001, "2014-06-01 00:00:00")
+    assert rows(got, [KEY, DATE, VALUE]) == rows(batch, [KEY, DATE, VALUE])
+
+
+def test_forecast_run_resumes_from_saved_stages(spark, sf0001, tmp_path):
+    from demandseries.plans import runs
+    run_dir = str(tmp_path / "run")
+    first = runs.forecast_run(spark, sf0001, run_dir, stop_after="thirty_series")
+    assert [s[2] for s in first] == ["ran", "ran"]
+    second = runs.forecast_run(spark, sf0001, run_dir)
+    assert [s[2] for s in second] == ["resumed", "resumed", "ran", "ran", "ran"]
+    scores = spark.read.parquet(str(tmp_path / "run" / "scores"))
+    assert scores.count() > 0
+    assert set(scores.columns) >= {KEY, "mape_average", "mape_persistence", "mape_forest"}
