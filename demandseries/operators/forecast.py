@@ -45,16 +45,19 @@ def _per_key_forecast(params):
 
 
 def _spread_groups(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition by the group keys into a fixed number of partitions.
+    """Hash-partition by the group keys into twice the usual partition count.
 
     Model fitting is CPU-bound while its input is small, so adaptive execution
-    would merge the groups into very few tasks; an explicit partition count
-    (the larger of the cluster's parallelism and the shuffle partitions) keeps
-    the fits spread over all cores.
+    would merge the groups into very few tasks by bytes. An explicit count keeps
+    the fits spread over all cores, and more, smaller tasks even out uneven
+    fit times. The count must differ from ``spark.sql.shuffle.partitions``:
+    when the input is already hash-partitioned by the same keys into the same
+    count, the planner drops this exchange and keeps the upstream one, which
+    adaptive execution is free to coalesce.
     """
     spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism,
-            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = 2 * max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, *keys)
 
 
