@@ -145,9 +145,17 @@ def forest_pooled(split: DataFrame, num_trees: int = 50, max_depth: int = 10,
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
+    from demandseries.plans.reuse import materialize
+
     scaled = scale_per_key(split, FEATURES, target="y")
     assembled = VectorAssembler(inputCols=[f"scaled_{c}" for c in FEATURES],
                                 outputCol="features").transform(scaled)
+    # The learner scans its input several times (split finding, binning) and
+    # the test rows are read once more, so the assembled table is computed once.
+    # Its partitions stay as adaptive execution sized them: each tree-level task
+    # holds node statistics of up to ``maxMemoryInMB``, so splitting a small
+    # table over more tasks buys little and multiplies that memory.
+    assembled = materialize(assembled)
     train = assembled.filter(~F.col("is_test"))
     rf = RandomForestRegressor(featuresCol="features", labelCol="scaled_y",
                                numTrees=num_trees, featureSubsetStrategy=str(FOREST["max_features"]),
