@@ -138,7 +138,7 @@ def forest_pooled(split: DataFrame, num_trees: int = 50, max_depth: int = 10,
     """One Spark ML forest over all series, with per-series scaling.
 
     Features and the target are standardised with each series' training
-    statistics (the target with those of ``Order_Demand``), so one model serves
+    statistics (the target with those of ``order_demand``), so one model serves
     series of any size; predictions are scaled back per series. This is a
     different model from the per-series forests: it shares splits across series.
     """

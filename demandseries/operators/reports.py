@@ -6,30 +6,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandseries.functions.parsing import parse_need_date, parse_quantity
+from demandseries.operators.lines import first_deliveries
 from demandseries.operators.series import DATE, KEY, VALUE
 
 
-def _with_delivery_rank(lines: DataFrame) -> DataFrame:
-    w = Window.partitionBy("line_id").orderBy("received_at")
-    return (lines.withColumn("_delivery", F.row_number().over(w))
-                 .withColumn("_first_at", F.first("received_at").over(w)))
+def delivery_instants(lines: DataFrame) -> DataFrame:
+    """Deliveries per line and arrival instant, with the line's first arrival.
+
+    Copies of a line that arrive at the same instant collapse into one row with
+    their count ``n`` in a hash aggregate that combines map-side, so a line
+    delivered very many times costs one row per instant after the first stage.
+    The line's first arrival comes from a second aggregate keyed by
+    ``line_id``; joining it back is an equi-join that adaptive execution splits
+    if one line still holds many instants. No task ever sorts all deliveries of
+    one line.
+    """
+    instants = (lines.groupBy("line_id", "received_at")
+                     .agg(F.count(F.lit(1)).alias("n")))
+    first = instants.groupBy("line_id").agg(F.min("received_at").alias("first_at"))
+    return (instants.join(first, "line_id", "inner")
+                    .withColumn("is_first", F.col("received_at") == F.col("first_at")))
 
 
 def duplicate_deliveries(lines: DataFrame) -> DataFrame:
-    """Deliveries, exact copies and later resends per arrival month."""
-    ranked = _with_delivery_rank(lines)
+    """Deliveries, exact copies and later resends per arrival month.
+
+    The first arrival of a line is its first delivery; further rows at that
+    instant are exact copies, rows at later instants are resends.
+    """
+    inst = delivery_instants(lines)
     month = F.date_trunc("month", F.col("received_at")).cast("date").alias("arrival_month")
-    repeat = F.col("_delivery") > 1
-    same_instant = F.col("received_at") == F.col("_first_at")
-    return (ranked.groupBy(month)
-                  .agg(F.count(F.lit(1)).alias("deliveries"),
-                       F.count(F.when(~repeat, 1)).alias("first_deliveries"),
-                       F.count(F.when(repeat & same_instant, 1)).alias("exact_copies"),
-                       F.count(F.when(repeat & ~same_instant, 1)).alias("resends"),
-                       F.max(F.when(repeat, F.datediff(F.col("received_at").cast("date"),
-                                                        F.col("_first_at").cast("date"))))
-                        .alias("max_resend_delay_days"))
-                  .orderBy("arrival_month"))
+    first = F.col("is_first")
+    delay = F.datediff(F.col("received_at").cast("date"), F.col("first_at").cast("date"))
+    zero = F.lit(0).cast("long")
+    return (inst.groupBy(month)
+                .agg(F.sum("n").alias("deliveries"),
+                     F.count(F.when(first, 1)).alias("first_deliveries"),
+                     F.coalesce(F.sum(F.when(first, F.col("n") - 1)), zero).alias("exact_copies"),
+                     F.coalesce(F.sum(F.when(~first, F.col("n"))), zero).alias("resends"),
+                     F.max(F.when(~first, delay)).alias("max_resend_delay_days"))
+                .orderBy("arrival_month"))
 
 
 def late_arrivals(clean: DataFrame, late_after_days: int = 30) -> DataFrame:
@@ -53,25 +69,33 @@ def late_arrivals(clean: DataFrame, late_after_days: int = 30) -> DataFrame:
 
 
 def arrival_volume(lines: DataFrame, far_future_days: int = 60) -> DataFrame:
-    """Per arrival day: deliveries, repeats, and lines for past or far-future need dates."""
-    ranked = _with_delivery_rank(lines)
+    """Per arrival day: deliveries, repeats, and lines for past or far-future need dates.
+
+    All deliveries are counted per day in one aggregate; the first delivery of
+    each line (see ``first_deliveries``) is profiled in a second one; the two
+    day-level tables, one row per arrival day each, are joined.
+    """
+    arrival = F.col("received_at").cast("date").alias("arrival_date")
+    per_day = lines.groupBy(arrival).agg(F.count(F.lit(1)).alias("deliveries"))
     need = parse_need_date("order_date")
-    arrival = F.col("received_at").cast("date")
-    ahead = F.datediff(need, arrival)
-    return (ranked.groupBy(arrival.alias("arrival_date"))
-                  .agg(F.count(F.lit(1)).alias("deliveries"),
-                       F.count(F.when(F.col("_delivery") > 1, 1)).alias("repeated_deliveries"),
-                       F.count(F.when(F.col("_delivery") == 1, 1)).alias("new_lines"),
-                       F.count(F.when((F.col("_delivery") == 1) & (ahead < 0), 1))
-                        .alias("past_need_lines"),
-                       F.count(F.when((F.col("_delivery") == 1) & (ahead > far_future_days), 1))
-                        .alias("far_future_lines"),
-                       F.count(F.when((F.col("_delivery") == 1) & need.isNull(), 1))
-                        .alias("no_need_date_lines"),
-                       F.sum(F.when(F.col("_delivery") == 1,
-                                    F.coalesce(parse_quantity("order_demand"), F.lit(0.0))))
-                        .alias("new_demand"))
-                  .orderBy("arrival_date"))
+    ahead = F.datediff(need, F.col("received_at").cast("date"))
+    new = (first_deliveries(lines).groupBy(arrival)
+           .agg(F.count(F.lit(1)).alias("new_lines"),
+                F.count(F.when(ahead < 0, 1)).alias("past_need_lines"),
+                F.count(F.when(ahead > far_future_days, 1)).alias("far_future_lines"),
+                F.count(F.when(need.isNull(), 1)).alias("no_need_date_lines"),
+                F.sum(F.coalesce(parse_quantity("order_demand"), F.lit(0.0))).alias("new_demand")))
+    zero = F.lit(0).cast("long")
+    joined = per_day.join(new, "arrival_date", "left")
+    new_lines = F.coalesce(F.col("new_lines"), zero)
+    return (joined.select(
+                "arrival_date", "deliveries",
+                (F.col("deliveries") - new_lines).alias("repeated_deliveries"),
+                new_lines.alias("new_lines"),
+                *[F.coalesce(F.col(c), zero).alias(c)
+                  for c in ("past_need_lines", "far_future_lines", "no_need_date_lines")],
+                "new_demand")
+            .orderBy("arrival_date"))
 
 
 def _shape(col: F.Column) -> F.Column:

@@ -13,8 +13,8 @@ from demandseries.operators.series import DATE, KEY, VALUE
 def baseline_forecasts(split: DataFrame, target: str = "y") -> DataFrame:
     """Persistence and average forecasts for every test row.
 
-    Persistence predicts tomorrow = today (``Order_Demand`` of the row);
-    average predicts the mean ``Order_Demand`` of the series' training rows,
+    Persistence predicts tomorrow = today (``order_demand`` of the row);
+    average predicts the mean ``order_demand`` of the series' training rows,
     computed by a window over the series (no join).
     """
     whole = Window.partitionBy(KEY)
@@ -87,7 +87,7 @@ def multi_horizon_baseline_scores(prepared: DataFrame, horizons: int = 10,
     """Baseline MAPE and RMSE per series and horizon ``h = 1..horizons``.
 
     See ``features.stack_horizons`` for the per-horizon split; the average
-    forecast is the mean ``Order_Demand`` of each horizon's training rows.
+    forecast is the mean ``order_demand`` of each horizon's training rows.
     """
     from demandseries.operators.features import stack_horizons
 

@@ -1,7 +1,7 @@
 """Daily series: totals per key and day, ranking, calendar filling.
 
-Series tables use the column names ``model_key``, ``Date`` and
-``Order_Demand``.
+Series tables use the column names ``model_key``, ``date`` and
+``order_demand``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY, DATE, VALUE = "model_key", "Date", "Order_Demand"
+KEY, DATE, VALUE = "model_key", "date", "order_demand"
 
 # Calendar every kept series is put on: the span over which the order feed
 # is complete at both ends.
@@ -46,6 +46,17 @@ def top_keys(daily: DataFrame, k: int = 30) -> DataFrame:
     return days_per_key(daily).orderBy(F.desc("n"), F.asc_nulls_first(KEY)).limit(k)
 
 
+def ranked_keys(daily: DataFrame, k: int = 30) -> DataFrame:
+    """``top_keys`` with ``place`` = 1..k in ranking order.
+
+    The numbering window has no partition key, but it runs over the at most
+    ``k`` rows the bounded top-k left, so it is a tiny single task.
+    """
+    order = Window.orderBy(F.desc("n"), F.asc_nulls_first(KEY))
+    return (top_keys(daily, k)
+            .select(F.row_number().over(order).cast("int").alias("place"), KEY, "n"))
+
+
 def keep_top_series(daily: DataFrame, k: int = 30) -> DataFrame:
     """Daily rows of the ``k`` busiest keys.
 
@@ -64,7 +75,9 @@ def series_date_range(daily: DataFrame) -> DataFrame:
 
 
 def distinct_keys(daily: DataFrame) -> DataFrame:
-    return daily.select(KEY).distinct().orderBy(F.asc_nulls_first(KEY))
+    """Distinct non-NULL keys with ``ordinal`` = 1-based position in key order."""
+    keys = daily.select(KEY).filter(F.col(KEY).isNotNull()).distinct()
+    return keys.select(F.row_number().over(Window.orderBy(KEY)).cast("int").alias("ordinal"), KEY)
 
 
 def single_series(daily: DataFrame, key: str) -> DataFrame:

@@ -19,12 +19,14 @@ def _kept_split(spark, data_dir):
 
 def forecast_forest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One forest per kept series, fitted on its training days; test-day forecasts."""
-    return forecast.forest_per_key(_kept_split(spark, data_dir))
+    return forecast.forest_per_key(_kept_split(spark, data_dir)).withColumnRenamed(
+        "y_forest", "prediction")
 
 
 def forecast_forest_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One Spark ML forest over all kept series with per-series scaling."""
-    return forecast.forest_pooled(_kept_split(spark, data_dir))
+    return forecast.forest_pooled(_kept_split(spark, data_dir)).withColumnRenamed(
+        "y_forest", "prediction")
 
 
 def _three_forecasts(spark, data_dir) -> DataFrame:
@@ -37,7 +39,8 @@ def _three_forecasts(spark, data_dir) -> DataFrame:
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual, forest, average and persistence forecast for every test day."""
     return _three_forecasts(spark, data_dir).select(
-        KEY, DATE, "y", "y_forest", "y_average", "y_persistence").orderBy(KEY, DATE)
+        KEY, DATE, "y", F.col("y_forest").alias("forest"), F.col("y_average").alias("average"),
+        F.col("y_persistence").alias("persistence")).orderBy(KEY, DATE)
 
 
 def spot_check_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +55,10 @@ def forest_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     s = spot_check_scores(spark, data_dir)
     beats_avg = F.col("mape_forest") < F.col("mape_average")
     beats_per = F.col("mape_forest") < F.col("mape_persistence")
-    return s.agg(F.count(F.lit(1)).alias("series"),
-                 F.count(F.when(beats_avg, 1)).alias("forest_beats_average"),
-                 F.count(F.when(beats_per, 1)).alias("forest_beats_persistence"),
-                 F.count(F.when(beats_avg & beats_per, 1)).alias("forest_beats_both"))
+    return s.agg(F.count(F.lit(1)).alias("keys"),
+                 F.count(F.when(beats_avg, 1)).alias("beats_average"),
+                 F.count(F.when(beats_per, 1)).alias("beats_persistence"),
+                 F.count(F.when(beats_avg & beats_per, 1)).alias("beats_both"))
 
 
 def score_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:

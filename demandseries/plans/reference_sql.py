@@ -33,7 +33,7 @@ clean_lines AS (
 # Daily totals per key and need day; ranking; the thirty kept series.
 DAILY = r"""
 daily AS (
-  SELECT model_key, need_date AS "Date", sum(coalesce(demand, 0.0)) AS "Order_Demand"
+  SELECT model_key, need_date AS "date", sum(coalesce(demand, 0.0)) AS order_demand
   FROM clean_lines GROUP BY 1, 2
 ),
 days_per_key AS (
@@ -49,67 +49,67 @@ kept AS (
 # Calendar fill, clipping by the sorted-index rule, imputation, lags.
 PREPARE_TEMPLATE = r"""
 {name}_filled AS (
-  SELECT k.model_key, c.d AS "Date", coalesce(s."Order_Demand", 0.0) AS "Order_Demand"
+  SELECT k.model_key, c.d AS "date", coalesce(s.order_demand, 0.0) AS order_demand
   FROM (SELECT DISTINCT model_key FROM {source} WHERE model_key IS NOT NULL) k
   CROSS JOIN (SELECT CAST(unnest(generate_series(DATE '2012-01-05', DATE '2016-12-28',
                                                  INTERVAL 1 DAY)) AS DATE) AS d) c
-  LEFT JOIN {source} s ON s.model_key = k.model_key AND s."Date" = c.d
+  LEFT JOIN {source} s ON s.model_key = k.model_key AND s."date" = c.d
 ),
 {name}_ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY model_key ORDER BY "Order_Demand") - 1 AS idx,
+  SELECT *, row_number() OVER (PARTITION BY model_key ORDER BY order_demand) - 1 AS idx,
             count(*) OVER (PARTITION BY model_key) AS n
   FROM {name}_filled
 ),
 {name}_bounds AS (
   SELECT model_key, max(n) AS n,
-         max(CASE WHEN idx = floor(0.05 * n) THEN "Order_Demand" END) AS lower_bound,
-         max(CASE WHEN idx = n - floor(0.05 * n) - 1 THEN "Order_Demand" END) AS upper_bound
+         max(CASE WHEN idx = floor(0.05 * n) THEN order_demand END) AS lower_bound,
+         max(CASE WHEN idx = n - floor(0.05 * n) - 1 THEN order_demand END) AS upper_bound
   FROM {name}_ranked GROUP BY 1
 ),
 {name}_winsorized AS (
-  SELECT f.model_key, f."Date",
-         least(greatest(f."Order_Demand", b.lower_bound), b.upper_bound) AS "Order_Demand"
+  SELECT f.model_key, f.date,
+         least(greatest(f.order_demand, b.lower_bound), b.upper_bound) AS order_demand
   FROM {name}_filled f JOIN {name}_bounds b USING (model_key)
 ),
 {name}_rolling AS (
-  SELECT *, avg(nullif("Order_Demand", 0.0)) OVER (PARTITION BY model_key ORDER BY "Date"
+  SELECT *, avg(nullif(order_demand, 0.0)) OVER (PARTITION BY model_key ORDER BY "date"
               ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_mean
   FROM {name}_winsorized
 ),
 {name}_imputed AS (
-  SELECT model_key, "Date",
-         last_value(coalesce(nullif("Order_Demand", 0.0), rolling_mean) IGNORE NULLS)
-           OVER (PARTITION BY model_key ORDER BY "Date"
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS "Order_Demand"
+  SELECT model_key, "date",
+         last_value(coalesce(nullif(order_demand, 0.0), rolling_mean) IGNORE NULLS)
+           OVER (PARTITION BY model_key ORDER BY "date"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS order_demand
   FROM {name}_rolling
 ),
 {name}_lagged AS (
-  SELECT model_key, "Date", "Order_Demand",
-         lag("Order_Demand", 1) OVER w AS lag_1, lag("Order_Demand", 2) OVER w AS lag_2,
-         lag("Order_Demand", 3) OVER w AS lag_3, lag("Order_Demand", 4) OVER w AS lag_4,
-         lag("Order_Demand", 5) OVER w AS lag_5, lag("Order_Demand", 6) OVER w AS lag_6,
-         lag("Order_Demand", 7) OVER w AS lag_7, lag("Order_Demand", 8) OVER w AS lag_8
+  SELECT model_key, "date", order_demand,
+         lag(order_demand, 1) OVER w AS lag_1, lag(order_demand, 2) OVER w AS lag_2,
+         lag(order_demand, 3) OVER w AS lag_3, lag(order_demand, 4) OVER w AS lag_4,
+         lag(order_demand, 5) OVER w AS lag_5, lag(order_demand, 6) OVER w AS lag_6,
+         lag(order_demand, 7) OVER w AS lag_7, lag(order_demand, 8) OVER w AS lag_8
   FROM {name}_imputed
-  WINDOW w AS (PARTITION BY model_key ORDER BY "Date")
+  WINDOW w AS (PARTITION BY model_key ORDER BY "date")
 ),
 {name}_prepared AS (
   SELECT * FROM {name}_lagged
-  WHERE "Order_Demand" IS NOT NULL AND lag_1 IS NOT NULL AND lag_2 IS NOT NULL
+  WHERE order_demand IS NOT NULL AND lag_1 IS NOT NULL AND lag_2 IS NOT NULL
     AND lag_3 IS NOT NULL AND lag_4 IS NOT NULL AND lag_5 IS NOT NULL
     AND lag_6 IS NOT NULL AND lag_7 IS NOT NULL AND lag_8 IS NOT NULL
 ),
 {name}_split AS (
   SELECT *, rn > cnt - 10 AS is_test
-  FROM (SELECT *, row_number() OVER (PARTITION BY model_key ORDER BY "Date") AS rn,
+  FROM (SELECT *, row_number() OVER (PARTITION BY model_key ORDER BY "date") AS rn,
                   count(*) OVER (PARTITION BY model_key) AS cnt
-        FROM (SELECT *, lead("Order_Demand", 1) OVER (PARTITION BY model_key ORDER BY "Date") AS y
+        FROM (SELECT *, lead(order_demand, 1) OVER (PARTITION BY model_key ORDER BY "date") AS y
               FROM {name}_prepared) s
         WHERE y IS NOT NULL) t
   WHERE cnt >= 11
 ),
 {name}_forecasts AS (
-  SELECT model_key, "Date", y, "Order_Demand" AS y_persistence,
-         avg(CASE WHEN NOT is_test THEN "Order_Demand" END)
+  SELECT model_key, "date", y, order_demand AS y_persistence,
+         avg(CASE WHEN NOT is_test THEN order_demand END)
            OVER (PARTITION BY model_key) AS y_average, is_test
   FROM {name}_split
 ),
@@ -130,14 +130,20 @@ def _with(*ctes: str) -> str:
 KEPT_CTES = _with(CLEAN_LINES, DAILY, PREPARE_TEMPLATE.format(name="kept", source="kept"))
 ALL_CTES = _with(CLEAN_LINES, DAILY, PREPARE_TEMPLATE.format(name="allk", source="daily"))
 
-DAILY_DEMAND = _with(CLEAN_LINES, DAILY) + "\nSELECT * FROM daily"
+DAILY_DEMAND = (_with(CLEAN_LINES) + '\nSELECT model_key, need_date AS "date",'
+                ' sum(coalesce(demand, 0.0)) AS order_demand, count(*) AS lines'
+                ' FROM clean_lines GROUP BY 1, 2')
 DAYS_PER_KEY = _with(CLEAN_LINES, DAILY) + "\nSELECT * FROM days_per_key"
-TOP30_KEYS = _with(CLEAN_LINES, DAILY) + "\nSELECT * FROM top30"
-ETL_THIRTY_SERIES = _with(CLEAN_LINES, DAILY) + '\nSELECT * FROM kept ORDER BY model_key, "Date"'
+TOP30_KEYS = (_with(CLEAN_LINES, DAILY)
+              + "\nSELECT CAST(row_number() OVER (ORDER BY n DESC, model_key ASC NULLS FIRST)"
+                " AS INTEGER) AS place, model_key, n FROM top30")
+ETL_THIRTY_SERIES = _with(CLEAN_LINES, DAILY) + '\nSELECT * FROM kept ORDER BY model_key, "date"'
 DISTINCT_KEYS = (_with(CLEAN_LINES, DAILY)
-                 + "\nSELECT DISTINCT model_key FROM daily ORDER BY model_key NULLS FIRST")
+                 + "\nSELECT CAST(row_number() OVER (ORDER BY model_key) AS INTEGER) AS ordinal,"
+                   " model_key FROM (SELECT DISTINCT model_key FROM kept"
+                   " WHERE model_key IS NOT NULL)")
 SERIES_DATE_RANGE = (_with(CLEAN_LINES, DAILY)
-                     + '\nSELECT model_key, min("Date") AS first_date, max("Date") AS last_date,'
+                     + '\nSELECT model_key, min("date") AS first_date, max("date") AS last_date,'
                        ' count(*) AS n_days FROM daily GROUP BY 1')
 CALENDAR_FILLED = KEPT_CTES + "\nSELECT * FROM kept_filled"
 WINSOR_BOUNDS = KEPT_CTES + "\nSELECT * FROM kept_bounds"
@@ -146,13 +152,15 @@ ROLLING_MEAN_7 = KEPT_CTES + "\nSELECT * FROM kept_rolling"
 IMPUTED = KEPT_CTES + "\nSELECT * FROM kept_imputed"
 LAG_FEATURES = KEPT_CTES + "\nSELECT * FROM kept_lagged"
 PREPARE_FEATURES = KEPT_CTES + "\nSELECT * FROM kept_prepared"
-SUPERVISED_TARGET = (KEPT_CTES + '\nSELECT *, lead("Order_Demand", 1) OVER '
-                     '(PARTITION BY model_key ORDER BY "Date") AS y FROM kept_prepared '
+SUPERVISED_TARGET = (KEPT_CTES + '\nSELECT *, lead(order_demand, 1) OVER '
+                     '(PARTITION BY model_key ORDER BY "date") AS y FROM kept_prepared '
                      'QUALIFY y IS NOT NULL')
-FORECAST_PERSISTENCE = (KEPT_CTES + '\nSELECT model_key, "Date", y, y_persistence AS prediction'
-                        ' FROM kept_forecasts WHERE is_test')
-FORECAST_AVERAGE = (KEPT_CTES + '\nSELECT model_key, "Date", y, y_average AS prediction'
-                    ' FROM kept_forecasts WHERE is_test')
+# Absolute percentage error of a forecast row, +infinity where y is 0.
+APE = "CASE WHEN y = 0 THEN 'Infinity'::DOUBLE ELSE abs(y - {p}) / abs(y) END AS ape"
+FORECAST_PERSISTENCE = (KEPT_CTES + '\nSELECT model_key, "date", y, y_persistence AS prediction, '
+                        + APE.format(p="y_persistence") + ' FROM kept_forecasts WHERE is_test')
+FORECAST_AVERAGE = (KEPT_CTES + '\nSELECT model_key, "date", y, y_average AS prediction, '
+                    + APE.format(p="y_average") + ' FROM kept_forecasts WHERE is_test')
 SCORE_BASELINES = KEPT_CTES + "\nSELECT model_key, mape_average, mape_persistence FROM kept_scores"
 SCORE_RMSE_BASELINES = (KEPT_CTES
                         + "\nSELECT model_key, rmse_average, rmse_persistence FROM kept_scores")

@@ -39,8 +39,11 @@ def kept_prepared(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFra
 # -- stage one: daily series and ranking -------------------------------------
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total demand per series key and need day over all keys."""
-    return _daily(spark, data_dir)
+    """Total demand and number of lines per series key and need day over all keys."""
+    clean = P.clean_line_table(spark, data_dir)
+    return (clean.groupBy(F.col(KEY), F.col("need_date").alias(DATE))
+                 .agg(F.sum(F.coalesce(F.col("demand"), F.lit(0.0))).alias(VALUE),
+                      F.count(F.lit(1)).alias("lines")))
 
 
 def days_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def days_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top30_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 keys with the most order days, ties by key."""
-    return series.top_keys(_daily(spark, data_dir), TOP_K)
+    return series.ranked_keys(_daily(spark, data_dir), TOP_K)
 
 
 def etl_thirty_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +61,18 @@ def etl_thirty_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_daily(spark, data_dir).orderBy(KEY, DATE)
 
 
-def top_k_series(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+def top_k_series(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
     """Daily series of the ``k`` busiest keys (default 100)."""
-    return kept_daily(spark, data_dir, k).orderBy(KEY, DATE)
+    daily = materialize(_daily(spark, data_dir))
+    places = series.ranked_keys(daily, k).select(KEY, "place")
+    # At most k ranked keys: broadcast (k is a parameter, not a data size).
+    return (daily.join(F.broadcast(places), KEY, "inner")
+                 .select(KEY, DATE, VALUE, "place").orderBy(KEY, DATE))
 
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the daily series table in key order."""
-    return series.distinct_keys(_daily(spark, data_dir))
+    return series.distinct_keys(kept_daily(spark, data_dir))
 
 
 def series_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +82,11 @@ def series_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest kept series, read by its key and ordered by date."""
-    return kept_daily(spark, data_dir, 1).select(KEY, DATE, VALUE).orderBy(DATE)
+    daily = materialize(_daily(spark, data_dir))
+    first = (series.ranked_keys(daily, TOP_K).filter(F.col(KEY).isNotNull())
+             .orderBy("place").limit(1).select(KEY))
+    return (daily.join(F.broadcast(first), KEY, "inner")
+                 .select(DATE, VALUE).orderBy(F.asc_nulls_first(DATE)))
 
 
 def calendar_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,16 +165,23 @@ def _kept_forecasts(spark, data_dir):
     return scoring.baseline_forecasts(P.split_series(kept_prepared(spark, data_dir)))
 
 
+def _with_ape(fc: DataFrame) -> DataFrame:
+    """Absolute percentage error of each forecast row; +infinity where y is 0."""
+    ape = (F.when(F.col("y") == 0, F.lit(float("inf")))
+            .otherwise(F.abs(F.col("y") - F.col("prediction")) / F.abs(F.col("y"))))
+    return fc.withColumn("ape", ape)
+
+
 def forecast_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow = today, for every test day of every kept series."""
-    return _kept_forecasts(spark, data_dir).select(KEY, DATE, "y",
-                                                   F.col("y_persistence").alias("prediction"))
+    return _with_ape(_kept_forecasts(spark, data_dir).select(
+        KEY, DATE, "y", F.col("y_persistence").alias("prediction")))
 
 
 def forecast_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow = mean demand of the training days, for every test day."""
-    return _kept_forecasts(spark, data_dir).select(KEY, DATE, "y",
-                                                   F.col("y_average").alias("prediction"))
+    return _with_ape(_kept_forecasts(spark, data_dir).select(
+        KEY, DATE, "y", F.col("y_average").alias("prediction")))
 
 
 def score_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def test_constant_series_scales_by_one(spark):
     df = frame(spark, days("c", [7] * 30))
     split = features.split_last(features.add_target(features.add_lags(df)))
     scaled = features.scale_per_key(split).collect()
-    assert all(r["scaled_Order_Demand"] == 0.0 and r["std_Order_Demand"] == 0.0 for r in scaled)
+    assert all(r["scaled_order_demand"] == 0.0 and r["std_order_demand"] == 0.0 for r in scaled)
 
 
 def test_top_keys_ties_go_to_smaller_key_and_null_key_competes(spark):
