@@ -125,7 +125,8 @@ def orphan_corrections(corrections: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct corrections whose ``line_id`` never arrives in the line feed."""
     ids = lines.select("line_id")
     return (corrections.dropDuplicates(["correction_id"])
-            .join(ids, "line_id", "left_anti"))
+            .join(ids, "line_id", "left_anti")
+            .select(*corrections.columns))
 
 
 def _problem(cond, column: str, problem, action: str, value) -> F.Column:

@@ -29,34 +29,34 @@ def delivery_instants(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(lines: DataFrame) -> DataFrame:
-    """Deliveries, exact copies and later resends per arrival month.
+    """Repeated deliveries per arrival month: exact copies, resends, lines.
 
-    The first arrival of a line is its first delivery; further rows at that
-    instant are exact copies, rows at later instants are resends.
+    The earliest arrival of a line is its first delivery; every further row is a
+    repeat. Of ``n`` rows of one line at one instant, ``n - 1`` are exact
+    copies; each later instant adds one resend. ``month`` is the month of the
+    repeat's arrival and ``lines`` counts the distinct lines with a repeat in it.
+    Only months with at least one repeat are listed.
     """
     inst = delivery_instants(lines)
-    month = F.date_trunc("month", F.col("received_at")).cast("date").alias("arrival_month")
-    first = F.col("is_first")
-    delay = F.datediff(F.col("received_at").cast("date"), F.col("first_at").cast("date"))
-    zero = F.lit(0).cast("long")
-    return (inst.groupBy(month)
-                .agg(F.sum("n").alias("deliveries"),
-                     F.count(F.when(first, 1)).alias("first_deliveries"),
-                     F.coalesce(F.sum(F.when(first, F.col("n") - 1)), zero).alias("exact_copies"),
-                     F.coalesce(F.sum(F.when(~first, F.col("n"))), zero).alias("resends"),
-                     F.max(F.when(~first, delay)).alias("max_resend_delay_days"))
-                .orderBy("arrival_month"))
+    resend = ~F.col("is_first")
+    repeats = inst.filter((F.col("n") > 1) | resend)
+    month = F.date_trunc("month", F.col("received_at")).cast("date").alias("month")
+    return (repeats.groupBy(month)
+                   .agg(F.sum(F.col("n") - 1).alias("copies"),
+                        F.count(F.when(resend, 1)).alias("resends"),
+                        F.count_distinct("line_id").alias("lines"))
+                   .orderBy("month"))
 
 
 def late_arrivals(clean: DataFrame, late_after_days: int = 30) -> DataFrame:
     """Lines arriving more than ``late_after_days`` after their need date.
 
-    Per need month and warehouse: lines, late lines, their share and demand,
-    and the longest delay. Lines without a need date are not counted.
+    Per need month and warehouse: lines, late lines and their demand, and the
+    longest delay. Lines without a need date are not counted.
     """
     delay = F.datediff(F.col("received_at").cast("date"), F.col("need_date"))
     late = delay > late_after_days
-    month = F.date_trunc("month", F.col("need_date")).cast("date").alias("need_month")
+    month = F.date_trunc("month", F.col("need_date")).cast("date").alias("month")
     return (clean.filter(F.col("need_date").isNotNull())
                  .groupBy(month, "warehouse")
                  .agg(F.count(F.lit(1)).alias("lines"),
@@ -64,38 +64,33 @@ def late_arrivals(clean: DataFrame, late_after_days: int = 30) -> DataFrame:
                       F.coalesce(F.sum(F.when(late, F.coalesce("demand", F.lit(0.0)))),
                                  F.lit(0.0)).alias("late_demand"),
                       F.max(delay).alias("max_delay_days"))
-                 .withColumn("late_share", F.col("late_lines") / F.col("lines"))
-                 .orderBy("need_month", F.asc_nulls_first("warehouse")))
+                 .orderBy("month", F.asc_nulls_first("warehouse")))
 
 
-def arrival_volume(lines: DataFrame, far_future_days: int = 60) -> DataFrame:
-    """Per arrival day: deliveries, repeats, and lines for past or far-future need dates.
+def arrival_volume(lines: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per arrival day: rows, new lines, repeats, unreadable and late need dates.
 
-    All deliveries are counted per day in one aggregate; the first delivery of
-    each line (see ``first_deliveries``) is profiled in a second one; the two
-    day-level tables, one row per arrival day each, are joined.
+    ``new_lines`` are lines first seen that day (see ``first_deliveries``) and
+    ``demand`` sums their parsed quantities; ``bad_date`` and ``late`` count all
+    rows of the day. All rows are counted in one aggregate, first deliveries in
+    a second; the two day-level tables, one row per arrival day each, are joined.
     """
-    arrival = F.col("received_at").cast("date").alias("arrival_date")
-    per_day = lines.groupBy(arrival).agg(F.count(F.lit(1)).alias("deliveries"))
+    arrival = F.col("received_at").cast("date").alias("arrival_day")
     need = parse_need_date("order_date")
-    ahead = F.datediff(need, F.col("received_at").cast("date"))
+    ahead = F.datediff(F.col("received_at").cast("date"), need)
+    per_day = lines.groupBy(arrival).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(need.isNull(), 1)).alias("bad_date"),
+        F.count(F.when(ahead > late_after_days, 1)).alias("late"))
     new = (first_deliveries(lines).groupBy(arrival)
            .agg(F.count(F.lit(1)).alias("new_lines"),
-                F.count(F.when(ahead < 0, 1)).alias("past_need_lines"),
-                F.count(F.when(ahead > far_future_days, 1)).alias("far_future_lines"),
-                F.count(F.when(need.isNull(), 1)).alias("no_need_date_lines"),
-                F.sum(F.coalesce(parse_quantity("order_demand"), F.lit(0.0))).alias("new_demand")))
-    zero = F.lit(0).cast("long")
-    joined = per_day.join(new, "arrival_date", "left")
-    new_lines = F.coalesce(F.col("new_lines"), zero)
-    return (joined.select(
-                "arrival_date", "deliveries",
-                (F.col("deliveries") - new_lines).alias("repeated_deliveries"),
-                new_lines.alias("new_lines"),
-                *[F.coalesce(F.col(c), zero).alias(c)
-                  for c in ("past_need_lines", "far_future_lines", "no_need_date_lines")],
-                "new_demand")
-            .orderBy("arrival_date"))
+                F.sum(F.coalesce(parse_quantity("order_demand"), F.lit(0.0))).alias("demand")))
+    new_lines = F.coalesce(F.col("new_lines"), F.lit(0).cast("long"))
+    return (per_day.join(new, "arrival_day", "left")
+            .select("arrival_day", "rows", new_lines.alias("new_lines"),
+                    (F.col("rows") - new_lines).alias("repeats"), "bad_date", "late",
+                    F.coalesce(F.col("demand"), F.lit(0.0)).alias("demand"))
+            .orderBy("arrival_day"))
 
 
 def _shape(col: F.Column) -> F.Column:

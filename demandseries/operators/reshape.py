@@ -19,12 +19,15 @@ def pivot_wide(daily: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def weekly_totals(daily: DataFrame) -> DataFrame:
-    """Demand per key and Monday-to-Sunday week (``week_start`` is the Monday)."""
+    """Demand per key and Monday-to-Sunday week (``week`` is the Monday).
+
+    ``days`` counts the input days of each week, so on a calendar-filled series
+    the weeks cut by the calendar's ends show fewer than seven.
+    """
     week = F.date_trunc("week", F.col(DATE)).cast("date")
     return (daily.filter(F.col(DATE).isNotNull())
-                 .groupBy(KEY, week.alias("week_start"))
-                 .agg(F.sum(VALUE).alias(VALUE),
-                      F.count(F.when(F.col(VALUE) != 0, 1)).alias("order_days")))
+                 .groupBy(KEY, week.alias("week"))
+                 .agg(F.sum(VALUE).alias(VALUE), F.count(F.lit(1)).alias("days")))
 
 
 def monthly_totals(lines: DataFrame, by: list[str], date_col: str = "need_date",

@@ -68,10 +68,20 @@ def keep_top_series(daily: DataFrame, k: int = 30) -> DataFrame:
 
 
 def series_date_range(daily: DataFrame) -> DataFrame:
-    """First and last order day and number of order days per key."""
-    return daily.groupBy(KEY).agg(F.min(DATE).alias("first_date"),
-                                  F.max(DATE).alias("last_date"),
-                                  F.count(F.lit(1)).alias("n_days"))
+    """Range check per non-NULL key of a daily table with a ``lines`` column.
+
+    First and last non-NULL order day, number of distinct order days, lines
+    without a readable date and total demand, in one aggregate.
+    """
+    dated = F.col(DATE).isNotNull()
+    return (daily.filter(F.col(KEY).isNotNull())
+                 .groupBy(KEY)
+                 .agg(F.min(DATE).alias("first_date"),
+                      F.max(DATE).alias("last_date"),
+                      F.count_distinct(F.col(DATE)).alias("days"),
+                      F.coalesce(F.sum(F.when(~dated, F.col("lines"))),
+                                 F.lit(0).cast("long")).alias("null_date_lines"),
+                      F.sum(VALUE).alias("total_demand")))
 
 
 def distinct_keys(daily: DataFrame) -> DataFrame:

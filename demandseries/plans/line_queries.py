@@ -109,8 +109,8 @@ def region_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly (Monday to Sunday) demand of the kept series."""
-    from demandseries.plans.series_queries import kept_daily
-    return reshape.weekly_totals(kept_daily(spark, data_dir)).orderBy(KEY, "week_start")
+    from demandseries.plans.series_queries import kept_filled
+    return reshape.weekly_totals(kept_filled(spark, data_dir)).orderBy(KEY, "week")
 
 
 def gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:

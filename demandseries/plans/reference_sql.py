@@ -142,9 +142,12 @@ DISTINCT_KEYS = (_with(CLEAN_LINES, DAILY)
                  + "\nSELECT CAST(row_number() OVER (ORDER BY model_key) AS INTEGER) AS ordinal,"
                    " model_key FROM (SELECT DISTINCT model_key FROM kept"
                    " WHERE model_key IS NOT NULL)")
-SERIES_DATE_RANGE = (_with(CLEAN_LINES, DAILY)
+SERIES_DATE_RANGE = (DAILY_DEMAND.replace("\nSELECT", "\n, dd AS (SELECT", 1) + ")"
                      + '\nSELECT model_key, min("date") AS first_date, max("date") AS last_date,'
-                       ' count(*) AS n_days FROM daily GROUP BY 1')
+                       ' count(DISTINCT "date") AS days,'
+                       ' coalesce(sum(CASE WHEN "date" IS NULL THEN lines END), 0) AS null_date_lines,'
+                       ' sum(order_demand) AS total_demand'
+                       ' FROM dd WHERE model_key IS NOT NULL GROUP BY 1')
 CALENDAR_FILLED = KEPT_CTES + "\nSELECT * FROM kept_filled"
 WINSOR_BOUNDS = KEPT_CTES + "\nSELECT * FROM kept_bounds"
 WINSORIZED = KEPT_CTES + "\nSELECT * FROM kept_winsorized"

@@ -76,7 +76,8 @@ def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole forecast job into a fresh run folder; returns the per-key scores."""
     run_dir = new_work_dir(spark, "forecast-run")
     forecast_run(spark, data_dir, run_dir)
-    return spark.read.parquet(os.path.join(run_dir, "scores"))
+    return spark.read.parquet(os.path.join(run_dir, "scores")).select(
+        KEY, "mape_average", "mape_persistence", "mape_forest")
 
 
 def stage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

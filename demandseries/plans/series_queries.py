@@ -76,8 +76,8 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First and last order day and day count per key (calendar range check)."""
-    return series.series_date_range(_daily(spark, data_dir))
+    """Order-day range, day count, undated lines and total demand per key."""
+    return series.series_date_range(daily_demand(spark, data_dir))
 
 
 def single_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +204,8 @@ def multi_horizon_baselines(spark: SparkSession, data_dir: str,
     window pass and one aggregate handle them all.
     """
     prepared = kept_prepared(spark, data_dir)
-    return scoring.multi_horizon_baseline_scores(prepared, horizons)
+    return scoring.multi_horizon_baseline_scores(prepared, horizons).select(
+        KEY, "horizon", "mape_average", "mape_persistence", "rmse_average", "rmse_persistence")
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:

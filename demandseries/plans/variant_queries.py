@@ -18,9 +18,10 @@ def category_daily(clean: DataFrame) -> DataFrame:
 
 
 def category_series_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline MAPE and RMSE per product category, prepared like the key series."""
+    """Baseline MAPE per product category, prepared like the key series."""
     daily = category_daily(P.clean_line_table(spark, data_dir))
-    return P.baseline_scores(P.prepare_series(daily)).withColumnRenamed(KEY, "product_category")
+    return P.baseline_scores(P.prepare_series(daily)).select(
+        F.col(KEY).alias("product_category"), "mape_average", "mape_persistence")
 
 
 def train_only_prepare(daily: DataFrame, days: int = 10, end=CALENDAR_END,
