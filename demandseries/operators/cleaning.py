@@ -102,17 +102,24 @@ def log_transform(df: DataFrame, value_col: str = VALUE) -> DataFrame:
 
 
 def infinite_check(df: DataFrame) -> DataFrame:
-    """One row: whether any numeric value is infinite, with counts per column.
+    """One row per numeric column: any infinite value, NULL count, row count.
 
-    NULL counts as not infinite. One aggregate over the table.
+    NULL counts as not infinite. A single aggregate computes every column's
+    counts; a generator then turns that one row into one row per column.
     """
     numeric = [f.name for f in df.schema.fields
                if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    aggs = [F.sum(F.when(F.col(c).isin(float("inf"), float("-inf")), 1).otherwise(0))
-             .cast("long").alias(f"inf_{c}") for c in numeric]
-    if not aggs:
-        return df.sparkSession.createDataFrame([(False,)], "any_infinite boolean")
-    counted = df.agg(*aggs, F.count(F.lit(1)).alias("n_rows"))
-    total = sum((F.col(f"inf_{c}") for c in numeric), F.lit(0))
-    return counted.select((F.coalesce(total, F.lit(0)) > 0).alias("any_infinite"),
-                          "n_rows", *[f"inf_{c}" for c in numeric])
+    if not numeric:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, has_infinite boolean, nulls bigint, rows bigint")
+    aggs = []
+    for i, c in enumerate(numeric):
+        aggs.append(F.count(F.when(F.col(c).isin(float("inf"), float("-inf")), 1)).alias(f"i{i}"))
+        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"n{i}"))
+    counted = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                 (F.col(f"i{i}") > 0).alias("has_infinite"),
+                                 F.col(f"n{i}").alias("nulls"))
+                        for i, c in enumerate(numeric)])
+    return (counted.select(F.inline(entries), "rows")
+                   .select("column_name", "has_infinite", "nulls", "rows"))

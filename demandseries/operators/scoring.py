@@ -52,9 +52,10 @@ def score_baselines(split: DataFrame) -> DataFrame:
 def score_summary(scores: DataFrame, columns: dict[str, float]) -> DataFrame:
     """Summary of score columns over all series, one row per score column.
 
-    For each column: the mean after clipping its upper tail by the given
-    fraction (no lower clip), rounded half-to-even to 3 places; the raw mean,
-    median, worst (max) value and the number of series. The columns are
+    For each column (``forecaster`` is its name without the ``mape_`` or
+    ``rmse_`` prefix): the number of series, the raw mean, the mean after
+    clipping the upper tail by the given fraction (no lower clip) rounded
+    half-to-even to 3 places, the median and the worst (max) value. The columns are
     stacked into one long table so a single aggregate per column does all of it.
     """
     stacked = None
@@ -77,9 +78,11 @@ def score_summary(scores: DataFrame, columns: dict[str, float]) -> DataFrame:
         F.median("value").alias("median"),
         F.max("value").alias("worst"),
         F.count(F.lit(1)).alias("n_series"))
+    forecaster = F.regexp_replace(F.col("score"), "^(mape|rmse)_", "")
     return (raw.join(clipped_mean, "score", "inner")
-               .select("score", F.bround("clipped_mean", 3).alias("clipped_mean_3"),
-                       "mean", "median", "worst", "n_series", "upper_clip"))
+               .select(forecaster.alias("forecaster"), F.col("n_series").alias("n_keys"),
+                       F.col("mean").alias("raw_mean"),
+                       F.bround("clipped_mean", 3).alias("clipped_mean"), "median", "worst"))
 
 
 def multi_horizon_baseline_scores(prepared: DataFrame, horizons: int = 10,
@@ -100,32 +103,23 @@ def multi_horizon_baseline_scores(prepared: DataFrame, horizons: int = 10,
     return score_forecasts(fc, ["average", "persistence"], by=(KEY, "horizon"))
 
 
-# Upper edges of the score buckets (MAPE as a fraction); the last is open.
-HISTOGRAM_EDGES = (0.1, 0.2, 0.3, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 5.0, 10.0)
-
-
-def score_histogram(scores: DataFrame, columns: list[str],
-                    edges: tuple[float, ...] = HISTOGRAM_EDGES) -> DataFrame:
+def score_histogram(scores: DataFrame, columns: list[str], width: float = 0.25,
+                    last_bucket: int = 40) -> DataFrame:
     """Number of series per score bucket, for each score column.
 
-    Bucket ``i`` holds scores in ``[edges[i-1], edges[i])`` (the first starts at
-    0, the last is ``[edges[-1], inf]``); empty buckets are listed with 0.
+    Bucket ``b`` holds scores in ``[width * b, width * (b + 1))``; scores of
+    ``width * last_bucket`` or more share bucket ``last_bucket``. Only buckets
+    holding a series are listed. ``forecaster`` is the column name without its
+    ``mape_`` or ``rmse_`` prefix.
     """
-    lows = (0.0,) + tuple(edges)
-    highs = tuple(edges) + (float("inf"),)
     stacked = None
     for c in columns:
-        part = scores.select(F.lit(c).alias("score"), F.col(c).cast("double").alias("value"))
+        name = c.split("_", 1)[1] if c.startswith(("mape_", "rmse_")) else c
+        part = scores.select(F.lit(name).alias("forecaster"), F.col(c).cast("double").alias("value"))
         stacked = part if stacked is None else stacked.unionByName(part)
-    bucket = F.lit(len(edges))
-    for i in range(len(edges) - 1, -1, -1):
-        bucket = F.when(F.col("value") < F.lit(edges[i]), F.lit(i)).otherwise(bucket)
-    counts = (stacked.filter(F.col("value").isNotNull())
-                     .groupBy("score", bucket.alias("bucket"))
-                     .agg(F.count(F.lit(1)).alias("n_series")))
-    spark = scores.sparkSession
-    grid_rows = [(c, i, lows[i], highs[i]) for c in columns for i in range(len(lows))]
-    grid = spark.createDataFrame(grid_rows, "score string, bucket int, low double, high double")
-    return (grid.join(counts, ["score", "bucket"], "left")
-                .select("score", "bucket", "low", "high",
-                        F.coalesce("n_series", F.lit(0)).cast("long").alias("n_series")))
+    capped = F.when(F.col("value") >= F.lit(width * last_bucket), F.lit(last_bucket)).otherwise(
+        F.floor(F.col("value") / F.lit(width)))
+    return (stacked.filter(F.col("value").isNotNull())
+                   .groupBy("forecaster", capped.cast("int").alias("bucket"))
+                   .agg(F.count(F.lit(1)).alias("keys"))
+                   .orderBy("forecaster", "bucket"))

@@ -149,9 +149,14 @@ SERIES_DATE_RANGE = (DAILY_DEMAND.replace("\nSELECT", "\n, dd AS (SELECT", 1) +
                        ' sum(order_demand) AS total_demand'
                        ' FROM dd WHERE model_key IS NOT NULL GROUP BY 1')
 CALENDAR_FILLED = KEPT_CTES + "\nSELECT * FROM kept_filled"
-WINSOR_BOUNDS = KEPT_CTES + "\nSELECT * FROM kept_bounds"
+WINSOR_BOUNDS = (KEPT_CTES + "\nSELECT b.model_key, b.n, b.lower_bound AS lo, b.upper_bound AS hi,"
+                 " count(CASE WHEN f.order_demand < b.lower_bound THEN 1 END) AS clipped_low,"
+                 " count(CASE WHEN f.order_demand > b.upper_bound THEN 1 END) AS clipped_high"
+                 " FROM kept_bounds b JOIN kept_filled f ON f.model_key = b.model_key"
+                 " GROUP BY 1, 2, 3, 4")
 WINSORIZED = KEPT_CTES + "\nSELECT * FROM kept_winsorized"
-ROLLING_MEAN_7 = KEPT_CTES + "\nSELECT * FROM kept_rolling"
+ROLLING_MEAN_7 = (KEPT_CTES + '\nSELECT model_key, "date", nullif(order_demand, 0.0) AS observed,'
+                  ' rolling_mean AS mean_7 FROM kept_rolling')
 IMPUTED = KEPT_CTES + "\nSELECT * FROM kept_imputed"
 LAG_FEATURES = KEPT_CTES + "\nSELECT * FROM kept_lagged"
 PREPARE_FEATURES = KEPT_CTES + "\nSELECT * FROM kept_prepared"

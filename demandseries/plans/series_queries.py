@@ -96,14 +96,23 @@ def calendar_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infinite_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any numeric value of the kept daily series is infinite."""
-    return cleaning.infinite_check(kept_daily(spark, data_dir))
+    return cleaning.infinite_check(kept_prepared(spark, data_dir))
 
 
 # -- stage two: cleaning and features ----------------------------------------
 
 def winsor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact 5% tail bounds of each calendar-filled kept series."""
-    return cleaning.winsor_bounds(kept_filled(spark, data_dir))
+    """Exact 5% tail bounds of each calendar-filled kept series, with the
+    number of values each bound clips."""
+    filled = kept_filled(spark, data_dir)
+    bounds = cleaning.winsor_bounds(filled)
+    # Both sides are keyed and partitioned by the series key; the join reuses it.
+    joined = filled.join(bounds, KEY, "inner")
+    return (joined.groupBy(KEY, "n", "lower_bound", "upper_bound")
+                  .agg(F.count(F.when(F.col(VALUE) < F.col("lower_bound"), 1)).alias("clipped_low"),
+                       F.count(F.when(F.col(VALUE) > F.col("upper_bound"), 1)).alias("clipped_high"))
+                  .select(KEY, "n", F.col("lower_bound").alias("lo"), F.col("upper_bound").alias("hi"),
+                          "clipped_low", "clipped_high"))
 
 
 def winsorized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +121,9 @@ def winsorized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_mean_7(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 7-day mean of each winsorized series, zero days as missing."""
-    return cleaning.rolling_mean(cleaning.winsorize(kept_filled(spark, data_dir)))
+    rolled = cleaning.rolling_mean(cleaning.winsorize(kept_filled(spark, data_dir)))
+    return rolled.select(KEY, DATE, F.nullif(F.col(VALUE), F.lit(0.0)).alias("observed"),
+                         F.col("rolling_mean").alias("mean_7"))
 
 
 def imputed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +133,8 @@ def imputed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_transformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """log1p of the imputed demand and its expm1 inverse (switched off in the run)."""
-    return cleaning.log_transform(P.clip_and_impute(kept_filled(spark, data_dir)))
+    logged = cleaning.log_transform(P.clip_and_impute(kept_filled(spark, data_dir)))
+    return logged.select(KEY, DATE, "log_demand", F.col("restored_demand").alias("back"))
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,16 +153,20 @@ def supervised_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supervised rows with ``is_test`` marking each series' last ten days."""
-    return P.split_series(kept_prepared(spark, data_dir))
+    """Position by date and train/test label of each supervised row; the last
+    ten rows of each series are test rows."""
+    split = P.split_series(kept_prepared(spark, data_dir))
+    return split.select(KEY, DATE, F.col("row_in_series").alias("row_number"),
+                        F.when(F.col("is_test"), "test").otherwise("train").alias("split"))
 
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine features standardised with each series' training mean and deviation."""
     split = P.split_series(kept_prepared(spark, data_dir))
     scaled = features.scale_per_key(split)
-    return scaled.select(KEY, DATE, "is_test", "y",
-                         *[f"scaled_{c}" for c in features.FEATURES])
+    return scaled.select(KEY, DATE,
+                         F.when(F.col("is_test"), "test").otherwise("train").alias("split"),
+                         *[F.col(f"scaled_{c}").alias(c) for c in features.FEATURES], "y")
 
 
 def skipped_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
