@@ -1,8 +1,7 @@
 """Approximate sketches for first looks at very many keys.
 
-They read the raw lines without removing repeated deliveries (no shuffle on
-``line_id``): repeats change neither distinct counts nor which keys are heavy,
-and line counts are overstated only by the repeat rate.
+They read the clean lines (each line once), so a resend that carries other
+field values than its first delivery does not leak into the counts.
 """
 
 from __future__ import annotations
@@ -16,13 +15,20 @@ RSD = 0.02
 
 
 def approx_days_per_key(parsed: DataFrame, rsd: float = RSD) -> DataFrame:
-    """HyperLogLog estimate of distinct need days per key (one partial aggregate)."""
-    return parsed.groupBy(KEY).agg(F.approx_count_distinct("need_date", rsd).alias("approx_days"))
+    """HyperLogLog estimate of distinct need days per key (one partial aggregate).
+
+    A missing need date counts as one more day, as it forms its own group in
+    the daily table.
+    """
+    has_null = F.max(F.when(F.col("need_date").isNull(), 1).otherwise(0))
+    return parsed.groupBy(KEY).agg(
+        (F.approx_count_distinct("need_date", rsd) + has_null).cast("long").alias("n_approx"))
 
 
 def approx_distinct_keys(parsed: DataFrame, rsd: float = RSD) -> DataFrame:
-    return parsed.agg(F.approx_count_distinct(KEY, rsd).alias("approx_keys"),
-                      F.approx_count_distinct("product_code", rsd).alias("approx_products"))
+    """HyperLogLog estimates of distinct non-NULL keys and products."""
+    return parsed.agg(F.approx_count_distinct(KEY, rsd).alias("keys_approx"),
+                      F.approx_count_distinct("product_code", rsd).alias("products_approx"))
 
 
 def approx_heavy_keys(parsed: DataFrame, share: float = 0.01) -> DataFrame:
@@ -34,27 +40,26 @@ def approx_heavy_keys(parsed: DataFrame, share: float = 0.01) -> DataFrame:
     """
     from demandseries.operators.joins import attach_scalar
 
-    per_key = parsed.groupBy(KEY).agg(F.count(F.lit(1)).alias("approx_lines"))
+    per_key = parsed.groupBy(KEY).agg(F.count(F.lit(1)).alias("lines_approx"))
     total = parsed.agg(F.count(F.lit(1)).alias("_total"))
     return (attach_scalar(per_key, total)
-                   .withColumn("line_share", F.col("approx_lines") / F.col("_total"))
-                   .drop("_total")
-                   .filter(F.col("line_share") >= share)
-                   .orderBy(F.desc("approx_lines"), F.asc_nulls_first(KEY)))
+                   .filter(F.col("lines_approx") >= F.lit(share) * F.col("_total"))
+                   .select(KEY, "lines_approx")
+                   .orderBy(F.desc("lines_approx"), F.asc_nulls_first(KEY)))
 
 
 def approx_winsor_bounds(filled: DataFrame, lower: float = 0.05, upper: float = 0.05,
                          accuracy: int = 10000) -> DataFrame:
     """Approximate tail bounds per key with bounded memory (quantile sketch)."""
     return filled.groupBy(KEY).agg(
-        F.percentile_approx(VALUE, lower, accuracy).alias("approx_lower_bound"),
-        F.percentile_approx(VALUE, 1.0 - upper, accuracy).alias("approx_upper_bound"))
+        F.percentile_approx(VALUE, lower, accuracy).alias("lo_approx"),
+        F.percentile_approx(VALUE, 1.0 - upper, accuracy).alias("hi_approx"))
 
 
 def approx_demand_quantiles(daily: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of daily demand per key."""
     q = F.percentile_approx(VALUE, [0.5, 0.9, 0.99], accuracy)
-    return (daily.filter(F.col(DATE).isNotNull())
-                 .groupBy(KEY).agg(q.alias("_q"), F.count(F.lit(1)).alias("order_days"))
-                 .select(KEY, "order_days", F.col("_q")[0].alias("p50"),
-                         F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
+    return (daily.filter(F.col(DATE).isNotNull() & F.col(KEY).isNotNull())
+                 .groupBy(KEY).agg(q.alias("_q"))
+                 .select(KEY, F.col("_q")[0].alias("p50_approx"),
+                         F.col("_q")[1].alias("p90_approx"), F.col("_q")[2].alias("p99_approx")))

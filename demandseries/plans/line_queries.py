@@ -121,25 +121,26 @@ def gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- approximate first looks ------------------------------------------------------
 
-def _parsed_raw(spark, data_dir):
-    return L.parse_lines(read_order_lines(spark, data_dir))
+def _clean(spark, data_dir):
+    return P.clean_line_table(spark, data_dir)
 
 
 def approx_days_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_days_per_key(_parsed_raw(spark, data_dir))
+    return approx.approx_days_per_key(_clean(spark, data_dir))
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_keys(_parsed_raw(spark, data_dir))
+    return approx.approx_distinct_keys(_clean(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_heavy_keys(_parsed_raw(spark, data_dir))
+    return approx.approx_heavy_keys(_clean(spark, data_dir))
 
 
 def approx_winsor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate 5% bounds of every calendar-filled series (all keys)."""
-    return approx.approx_winsor_bounds(series.fill_calendar(P.daily_table(spark, data_dir)))
+    """Approximate 5% bounds of each calendar-filled kept series."""
+    from demandseries.plans.series_queries import kept_filled
+    return approx.approx_winsor_bounds(kept_filled(spark, data_dir))
 
 
 def approx_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
