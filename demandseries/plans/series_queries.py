@@ -170,9 +170,24 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skipped_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept series that cannot be scored, and why."""
-    daily = kept_daily(spark, data_dir)
-    return P.skipped_series(daily, P.prepare_series(daily))
+    """Kept series with fewer than eleven supervised rows, and why.
+
+    ``all_zero``: the calendar-filled series is 0 on every day, so imputation
+    leaves nothing; ``too_few_rows`` otherwise. ``rows`` is the number of
+    supervised rows. Three per-key aggregates joined on the key.
+    """
+    kept = kept_daily(spark, data_dir)
+    keys = kept.select(KEY).filter(F.col(KEY).isNotNull()).distinct()
+    nonzero = (series.fill_calendar(kept).groupBy(KEY)
+               .agg(F.count(F.when(F.col(VALUE) != 0, 1)).alias("_nonzero")))
+    rows = (P.supervised(P.prepare_series(kept)).groupBy(KEY)
+            .agg(F.count(F.lit(1)).alias("rows")))
+    joined = keys.join(nonzero, KEY, "left").join(rows, KEY, "left")
+    n = F.coalesce(F.col("rows"), F.lit(0).cast("long"))
+    reason = (F.when(F.coalesce(F.col("_nonzero"), F.lit(0)) == 0, "all_zero")
+               .otherwise("too_few_rows"))
+    return (joined.filter(n < features.TEST_DAYS + 1)
+                  .select(KEY, reason.alias("reason"), n.alias("rows")))
 
 
 # -- baselines ----------------------------------------------------------------
@@ -257,11 +272,23 @@ def _ranked_keys(daily: DataFrame, k: int) -> list[str]:
 
 
 def pivot_wide_ranked(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """One row per day, one demand column for each of the ``k`` busiest series."""
+    """One row per day, prepared demand of the ``k`` best-placed series as k1..kk.
+
+    The columns are the non-NULL kept keys with the smallest places that have
+    prepared rows. Only those ``k`` key names reach the driver, to name the
+    pivot's columns.
+    """
     daily = materialize(_daily(spark, data_dir))
-    keys = _ranked_keys(series.keep_top_series(daily, TOP_K), k)
+    prepared = P.prepare_series(series.keep_top_series(daily, TOP_K))
+    with_rows = prepared.select(KEY).distinct()
+    places = (series.ranked_keys(daily, TOP_K).filter(F.col(KEY).isNotNull())
+              .join(with_rows, KEY, "left_semi").orderBy("place").limit(k))
+    keys = [r[KEY] for r in places.collect()]
     from demandseries.operators.reshape import pivot_wide
-    return pivot_wide(daily.filter(F.col(KEY).isin(keys)), keys)
+    wide = pivot_wide(prepared.filter(F.col(KEY).isin(keys)).select(KEY, DATE, VALUE), keys)
+    cols = [F.col(f"`{key}`").alias(f"k{i + 1}") for i, key in enumerate(keys)]
+    cols += [F.lit(None).cast("double").alias(f"k{i + 1}") for i in range(len(keys), k)]
+    return wide.select(DATE, *cols).orderBy(DATE)
 
 
 def explore_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,22 +39,17 @@ def train_only_prepare(daily: DataFrame, days: int = 10, end=CALENDAR_END,
 
 
 def train_only_prepare_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline scores with leak-free clipping beside those of the standard run."""
+    """Baseline MAPE per kept series after leak-free clipping (bounds from training days)."""
     daily = kept_daily(spark, data_dir)
     leak_free = P.baseline_scores(train_only_prepare(daily))
-    standard = P.baseline_scores(P.prepare_series(daily))
-    cols = ["mape_average", "mape_persistence", "rmse_average", "rmse_persistence"]
-    return (leak_free.select(KEY, *[F.col(c).alias(f"train_only_{c}") for c in cols])
-            .join(standard.select(KEY, *[F.col(c).alias(f"standard_{c}") for c in cols]),
-                  KEY, "full")
-            .orderBy(KEY))
+    return leak_free.select(KEY, "mape_average", "mape_persistence").orderBy(KEY)
 
 
 def rolling_origin_scores(prepared: DataFrame, folds: int = 5, days: int = 10) -> DataFrame:
     """Baseline scores on ``folds`` successive ``days``-day test windows per series.
 
-    Fold 1 is the last window, fold 2 the one before it, and so on; each fold
-    trains on all rows before its window. Folds are stacked as rows and share
+    Origin 0 is the last window, origin 1 the one before it, and so on; each
+    window trains on all rows before it. Folds are stacked as rows and share
     the series partitioning.
     """
     sup = features.add_target(prepared)
@@ -76,10 +71,11 @@ def rolling_origin_scores(prepared: DataFrame, folds: int = 5, days: int = 10) -
         fc, ["average", "persistence"], by=(KEY, "fold"),
         extra_aggs=[F.min(DATE).alias("test_start"), F.max(DATE).alias("test_end")])
     return scores.select(
-        KEY, "fold", "test_start", "test_end", "mape_average", "mape_persistence",
-        "rmse_average", "rmse_persistence")
+        KEY, (F.col("fold") - 1).cast("int").alias("origin"), "test_start", "test_end",
+        "mape_average", "mape_persistence", "rmse_average", "rmse_persistence")
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward baseline scores on five ten-day windows per kept series."""
-    return rolling_origin_scores(P.prepare_series(kept_daily(spark, data_dir)))
+    return rolling_origin_scores(P.prepare_series(kept_daily(spark, data_dir))).select(
+        KEY, "origin", "mape_average", "mape_persistence")
