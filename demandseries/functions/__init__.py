@@ -1,7 +1,8 @@
 """Column expressions shared by the operators (all JVM-side, no Python UDFs)."""
 
 from demandseries.functions.parsing import (
-    DATE_FORMATS,
+    DATE_LAYOUTS,
+    PLAIN_NUMBER,
     PRODUCT_CODE_PATTERN,
     CATEGORY_PATTERN,
     WAREHOUSE_PATTERN,
@@ -15,7 +16,8 @@ from demandseries.functions.metrics import abs_pct_error, squared_error
 
 __all__ = [
     "CATEGORY_PATTERN",
-    "DATE_FORMATS",
+    "DATE_LAYOUTS",
+    "PLAIN_NUMBER",
     "PRODUCT_CODE_PATTERN",
     "WAREHOUSE_PATTERN",
     "abs_pct_error",

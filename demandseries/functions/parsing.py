@@ -3,15 +3,16 @@
 The order system exports every field as text. The rules here decide what counts
 as a quantity, a need date and a series key:
 
-* quantity: the leading number of the trimmed text, as a spreadsheet or SQLite
-  would read it: ``" 12 "`` -> 12, ``"12.5"`` -> 12.5, ``"12pcs"`` -> 12.
-  Text without a leading number (``"(120)"``, ``""``, ``"n/a"``) is not a
-  quantity and gives NULL; daily sums count NULL as 0. Accounting-style
-  parentheses can instead be read as a negative amount or as the plain amount
-  with ``parentheses="negative"`` / ``"absolute"``.
-* need date: ``yyyy/M/d`` or ``yyyy-M-d`` after trimming, checked against the
-  calendar (``2014/2/30`` is rejected). Anything else is NULL.
-* key parts: trimmed; warehouse codes also upper-cased. Empty text is NULL.
+* quantity: the trimmed text read as a plain decimal number (optional sign,
+  digits, optional fraction): ``" 12 "`` -> 12, ``"12.5"`` -> 12.5. Any other
+  text (``"12pcs"``, ``"(120)"``, ``""``, ``"n/a"``, exponents) is not a
+  quantity: ``parse_quantity`` gives NULL and the clean line counts it as 0.
+  Accounting-style parentheses can instead be read as a negative amount or as
+  the plain amount with ``parentheses="negative"`` / ``"absolute"``.
+* need date: after trimming, ``yyyy/M/d`` (month and day with one or two
+  digits) or ``yyyy-MM-dd``, checked against the calendar (``2014/2/30`` is
+  rejected). Anything else is NULL.
+* key parts: used exactly as written (no trimming, case kept).
 * series key: ``product-warehouse-category``; NULL if any part is NULL, so all
   such lines fall into one NULL series.
 """
@@ -21,12 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Need-date layouts accepted after trimming, tried in this order.
-DATE_FORMATS = ("yyyy/M/d", "yyyy-M-d")
+# Need-date layouts accepted after trimming: the text shape, then the pattern
+# that reads it.
+DATE_LAYOUTS = ((r"^\d{4}/\d{1,2}/\d{1,2}$", "yyyy/M/d"),
+                (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"))
 
-# Leading number of a text: optional sign, digits with an optional fraction
-# (or a bare fraction), optional exponent.
-NUMBER_PREFIX = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+# A plain decimal number: optional sign, digits, optional fraction.
+PLAIN_NUMBER = r"^[+-]?\d+(\.\d+)?$"
 
 # A quantity written in accounting parentheses, e.g. "(120)".
 PARENTHESES_NUMBER = r"^\(\s*([+-]?(\d+\.?\d*|\.\d+))\s*\)$"
@@ -46,8 +48,7 @@ def parse_quantity(text, parentheses: str = "null") -> Column:
     if parentheses not in ("null", "negative", "absolute"):
         raise ValueError("parentheses must be 'null', 'negative' or 'absolute'")
     t = F.trim(_col(text))
-    prefix = F.regexp_extract(t, NUMBER_PREFIX, 0)
-    value = F.when(prefix != "", prefix).try_cast("double")
+    value = F.when(t.rlike(PLAIN_NUMBER), t).try_cast("double")
     if parentheses == "null":
         return value
     inner = F.regexp_extract(t, PARENTHESES_NUMBER, 1)
@@ -60,7 +61,8 @@ def parse_quantity(text, parentheses: str = "null") -> Column:
 def parse_need_date(text) -> Column:
     """Need-date text -> date; NULL for junk and impossible calendar dates."""
     t = F.trim(_col(text))
-    return F.coalesce(*[F.try_to_date(t, fmt) for fmt in DATE_FORMATS])
+    return F.coalesce(*[F.when(t.rlike(shape), F.try_to_date(t, fmt))
+                        for shape, fmt in DATE_LAYOUTS])
 
 
 def clean_code(text) -> Column:

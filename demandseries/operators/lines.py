@@ -17,7 +17,8 @@ from demandseries.functions.parsing import (
 )
 
 CLEAN_LINE_COLUMNS = ["line_id", "model_key", "product_code", "warehouse",
-                      "product_category", "need_date", "demand", "received_at"]
+                      "product_category", "need_date", "demand", "received_at",
+                      "date_ok", "demand_ok"]
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
@@ -52,19 +53,24 @@ def repeated_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, parentheses: str = "null") -> DataFrame:
-    """Typed order lines: cleaned key parts, series key, need date, demand."""
-    pc = clean_code("product_code")
-    wh = clean_warehouse("warehouse")
-    cat = clean_code("product_category")
+    """Typed order lines: key parts as written, series key, need date, demand.
+
+    ``demand`` is 0 where the text is no number; ``date_ok`` and ``demand_ok``
+    tell whether the need date and the quantity text could be read.
+    """
+    need = parse_need_date("order_date")
+    qty = parse_quantity("order_demand", parentheses)
     return lines.select(
         "line_id",
-        series_key(pc, wh, cat).alias("model_key"),
-        pc.alias("product_code"),
-        wh.alias("warehouse"),
-        cat.alias("product_category"),
-        parse_need_date("order_date").alias("need_date"),
-        parse_quantity("order_demand", parentheses).alias("demand"),
+        series_key("product_code", "warehouse", "product_category").alias("model_key"),
+        "product_code",
+        "warehouse",
+        "product_category",
+        need.alias("need_date"),
+        F.coalesce(qty, F.lit(0.0)).alias("demand"),
         "received_at",
+        need.isNotNull().alias("date_ok"),
+        qty.isNotNull().alias("demand_ok"),
     )
 
 
@@ -80,15 +86,14 @@ def clean_lines(lines: DataFrame, parentheses: str = "null") -> DataFrame:
 def latest_corrections(corrections: DataFrame, parentheses: str = "null") -> DataFrame:
     """The newest usable correction of each line.
 
-    Exact copies collapse; corrections whose quantity text holds no number are
-    ignored; among the rest the latest ``corrected_at`` wins, ties broken by the
-    higher ``correction_id``. ``max_by`` over a struct keeps it one hash
+    Exact copies collapse; the latest ``corrected_at`` wins, ties broken by the
+    higher ``correction_id``; a quantity text that is no number counts as 0. ``max_by`` over a struct keeps it one hash
     aggregate keyed by ``line_id`` with a partial aggregate before the shuffle.
     """
     usable = (corrections
               .select("line_id", "correction_id", "corrected_at",
-                      parse_quantity("new_demand", parentheses).alias("corrected_demand"))
-              .filter(F.col("corrected_demand").isNotNull()))
+                      F.coalesce(parse_quantity("new_demand", parentheses), F.lit(0.0))
+                       .alias("corrected_demand")))
     latest = (usable.groupBy("line_id")
               .agg(F.max(F.struct("corrected_at", "correction_id", "corrected_demand"))
                    .alias("_c")))

@@ -9,23 +9,22 @@ sorted-index rule instead of ``percentile_disc``.
 
 from __future__ import annotations
 
-# First delivery of each line, parsed and keyed.
+# First delivery of each line, parsed and keyed: key parts as written, need
+# date as yyyy/M/d or yyyy-MM-dd, demand a plain decimal or else 0.
 CLEAN_LINES = r"""
 clean_lines AS (
   SELECT line_id,
-         CASE WHEN pc IS NULL OR wh IS NULL OR cat IS NULL THEN NULL
-              ELSE pc || '-' || wh || '-' || cat END AS model_key,
-         pc AS product_code, wh AS warehouse, cat AS product_category,
-         CAST(coalesce(try_strptime(trim(order_date), '%Y/%m/%d'),
-                       try_strptime(trim(order_date), '%Y-%m-%d')) AS DATE) AS need_date,
-         TRY_CAST(nullif(regexp_extract(trim(order_demand),
-                  '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?', 0), '') AS DOUBLE) AS demand,
+         product_code || '-' || warehouse || '-' || product_category AS model_key,
+         product_code, warehouse, product_category,
+         CAST(CASE WHEN regexp_full_match(trim(order_date), '\d{4}/\d{1,2}/\d{1,2}')
+                   THEN try_strptime(trim(order_date), '%Y/%m/%d')
+                   WHEN regexp_full_match(trim(order_date), '\d{4}-\d{2}-\d{2}')
+                   THEN try_strptime(trim(order_date), '%Y-%m-%d') END AS DATE) AS need_date,
+         CASE WHEN regexp_full_match(trim(order_demand), '[+-]?\d+(\.\d+)?')
+              THEN CAST(trim(order_demand) AS DOUBLE) ELSE 0.0 END AS demand,
          received_at
   FROM (
-    SELECT *, nullif(trim(product_code), '') AS pc,
-              upper(nullif(trim(warehouse), '')) AS wh,
-              nullif(trim(product_category), '') AS cat,
-              row_number() OVER (PARTITION BY line_id ORDER BY received_at) AS delivery
+    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY received_at) AS delivery
     FROM order_lines) t
   WHERE delivery = 1
 )"""
