@@ -23,7 +23,11 @@ from demandseries.sources.tables import (
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """First delivery of every line with parsed need date, demand and series key."""
-    return P.clean_line_table(spark, data_dir)
+    clean = P.clean_line_table(spark, data_dir)
+    return clean.select("line_id", KEY, "product_code", "warehouse", "product_category",
+                        F.col("need_date").alias("order_date"),
+                        F.col("demand").alias("order_demand"),
+                        "received_at", "date_ok", "demand_ok")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +39,27 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines with their latest corrected quantity."""
-    return P.corrected_line_table(spark, data_dir)
+    """Clean lines with their latest corrected quantity and number of corrections.
+
+    The per-line correction count is one more aggregate keyed by ``line_id``,
+    joined like the winning correction; corrections of unknown lines drop out.
+    """
+    corrected = P.corrected_line_table(spark, data_dir)
+    counts = (read_corrections(spark, data_dir).groupBy("line_id")
+              .agg(F.count_distinct("correction_id").alias("corrections")))
+    return (corrected.join(counts, "line_id", "left")
+            .select("line_id", KEY, F.col("need_date").alias("order_date"),
+                    F.col("demand").alias("order_demand"), "correction_id",
+                    F.coalesce(F.col("corrections"), F.lit(0).cast("long")).alias("corrections")))
 
 
 def corrected_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily demand per key and day after corrections."""
-    return series.daily_series(P.corrected_line_table(spark, data_dir))
+    """Daily demand, lines and corrected lines per key and day after corrections."""
+    corrected = P.corrected_line_table(spark, data_dir)
+    return (corrected.groupBy(KEY, F.col("need_date").alias(DATE))
+                     .agg(F.sum(F.coalesce(F.col("demand"), F.lit(0.0))).alias(VALUE),
+                          F.count(F.lit(1)).alias("lines"),
+                          F.count(F.col("correction_id")).alias("corrected_lines")))
 
 
 def orphan_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

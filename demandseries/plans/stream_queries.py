@@ -5,7 +5,7 @@ Each run writes below a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandseries.operators.lines import apply_corrections
@@ -15,7 +15,9 @@ from demandseries.streaming import jobs
 
 def streaming_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream-clean-lines")
-    return spark.read.parquet(jobs.stream_clean_lines(spark, data_dir, out)).drop("arrival_month")
+    table = spark.read.parquet(jobs.stream_clean_lines(spark, data_dir, out))
+    return table.select("line_id", "model_key", F.col("need_date").alias("order_date"),
+                        F.col("demand").alias("order_demand"), "received_at")
 
 
 def streaming_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +38,17 @@ def streaming_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame
     latest = spark.read.parquet(jobs.stream_corrections(spark, data_dir, out)).drop("bucket")
     joined = lines.join(latest, "line_id", "left")
     return joined.select(
-        *[c for c in lines.columns if c != "demand"],
-        F.col("demand").alias("original_demand"),
+        "line_id",
         F.when(F.col("correction_id").isNotNull(), F.col("corrected_demand"))
-         .otherwise(F.col("demand")).alias("demand"),
-        "correction_id", "corrected_at")
+         .otherwise(F.col("demand")).alias("order_demand"),
+        "correction_id")
 
 
 def streaming_top30_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream-top30")
-    return spark.read.parquet(jobs.stream_top_keys(spark, data_dir, out, 30))
+    table = spark.read.parquet(jobs.stream_top_keys(spark, data_dir, out, 30))
+    # Each micro-batch stores its current list; the last batch's is the answer.
+    last = table.agg(F.max("batch_id").alias("batch_id"))
+    ranked = table.join(F.broadcast(last), "batch_id", "inner")
+    order = Window.orderBy(F.desc("n"), F.asc_nulls_first("model_key"))
+    return ranked.select(F.row_number().over(order).cast("int").alias("place"), "model_key", "n")

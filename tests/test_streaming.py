@@ -14,7 +14,7 @@ def rows(df, cols):
 
 
 def test_stream_clean_lines_equal_batch(spark, sf0001):
-    cols = ["line_id", "model_key", "need_date", "demand", "received_at"]
+    cols = ["line_id", "model_key", "order_date", "order_demand", "received_at"]
     assert rows(stq.streaming_clean_lines(spark, sf0001), cols) == \
         rows(lq.clean_order_lines(spark, sf0001), cols)
 
@@ -26,16 +26,16 @@ def test_stream_daily_demand_equals_batch(spark, sf0001):
 
 
 def test_stream_on_time_counts_only_timely_lines(spark, sf0001):
-    clean = lq.clean_order_lines(spark, sf0001).filter(F.col("need_date").isNotNull())
-    timely = clean.filter(F.datediff(F.col("received_at").cast("date"), "need_date") <= 30)
-    batch = (timely.groupBy(KEY, F.col("need_date").alias(DATE))
-                   .agg(F.sum(F.coalesce("demand", F.lit(0.0))).alias(VALUE)))
+    clean = lq.clean_order_lines(spark, sf0001).filter(F.col("order_date").isNotNull())
+    timely = clean.filter(F.datediff(F.col("received_at").cast("date"), "order_date") <= 30)
+    batch = (timely.groupBy(KEY, F.col("order_date").alias(DATE))
+                   .agg(F.sum(F.coalesce("order_demand", F.lit(0.0))).alias(VALUE)))
     assert rows(stq.streaming_daily_demand_on_time(spark, sf0001), [KEY, DATE, VALUE]) == \
         rows(batch, [KEY, DATE, VALUE])
 
 
 def test_stream_corrections_equal_batch(spark, sf0001):
-    cols = ["line_id", "demand", "original_demand", "correction_id"]
+    cols = ["line_id", "order_demand", "correction_id"]
     assert rows(stq.streaming_corrections_merge(spark, sf0001), cols) == \
         rows(lq.apply_line_corrections(spark, sf0001), cols)
 
