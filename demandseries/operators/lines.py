@@ -201,3 +201,35 @@ def quarantine(lines: DataFrame, known_warehouses: list[str] | None = None) -> D
     return (df.select("line_id", "received_at", F.explode(found).alias("p"))
               .select("line_id", "received_at", "p.column", "p.problem", "p.action",
                       "p.raw_value"))
+
+
+def line_problems(lines: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Problems of the clean lines, one row per (line_id, problem).
+
+    Problems: ``key`` (a key part is NULL), ``date`` (no readable need date),
+    ``demand`` (no readable quantity), ``warehouse`` (a code missing from the
+    warehouse master, compared exactly) and ``product`` (a code missing from
+    the product master). ``raw_date`` and ``raw_demand`` are the texts as
+    delivered. The masters are joined by their codes (broadcast only when
+    proven small), so no code list passes through the driver.
+    """
+    from demandseries.operators.joins import join_small
+
+    first = first_deliveries(lines)
+    wh = warehouses.select(F.col("warehouse_code").alias("warehouse"),
+                           F.lit(True).alias("_wh_known")).dropDuplicates(["warehouse"])
+    pr = products.select("product_code", F.lit(True).alias("_pr_known"))
+    checked = join_small(join_small(first, wh, "warehouse", "left"), pr, "product_code", "left")
+    pc, wh_c, cat = F.col("product_code"), F.col("warehouse"), F.col("product_category")
+    found = [
+        ("key", pc.isNull() | wh_c.isNull() | cat.isNull()),
+        ("date", parse_need_date("order_date").isNull()),
+        ("demand", parse_quantity("order_demand").isNull()),
+        ("warehouse", wh_c.isNotNull() & F.col("_wh_known").isNull()),
+        ("product", pc.isNotNull() & F.col("_pr_known").isNull()),
+    ]
+    problems = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in found]),
+                        lambda p: p.isNotNull())
+    return checked.select("line_id", F.explode(problems).alias("problem"),
+                          F.col("order_date").alias("raw_date"),
+                          F.col("order_demand").alias("raw_demand"))

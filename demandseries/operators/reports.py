@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandseries.functions.parsing import parse_need_date, parse_quantity
+from demandseries.functions.parsing import DATE_LAYOUTS, PLAIN_NUMBER, parse_need_date, parse_quantity
 from demandseries.operators.lines import first_deliveries
 from demandseries.operators.series import DATE, KEY, VALUE
 
@@ -93,91 +93,129 @@ def arrival_volume(lines: DataFrame, late_after_days: int = 30) -> DataFrame:
             .orderBy("arrival_day"))
 
 
-def _shape(col: F.Column) -> F.Column:
-    """Layout of a text: digit runs -> 9, letter runs -> a, spaces -> _."""
-    s = F.regexp_replace(F.regexp_replace(col, "[0-9]+", "9"), "[A-Za-z]+", "a")
-    s = F.regexp_replace(s, " ", "_")
-    return (F.when(col.isNull(), F.lit("<null>"))
-             .when(col == "", F.lit("<empty>"))
-             .otherwise(s))
+# Regular expression of a quantity in accounting parentheses: "(" digits ")".
+PARENTHESISED_DIGITS = r"^\(\d+\)$"
+
+
+def _date_valid(text: F.Column) -> F.Column:
+    """Whether ``text`` as it stands is a real date in one of the need-date layouts."""
+    return F.coalesce(*[text.rlike(shape) & F.try_to_date(text, fmt).isNotNull()
+                        for shape, fmt in DATE_LAYOUTS], F.lit(False))
+
+
+def demand_form(text: F.Column) -> F.Column:
+    """How a demand text is written: null, empty, number, padded, parenthesised, other."""
+    t = F.trim(text)
+    return (F.when(text.isNull(), F.lit("null"))
+             .when(t == "", F.lit("empty"))
+             .when(text.rlike(PLAIN_NUMBER), F.lit("number"))
+             .when(t.rlike(PLAIN_NUMBER), F.lit("padded"))
+             .when(text.rlike(PARENTHESISED_DIGITS), F.lit("parenthesised"))
+             .otherwise(F.lit("other")))
+
+
+def date_form(text: F.Column) -> F.Column:
+    """How a need-date text is written: null, ymd_slash, iso, padded, invalid, other.
+
+    ``padded`` dates read only after trimming; ``invalid`` ones have a date
+    layout (after trimming) but name no real day.
+    """
+    slash_shape, slash_fmt = DATE_LAYOUTS[0]
+    iso_shape, iso_fmt = DATE_LAYOUTS[1]
+    t = F.trim(text)
+    shaped = F.coalesce(*[t.rlike(shape) for shape, _ in DATE_LAYOUTS])
+    return (F.when(text.isNull(), F.lit("null"))
+             .when(text.rlike(slash_shape) & F.try_to_date(text, slash_fmt).isNotNull(),
+                   F.lit("ymd_slash"))
+             .when(text.rlike(iso_shape) & F.try_to_date(text, iso_fmt).isNotNull(),
+                   F.lit("iso"))
+             .when(_date_valid(t), F.lit("padded"))
+             .when(shaped, F.lit("invalid"))
+             .otherwise(F.lit("other")))
 
 
 def text_profile(lines: DataFrame) -> DataFrame:
-    """How demand and date texts are written: layout, rows, example, parse rate."""
-    parts = []
-    for column, parsed in (("order_demand", parse_quantity("order_demand")),
-                           ("order_date", parse_need_date("order_date"))):
-        c = F.col(column)
-        parts.append(lines.select(F.lit(column).alias("column"), _shape(c).alias("layout"),
-                                  c.alias("text"), parsed.isNotNull().alias("parses")))
-    stacked = parts[0].unionByName(parts[1])
-    return (stacked.groupBy("column", "layout")
-                   .agg(F.count(F.lit(1)).alias("rows"),
-                        F.min("text").alias("example"),
-                        F.avg(F.col("parses").cast("double")).alias("parsed_share"))
-                   .orderBy("column", F.desc("rows"), "layout"))
+    """Rows per written form of the demand and need-date texts of the raw lines.
+
+    One scan produces two (field, form) entries per row; the aggregate is
+    partial before its exchange, so the shuffle carries at most a dozen rows
+    per task whatever the input size.
+    """
+    entries = F.array(
+        F.struct(F.lit("order_demand").alias("field"),
+                 demand_form(F.col("order_demand")).alias("form")),
+        F.struct(F.lit("order_date").alias("field"),
+                 date_form(F.col("order_date")).alias("form")))
+    return (lines.select(F.inline(entries))
+                 .groupBy("field", "form")
+                 .agg(F.count(F.lit(1)).alias("rows"))
+                 .orderBy("field", "form"))
 
 
 def category_mismatches(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Products whose lines carry a category other than the master's.
 
-    Lines are first reduced to counts per (product, category) with a partial
-    aggregate, so a product holding a large share of the lines costs one row
-    per category before the join with the master.
+    Categories compare exactly (case and spaces count). Lines are first reduced
+    to counts per (product, category) with a partial aggregate, so a product
+    holding a large share of the lines costs one row per category before the
+    join with the master. ``top_other`` is the most frequent differing
+    category, ties going to the smallest in byte order.
     """
     from demandseries.operators.joins import join_small
 
     per_cat = (clean.filter(F.col("product_code").isNotNull())
                     .groupBy("product_code", "product_category")
-                    .agg(F.count(F.lit(1)).alias("lines")))
+                    .agg(F.count(F.lit(1)).alias("n")))
     master = products.select("product_code",
-                             F.trim("product_category").alias("master_category"))
+                             F.col("product_category").alias("master_category"))
     joined = join_small(per_cat, master, "product_code", "inner")
     differs = (F.col("product_category").isNotNull() & F.col("master_category").isNotNull()
                & (F.col("product_category") != F.col("master_category")))
+    best = F.min(F.when(differs, F.struct((-F.col("n")).alias("neg_lines"),
+                                          F.col("product_category").alias("category"))))
     return (joined.groupBy("product_code", "master_category")
-                  .agg(F.sum("lines").alias("lines"),
-                       F.sum(F.when(differs, F.col("lines")).otherwise(0)).alias("mismatched_lines"),
-                       F.sort_array(F.collect_set(F.when(differs, F.col("product_category"))))
-                        .alias("line_categories"))
-                  .filter(F.col("mismatched_lines") > 0)
-                  .withColumn("mismatch_share", F.col("mismatched_lines") / F.col("lines"))
-                  .orderBy(F.desc("mismatched_lines"), "product_code"))
+                  .agg(F.sum("n").alias("lines"),
+                       F.sum(F.when(differs, F.col("n")).otherwise(F.lit(0))).alias("mismatched"),
+                       best.alias("_best"))
+                  .filter(F.col("mismatched") > 0)
+                  .select("product_code", "master_category", "lines", "mismatched",
+                          F.col("_best.category").alias("top_other"))
+                  .orderBy("product_code"))
 
 
 def gap_profile(filled: DataFrame, lower: float = 0.05, upper: float = 0.05,
                 window: int = 7) -> DataFrame:
     """Zero days and gaps of each calendar-filled series before and after cleaning.
 
-    Per key: days, zero days, number of zero runs (gaps), the longest and the
-    leading run; zero days left after clipping; days still missing after the
-    trailing mean; days still missing after carrying forward. Cleaning stages
-    are added as columns of the same rows (windows over one partitioning) and
-    two aggregates (per run, then per key) need no further exchange.
+    Per key: zero days as filled; zero (missing) days after clipping; the
+    missing days before the first non-missing clipped day (leading gap); the
+    longest run of missing days; days after the first non-missing day whose
+    trailing mean is NULL; days still NULL after imputation. The cleaning
+    stages are columns of the same rows (windows over one partitioning); the
+    two aggregates (per gap, then per key) read that partitioning, so a series
+    is never gathered beyond its own rows.
     """
     from demandseries.operators.cleaning import impute_moving_average, rolling_mean, winsorize
 
     w = Window.partitionBy(KEY).orderBy(DATE)
     base = winsorize(filled.withColumn("_orig", F.col(VALUE)), VALUE, lower, upper)
-    base = rolling_mean(base.withColumn("_clipped", F.col(VALUE)), VALUE, window)
+    base = rolling_mean(base.withColumn("_clipped", F.col(VALUE)), VALUE, window, "_mean")
     base = impute_moving_average(base, VALUE, window)
-    zero = F.col("_orig") == 0
-    base = base.withColumn("_run", F.sum(F.when(zero, 0).otherwise(1)).over(w))
+    missing = F.col("_clipped") == 0
+    # Days observed so far: every gap shares the count of the day before it,
+    # and the leading gap has count 0.
+    base = base.withColumn("_run", F.sum(F.when(missing, 0).otherwise(1)).over(w))
     per_run = base.groupBy(KEY, "_run").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.count(F.when(zero, 1)).alias("zeros"),
-        F.count(F.when(F.col("_clipped") == 0, 1)).alias("zero_after_clip"),
-        F.count(F.when((F.col("_clipped") == 0) & F.col("rolling_mean").isNull(), 1))
-         .alias("missing_mean"),
-        F.count(F.when(F.col(VALUE).isNull(), 1)).alias("missing_fill"))
+        F.count(F.when(F.col("_orig") == 0, 1)).alias("zeros"),
+        F.count(F.when(missing, 1)).alias("gap"),
+        F.count(F.when((F.col("_run") > 0) & F.col("_mean").isNull(), 1)).alias("no_mean"),
+        F.count(F.when(F.col(VALUE).isNull(), 1)).alias("nulls"))
     return (per_run.groupBy(KEY).agg(
-                F.sum("days").alias("days"),
                 F.sum("zeros").alias("zero_days"),
-                F.count(F.when(F.col("zeros") > 0, 1)).alias("gaps"),
-                F.max("zeros").alias("longest_gap"),
-                F.coalesce(F.max(F.when(F.col("_run") == 0, F.col("zeros"))), F.lit(0))
-                 .alias("leading_gap"),
-                F.sum("zero_after_clip").alias("zero_days_after_clip"),
-                F.sum("missing_mean").alias("missing_after_mean"),
-                F.sum("missing_fill").alias("missing_after_fill"))
+                F.sum("gap").alias("zero_after_clip"),
+                F.coalesce(F.max(F.when(F.col("_run") == 0, F.col("gap"))),
+                           F.lit(0).cast("long")).alias("leading_gap"),
+                F.max("gap").alias("longest_gap"),
+                F.sum("no_mean").alias("mean_missing"),
+                F.sum("nulls").alias("still_null"))
             .orderBy(KEY))

@@ -29,25 +29,46 @@ def forecast_forest_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
         "y_forest", "prediction")
 
 
-def _three_forecasts(spark, data_dir) -> DataFrame:
-    split = _kept_split(spark, data_dir)
+def three_forecasts(spark, data_dir) -> DataFrame:
+    return forecasts_of(kept_prepared(spark, data_dir))
+
+
+def forecasts_of(prepared: DataFrame) -> DataFrame:
+    """Actual, average, persistence and per-key forest forecasts of every test day."""
+    split = P.split_series(prepared)
     base = scoring.baseline_forecasts(split).select(KEY, DATE, "y", "y_average", "y_persistence")
     forest = forecast.forest_per_key(split).select(KEY, DATE, "y_forest")
     return base.join(forest, [KEY, DATE], "inner")
 
 
-def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual, forest, average and persistence forecast for every test day."""
-    return _three_forecasts(spark, data_dir).select(
+def predictions_from(forecasts: DataFrame) -> DataFrame:
+    """The prediction table from joined test-day forecasts."""
+    return forecasts.select(
         KEY, DATE, "y", F.col("y_forest").alias("forest"), F.col("y_average").alias("average"),
         F.col("y_persistence").alias("persistence")).orderBy(KEY, DATE)
 
 
+def scores_from(forecasts: DataFrame) -> DataFrame:
+    """MAPE of average, persistence and forest per series from joined forecasts."""
+    scores = scoring.score_forecasts(forecasts, ["average", "persistence", "forest"],
+                                     metrics=("mape",))
+    return scores.select(KEY, "mape_average", "mape_persistence", "mape_forest")
+
+
+def summary_from(scores: DataFrame) -> DataFrame:
+    """Clipped, rounded means and raw summary of the three per-series scores."""
+    return scoring.score_summary(scores, {"mape_average": 0.05, "mape_persistence": 0.04,
+                                          "mape_forest": 0.05})
+
+
+def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual, forest, average and persistence forecast for every test day."""
+    return predictions_from(three_forecasts(spark, data_dir))
+
+
 def spot_check_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three: MAPE of average, persistence and per-key forest per kept series."""
-    scores = scoring.score_forecasts(_three_forecasts(spark, data_dir),
-                                     ["average", "persistence", "forest"], metrics=("mape",))
-    return scores.select(KEY, "mape_average", "mape_persistence", "mape_forest")
+    return scores_from(three_forecasts(spark, data_dir))
 
 
 def forest_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +84,7 @@ def forest_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage four: clipped, rounded means and raw summary of the three scores."""
-    s = spot_check_scores(spark, data_dir)
-    return scoring.score_summary(s, {"mape_average": 0.05, "mape_persistence": 0.04,
-                                     "mape_forest": 0.05})
+    return summary_from(spot_check_scores(spark, data_dir))
 
 
 def multi_horizon_forest(spark: SparkSession, data_dir: str, horizons: int = 10) -> DataFrame:

@@ -5,6 +5,8 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from demandseries.operators.joins import join_small
 from demandseries.operators.series import DATE, KEY, VALUE
 from demandseries.plans import pipeline as P
 from demandseries.plans.reuse import materialize
+from demandseries.session import new_work_dir
+from demandseries.sources.sinks import write_stage
 from demandseries.sources.tables import (
     read_corrections,
     read_order_lines,
@@ -31,11 +35,18 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every problem of every raw line (one row per line, delivery and problem)."""
-    codes = [r[0] for r in read_warehouses(spark, data_dir)
-             .select("warehouse_code").limit(10_001).collect()]
-    known = codes if len(codes) <= 10_000 else None
-    return L.quarantine(read_order_lines(spark, data_dir), known)
+    """Every problem of every clean line, written to a quarantine folder.
+
+    The folder is a fresh one below the shared checkpoint root; the returned
+    DataFrame reads it back, so counting or listing the problems does not
+    recompute them.
+    """
+    problems = L.line_problems(read_order_lines(spark, data_dir),
+                               read_products(spark, data_dir),
+                               read_warehouses(spark, data_dir))
+    path = os.path.join(new_work_dir(spark, "quarantine"), "line_problems")
+    write_stage(problems, path)
+    return spark.read.parquet(path)
 
 
 def apply_line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,21 +103,26 @@ def category_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_demand_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly demand per product joined with its master data.
 
-    Lines are reduced to one row per product and month before the join, so the
-    master joins a small table and a product with many lines causes no skew.
+    Lines are first reduced per (product, month, warehouse) with a partial
+    aggregate, then per (product, month), so a product with many lines costs
+    a handful of rows before the master joins; ``warehouses`` counts the
+    distinct non-NULL warehouse texts without a distinct aggregate over lines.
     """
-    monthly = reshape.monthly_totals(
-        P.clean_line_table(spark, data_dir).filter(F.col("product_code").isNotNull()),
-        ["product_code"])
+    clean = P.clean_line_table(spark, data_dir).filter(
+        F.col("product_code").isNotNull() & F.col("need_date").isNotNull())
+    month = F.date_trunc("month", F.col("need_date")).cast("date").alias("month")
+    per_wh = (clean.groupBy("product_code", month, "warehouse")
+                   .agg(F.sum("demand").alias("demand"), F.count(F.lit(1)).alias("n")))
+    monthly = (per_wh.groupBy("product_code", "month")
+                     .agg(F.sum("demand").alias(VALUE), F.sum("n").alias("lines"),
+                          F.count("warehouse").alias("warehouses")))
     master = read_products(spark, data_dir).select(
-        "product_code",
-        F.trim("product_category").alias("master_category"),
-        F.lower(F.trim("product_name")).alias("product_name"),
-        "pack_size", "launched_on")
+        "product_code", "product_name", "pack_size", "launched_on")
+    packs = F.when(F.col("pack_size").isNotNull() & (F.col("pack_size") != 0),
+                   F.col(VALUE) / F.col("pack_size"))
     return (join_small(monthly, master, "product_code", "left")
-            .select("product_code", "month", "demand", "lines", "master_category",
-                    "product_name", "pack_size", "launched_on",
-                    (F.col("demand") / F.col("pack_size")).alias("packs"))
+            .select("product_code", "month", VALUE, "lines", "warehouses",
+                    "product_name", "pack_size", "launched_on", packs.alias("packs"))
             .orderBy("product_code", "month"))
 
 

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandseries.operators import forecast, scoring, series
-from demandseries.operators.joins import join_small
 from demandseries.operators.lines import clean_lines
 from demandseries.operators.series import DATE, KEY, VALUE
 from demandseries.plans import pipeline as P
 from demandseries.session import new_work_dir
 from demandseries.sources.sinks import export_csv, write_stage
 from demandseries.sources.tables import read_order_lines
-from demandseries.streaming.merge import table_exists, upsert_partitions, write_finished
+from demandseries.streaming.merge import table_exists, write_finished
 
 STAGES = ("clean_lines", "thirty_series", "prepared", "scores", "score_summary")
 
@@ -80,65 +79,133 @@ def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
         KEY, "mape_average", "mape_persistence", "mape_forest")
 
 
-def stage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the forecast job and export its stage and report tables as header CSV.
+def _remove_marker_files(spark: SparkSession, folder: str) -> None:
+    """Delete the ``_``/``.`` marker and checksum files a write just left in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("_") or name.startswith("."):
+            fs.delete(status.getPath(), True)
+
+
+def export_tables(spark: SparkSession, tables: dict[str, DataFrame], export_dir: str) -> DataFrame:
+    """Write each table as a header CSV folder ``export_dir/<name>``; list what was written.
 
-    Returns one row per exported table: its name, CSV folder and the number of
-    rows read back from the CSV files.
+    A rerun into the same ``export_dir`` replaces the folders. Marker and
+    checksum files are removed so every name in the export is a data file.
+    Returns one row per table: its name, the data rows read back from the
+    CSV files and the number of header columns.
     """
-    run_dir = new_work_dir(spark, "forecast-export")
-    forecast_run(spark, data_dir, run_dir)
     listing = None
-    for name in STAGES[1:]:
-        csv_dir = os.path.join(run_dir, "csv", name)
-        export_csv(spark.read.parquet(os.path.join(run_dir, name)), csv_dir)
-        back = spark.read.option("header", True).csv(csv_dir)
+    for name, df in tables.items():
+        folder = os.path.join(export_dir, name)
+        export_csv(df, folder)
+        _remove_marker_files(spark, folder)
+        back = spark.read.option("header", True).csv(folder)
         one = back.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), F.lit(csv_dir).alias("path"), "rows")
+            F.lit(name).alias("table_name"), "rows",
+            F.lit(len(back.columns)).cast("int").alias("columns"))
         listing = one if listing is None else listing.unionByName(one)
     return listing
 
 
-def daily_upsert(spark: SparkSession, table: str, increment: DataFrame,
-                 prior_lines: DataFrame | None) -> None:
-    """Add the demand of newly arrived lines to the daily table at ``table``.
+def stage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute one forecast run's stage and report tables and export them as header CSV.
 
-    ``increment`` holds raw lines that arrived after the table was last
-    updated; ``prior_lines`` the raw lines already counted. Lines seen before
-    (resends) and repeats inside the increment are dropped, the rest is summed
-    per key and day and added to the stored totals of the touched need-month
-    partitions.
+    The daily series, prepared features and joined test-day forecasts are each
+    saved once below the run folder, and every exported table derives from
+    those saved stages, so all five tables describe the same run.
     """
-    fresh = clean_lines(increment)
-    if prior_lines is not None:
-        seen = prior_lines.select("line_id").distinct()
-        ids = fresh.select("line_id")
-        already = join_small(seen, ids, "line_id", "left_semi")
-        fresh = fresh.join(already, "line_id", "left_anti")
-    sums = (series.daily_series(fresh.filter(F.col("need_date").isNotNull()))
-            .withColumn("need_month", F.date_trunc("month", DATE).cast("date")))
-
-    def add(joined: DataFrame) -> DataFrame:
-        return joined.select(KEY, DATE, (F.coalesce(F.col(f"old_{VALUE}"), F.lit(0.0))
-                                         + F.col(VALUE)).alias(VALUE), "need_month")
-
-    if table_exists(spark, table):
-        upsert_partitions(sums, table, [KEY, DATE], "need_month", combine=add)
-    else:
-        upsert_partitions(sums, table, [KEY, DATE], "need_month")
+    from demandseries.plans import forest_queries as fq
+    from demandseries.plans import series_queries as sq
+
+    run_dir = new_work_dir(spark, "forecast-export")
+
+    def saved(name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(run_dir, "stages", name)
+        write_stage(df, path)
+        return spark.read.parquet(path)
+
+    thirty = saved("thirty_series", sq.kept_daily(spark, data_dir))
+    prepared = saved("prepared", P.prepare_series(thirty))
+    forecasts = saved("forecasts", fq.forecasts_of(prepared))
+    scores = fq.scores_from(forecasts)
+    tables = {
+        "etl_thirty_series": thirty.orderBy(KEY, DATE),
+        "prepare_features": prepared,
+        "spot_check_scores": scores,
+        "score_summary_report": fq.summary_from(scores),
+        "prediction_table": fq.predictions_from(forecasts),
+    }
+    return export_tables(spark, tables, os.path.join(run_dir, "csv"))
+
+
+def daily_upsert(spark: SparkSession, table_dir: str, increment: DataFrame) -> None:
+    """Merge newly arrived raw lines into the daily demand table under ``table_dir``.
+
+    ``table_dir`` holds three tables: ``lines`` (every counted line once,
+    partitioned by need month), ``daily_demand`` (totals and line counts per
+    key and need day, same partitioning) and ``last_merged`` (the latest
+    ``received_at`` merged, where a restarted feed resumes).
+
+    Lines of the batch already in ``lines`` (resends, or a replayed batch) are
+    dropped by an anti-join on ``line_id``; the rest are appended. The daily
+    rows of every need month the batch touches are then recomputed from
+    ``lines`` and written with dynamic partition overwrite. Recomputing from
+    the stored lines makes the step safe to repeat: applying the same batch
+    twice, or rerunning it after a failure between the two writes, leaves the
+    same table. NULL keys and NULL dates are groups like any other.
+    """
+    lines_path = os.path.join(table_dir, "lines")
+    daily_path = os.path.join(table_dir, "daily_demand")
+    mark_path = os.path.join(table_dir, "last_merged")
+    batch = (clean_lines(increment)
+             .select("line_id", KEY, F.col("need_date").alias(DATE),
+                     F.col("demand").alias(VALUE), "received_at",
+                     F.date_trunc("month", F.col("need_date")).cast("date").alias("need_month"))
+             .checkpoint(eager=True))
+    fresh = batch
+    if table_exists(spark, lines_path):
+        spark.catalog.refreshByPath(lines_path)
+        counted = spark.read.parquet(lines_path).select("line_id")
+        fresh = batch.join(counted, "line_id", "left_anti")
+    fresh.write.mode("append").partitionBy("need_month").parquet(lines_path)
+    spark.catalog.refreshByPath(lines_path)
+
+    touched = batch.select("need_month").distinct()
+    stored = spark.read.parquet(lines_path)
+    in_touched = stored.join(F.broadcast(touched.withColumnRenamed("need_month", "_m")),
+                             stored["need_month"].eqNullSafe(F.col("_m")), "left_semi")
+    totals = (in_touched.groupBy(KEY, DATE, "need_month")
+                        .agg(F.sum(VALUE).alias(VALUE), F.count(F.lit(1)).alias("lines")))
+    (totals.write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy("need_month")
+           .parquet(daily_path))
+    spark.catalog.refreshByPath(daily_path)
+
+    mark = batch.agg(F.max("received_at").alias("last_received_at"))
+    if table_exists(spark, mark_path):
+        spark.catalog.refreshByPath(mark_path)
+        mark = (mark.unionByName(spark.read.parquet(mark_path))
+                    .agg(F.max("last_received_at").alias("last_received_at"))
+                    .checkpoint(eager=True))
+    mark.write.mode("overwrite").parquet(mark_path)
 
 
 def incremental_daily_upsert(spark: SparkSession, data_dir: str,
-                             cutoff: str = "2016-01-01 00:00:00") -> DataFrame:
+                             cutoff: str = "2016-07-01 00:00:00") -> DataFrame:
     """Build the daily table from lines received before ``cutoff``, then merge the rest.
 
-    The result equals the daily demand of all lines counted once.
+    The result equals the daily demand of all lines, each line counted once,
+    with ``lines`` the number of distinct lines per key and day.
     """
-    table = os.path.join(new_work_dir(spark, "daily-upsert"), "daily_demand")
+    table_dir = new_work_dir(spark, "daily-upsert")
     lines = read_order_lines(spark, data_dir)
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    before = lines.filter(F.col("received_at") < cut)
-    after = lines.filter(F.col("received_at") >= cut)
-    daily_upsert(spark, table, before, None)
-    daily_upsert(spark, table, after, before)
-    return spark.read.parquet(table).drop("need_month")
+    daily_upsert(spark, table_dir, lines.filter(F.col("received_at") < cut))
+    daily_upsert(spark, table_dir, lines.filter(F.col("received_at") >= cut))
+    return (spark.read.parquet(os.path.join(table_dir, "daily_demand"))
+                 .select(KEY, DATE, VALUE, "lines"))
