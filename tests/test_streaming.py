@@ -1,6 +1,7 @@
-import os
 """Streaming jobs produce the same tables as the batch queries on the same feed."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from demandseries.operators.series import DATE, KEY, VALUE
