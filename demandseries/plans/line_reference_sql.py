@@ -7,7 +7,7 @@ in ``line_queries``.
 
 from __future__ import annotations
 
-from demandseries.plans.reference_sql import CLEAN_LINES, _with
+from demandseries.plans.reference_sql import CLEAN_LINES, KEPT_CTES, _with
 
 # Products whose lines carry a category other than the master's, with the most
 # frequent other category (ties: smallest text).
@@ -81,10 +81,81 @@ SELECT m.product_code, m.month, m.order_demand, m.lines, m.warehouses,
 FROM monthly m LEFT JOIN products p ON m.product_code = p.product_code"""
 
 
+# Zero days and gaps of each kept series through the cleaning stages; gaps are
+# found as islands (difference of two row numbers) of missing clipped days.
+GAP_PROFILE = KEPT_CTES + r""",
+stages AS (
+  SELECT w.model_key, w."date", f.order_demand AS filled, w.order_demand AS clipped,
+         r.rolling_mean, i.order_demand AS imputed
+  FROM kept_winsorized w
+  JOIN kept_filled f ON f.model_key = w.model_key AND f."date" = w."date"
+  JOIN kept_rolling r ON r.model_key = w.model_key AND r."date" = w."date"
+  JOIN kept_imputed i ON i.model_key = w.model_key AND i."date" = w."date"
+),
+firsts AS (
+  SELECT model_key, min(CASE WHEN clipped <> 0 THEN "date" END) AS first_day
+  FROM stages GROUP BY 1
+),
+islands AS (
+  SELECT model_key, clipped = 0 AS missing,
+         row_number() OVER (PARTITION BY model_key ORDER BY "date")
+         - row_number() OVER (PARTITION BY model_key, clipped = 0 ORDER BY "date") AS island
+  FROM stages
+),
+longest AS (
+  SELECT model_key, max(days) AS longest_gap FROM (
+    SELECT model_key, island, count(*) AS days FROM islands WHERE missing GROUP BY 1, 2) t
+  GROUP BY 1
+)
+SELECT s.model_key,
+       count(*) FILTER (WHERE filled = 0) AS zero_days,
+       count(*) FILTER (WHERE clipped = 0) AS zero_after_clip,
+       count(*) FILTER (WHERE clipped = 0 AND (x.first_day IS NULL OR s."date" < x.first_day))
+         AS leading_gap,
+       coalesce(any_value(l.longest_gap), 0) AS longest_gap,
+       count(*) FILTER (WHERE s."date" > x.first_day AND rolling_mean IS NULL) AS mean_missing,
+       count(*) FILTER (WHERE imputed IS NULL) AS still_null
+FROM stages s JOIN firsts x ON x.model_key = s.model_key
+LEFT JOIN longest l ON l.model_key = s.model_key
+GROUP BY s.model_key"""
+
+# Problems of the first delivery of each line, one row per line and problem.
+QUARANTINE_BAD_LINES = r"""
+WITH firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY received_at) AS delivery
+    FROM order_lines) t
+  WHERE delivery = 1
+),
+checked AS (
+  SELECT f.line_id, f.order_date AS raw_date, f.order_demand AS raw_demand,
+         f.product_code IS NULL OR f.warehouse IS NULL OR f.product_category IS NULL AS bad_key,
+         NOT coalesce((regexp_full_match(trim(f.order_date), '\d{4}/\d{1,2}/\d{1,2}')
+                       AND try_strptime(trim(f.order_date), '%Y/%m/%d') IS NOT NULL)
+                   OR (regexp_full_match(trim(f.order_date), '\d{4}-\d{2}-\d{2}')
+                       AND try_strptime(trim(f.order_date), '%Y-%m-%d') IS NOT NULL), FALSE)
+           AS bad_date,
+         NOT coalesce(regexp_full_match(trim(f.order_demand), '[+-]?\d+(\.\d+)?'), FALSE)
+           AS bad_demand,
+         f.warehouse IS NOT NULL
+           AND f.warehouse NOT IN (SELECT warehouse_code FROM warehouses) AS bad_warehouse,
+         f.product_code IS NOT NULL
+           AND f.product_code NOT IN (SELECT product_code FROM products) AS bad_product
+  FROM firsts f
+)
+SELECT line_id, 'key' AS problem, raw_date, raw_demand FROM checked WHERE bad_key
+UNION ALL SELECT line_id, 'date', raw_date, raw_demand FROM checked WHERE bad_date
+UNION ALL SELECT line_id, 'demand', raw_date, raw_demand FROM checked WHERE bad_demand
+UNION ALL SELECT line_id, 'warehouse', raw_date, raw_demand FROM checked WHERE bad_warehouse
+UNION ALL SELECT line_id, 'product', raw_date, raw_demand FROM checked WHERE bad_product"""
+
+
 def load_all() -> dict[str, str]:
     """Reference statements by query name."""
     return {
         "category_mismatch_report": CATEGORY_MISMATCH_REPORT,
         "demand_text_profile": DEMAND_TEXT_PROFILE,
         "product_demand_enriched": PRODUCT_DEMAND_ENRICHED,
+        "gap_profile": GAP_PROFILE,
+        "quarantine_bad_lines": QUARANTINE_BAD_LINES,
     }
