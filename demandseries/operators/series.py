@@ -124,3 +124,50 @@ def fill_calendar(daily: DataFrame, start=CALENDAR_START, end=CALENDAR_END,
     return days.select(KEY, *extra, DATE,
                        F.coalesce(F.element_at("_days", F.col(DATE)).cast("double"),
                                   F.lit(float(fill))).alias(VALUE))
+
+
+# Demand-pattern cut-offs of Syntetos, Boylan and Croston (2005): average
+# interval between demands 1.32 days, squared coefficient of variation 0.49.
+ADI_CUTOFF = 1.32
+CV2_CUTOFF = 0.49
+
+
+def demand_pattern_profile(daily: DataFrame) -> DataFrame:
+    """How regularly and how evenly each series key is ordered.
+
+    Over the days from a key's first to its last order day: ``order_days``
+    (days with positive demand), ``zero_share`` (share of the other days),
+    ``mean_interval`` (average days between consecutive order days, the
+    ADI: (last - first) / (order days - 1); NULL for a single order day) and
+    ``cv2`` (squared coefficient of variation of the positive daily totals).
+    ``demand_class`` is smooth, erratic, intermittent or lumpy by the two
+    cut-offs (NULL with a single order day); it tells which forecaster suits
+    a series before any model runs.
+
+    One aggregate over the daily table (already one row per key and day, so a
+    key holding many lines costs at most one row per day here).
+    """
+    ordered = daily.filter(F.col(KEY).isNotNull() & F.col(DATE).isNotNull()
+                           & (F.col(VALUE) > 0))
+    per_key = ordered.groupBy(KEY).agg(
+        F.min(DATE).alias("first_date"),
+        F.max(DATE).alias("last_date"),
+        F.count(F.lit(1)).alias("order_days"),
+        F.avg(VALUE).alias("_mean"),
+        F.var_pop(VALUE).alias("_var"))
+    span = F.datediff("last_date", "first_date") + 1
+    adi = F.when(F.col("order_days") > 1,
+                 (F.datediff("last_date", "first_date")) / (F.col("order_days") - 1))
+    cv2 = F.col("_var") / (F.col("_mean") * F.col("_mean"))
+    out = per_key.select(KEY, "first_date", "last_date", "order_days",
+                         (1 - F.col("order_days") / span).alias("zero_share"),
+                         adi.alias("mean_interval"), cv2.alias("cv2"))
+    frequent = F.col("mean_interval") < ADI_CUTOFF
+    even = F.col("cv2") < CV2_CUTOFF
+    return out.withColumn(
+        "demand_class",
+        F.when(F.col("mean_interval").isNull(), F.lit(None).cast("string"))
+         .when(frequent & even, F.lit("smooth"))
+         .when(frequent, F.lit("erratic"))
+         .when(even, F.lit("intermittent"))
+         .otherwise(F.lit("lumpy")))

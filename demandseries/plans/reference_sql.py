@@ -174,6 +174,25 @@ SCORE_RMSE_BASELINES = (KEPT_CTES
 ALL_KEYS_PREPARED = ALL_CTES + "\nSELECT * FROM allk_prepared"
 ALL_KEYS_BASELINE_SCORES = ALL_CTES + "\nSELECT * FROM allk_scores"
 
+# Order regularity (ADI) and size variation (CV squared) per key, classified
+# with the 1.32 / 0.49 cut-offs.
+INTERMITTENT_DEMAND_PROFILE = _with(CLEAN_LINES, DAILY) + r"""
+SELECT *, CASE WHEN mean_interval IS NULL THEN NULL
+               WHEN mean_interval < 1.32 AND cv2 < 0.49 THEN 'smooth'
+               WHEN mean_interval < 1.32 THEN 'erratic'
+               WHEN cv2 < 0.49 THEN 'intermittent'
+               ELSE 'lumpy' END AS demand_class
+FROM (
+  SELECT model_key, min("date") AS first_date, max("date") AS last_date,
+         count(*) AS order_days,
+         1 - count(*) / (date_diff('day', min("date"), max("date")) + 1) AS zero_share,
+         CASE WHEN count(*) > 1
+              THEN date_diff('day', min("date"), max("date")) / (count(*) - 1) END
+           AS mean_interval,
+         var_pop(order_demand) / (avg(order_demand) * avg(order_demand)) AS cv2
+  FROM daily
+  WHERE model_key IS NOT NULL AND "date" IS NOT NULL AND order_demand > 0
+  GROUP BY 1) t"""
 
 def load_all() -> dict[str, str]:
     """Reference statements by query name."""
@@ -191,6 +210,7 @@ def load_all() -> dict[str, str]:
         "imputed": IMPUTED,
         "lag_features": LAG_FEATURES,
         "prepare_features": PREPARE_FEATURES,
+        "intermittent_demand_profile": INTERMITTENT_DEMAND_PROFILE,
         "supervised_target": SUPERVISED_TARGET,
         "forecast_persistence": FORECAST_PERSISTENCE,
         "forecast_average": FORECAST_AVERAGE,

@@ -302,3 +302,8 @@ def explore_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     for k in keys:
         flag = flag | F.coalesce(F.col(f"`{k}`").isin(float("inf"), float("-inf")), F.lit(False))
     return wide.withColumn("any_infinite", flag)
+
+
+def intermittent_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order regularity, size variation and demand class of every series key."""
+    return series.demand_pattern_profile(_daily(spark, data_dir)).orderBy(KEY)
