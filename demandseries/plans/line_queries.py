@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandseries.operators import approx, lines as L, reports, reshape, series
@@ -191,3 +191,30 @@ def approx_winsor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_demand_quantiles(P.daily_table(spark, data_dir))
+
+
+def warehouse_demand_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warehouse's share of a product's monthly demand, and its previous share.
+
+    Clean lines with a product, a warehouse and a need date are summed per
+    (product, month, warehouse) with a partial aggregate, so a product holding
+    many lines shrinks to one row per warehouse and month before any window.
+    ``share`` is the warehouse's demand over the product's demand that month
+    (NULL when that total is 0); ``previous_share`` is the warehouse's share in
+    the latest earlier month it served the product, so a move of demand
+    between warehouses shows as paired changes.
+    """
+    clean = P.clean_line_table(spark, data_dir).filter(
+        F.col("product_code").isNotNull() & F.col("warehouse").isNotNull()
+        & F.col("need_date").isNotNull())
+    month = F.date_trunc("month", F.col("need_date")).cast("date").alias("month")
+    per_wh = (clean.groupBy("product_code", month, "warehouse")
+                   .agg(F.sum("demand").alias(VALUE), F.count(F.lit(1)).alias("lines")))
+    total = F.sum(VALUE).over(Window.partitionBy("product_code", "month"))
+    shared = per_wh.withColumn(
+        "share", F.when(total != 0, F.col(VALUE) / total))
+    prev = Window.partitionBy("product_code", "warehouse").orderBy("month")
+    return (shared.withColumn("previous_share", F.lag("share").over(prev))
+                  .select("product_code", "month", "warehouse", VALUE, "lines", "share",
+                          "previous_share")
+                  .orderBy("product_code", "month", "warehouse"))

@@ -150,6 +150,26 @@ UNION ALL SELECT line_id, 'warehouse', raw_date, raw_demand FROM checked WHERE b
 UNION ALL SELECT line_id, 'product', raw_date, raw_demand FROM checked WHERE bad_product"""
 
 
+# Each warehouse's share of a product's monthly demand and its previous share.
+WAREHOUSE_DEMAND_SHARE = _with(CLEAN_LINES, r"""
+per_wh AS (
+  SELECT product_code, CAST(date_trunc('month', need_date) AS DATE) AS month, warehouse,
+         sum(demand) AS order_demand, count(*) AS lines
+  FROM clean_lines
+  WHERE product_code IS NOT NULL AND warehouse IS NOT NULL AND need_date IS NOT NULL
+  GROUP BY 1, 2, 3
+),
+totals AS (
+  SELECT product_code, month, sum(order_demand) AS total FROM per_wh GROUP BY 1, 2
+),
+shares AS (
+  SELECT w.*, CASE WHEN t.total <> 0 THEN w.order_demand / t.total END AS share
+  FROM per_wh w JOIN totals t ON t.product_code = w.product_code AND t.month = w.month
+)""") + r"""
+SELECT product_code, month, warehouse, order_demand, lines, share,
+       lag(share) OVER (PARTITION BY product_code, warehouse ORDER BY month) AS previous_share
+FROM shares"""
+
 def load_all() -> dict[str, str]:
     """Reference statements by query name."""
     return {
@@ -158,4 +178,5 @@ def load_all() -> dict[str, str]:
         "product_demand_enriched": PRODUCT_DEMAND_ENRICHED,
         "gap_profile": GAP_PROFILE,
         "quarantine_bad_lines": QUARANTINE_BAD_LINES,
+        "warehouse_demand_share": WAREHOUSE_DEMAND_SHARE,
     }
