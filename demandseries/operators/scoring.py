@@ -25,6 +25,26 @@ def baseline_forecasts(split: DataFrame, target: str = "y") -> DataFrame:
                          F.col(VALUE).alias("y_persistence"), "y_average"))
 
 
+def seasonal_baseline_forecasts(split: DataFrame, season: int = 7,
+                                 target: str = "y") -> DataFrame:
+    """Persistence, average and seasonal-naive forecasts for every test row.
+
+    The seasonal-naive forecast of the next day is the demand one ``season``
+    earlier, i.e. the row's ``lag_<season - 1>`` (same weekday last week for
+    ``season=7``). It reads a lag already on the row, so it adds no window.
+    """
+    lag = f"lag_{season - 1}"
+    if lag not in split.columns:
+        raise ValueError(f"season {season} needs column {lag}")
+    whole = Window.partitionBy(KEY)
+    train_mean = F.avg(F.when(~F.col("is_test"), F.col(VALUE))).over(whole)
+    return (split.withColumn("y_average", train_mean)
+                 .filter(F.col("is_test"))
+                 .select(KEY, DATE, F.col(target).alias("y"),
+                         F.col(VALUE).alias("y_persistence"), "y_average",
+                         F.col(lag).alias("y_seasonal")))
+
+
 def score_forecasts(forecasts: DataFrame, models: list[str],
                     metrics: tuple[str, ...] = ("mape", "rmse"), by=(KEY,),
                     extra_aggs: list | None = None) -> DataFrame:

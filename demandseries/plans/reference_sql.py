@@ -194,6 +194,24 @@ FROM (
   WHERE model_key IS NOT NULL AND "date" IS NOT NULL AND order_demand > 0
   GROUP BY 1) t"""
 
+# Same-weekday-last-week forecast (the demand seven days before the target day)
+# scored beside persistence and the training average.
+SEASONAL_NAIVE_BASELINES = KEPT_CTES + r"""
+SELECT model_key,
+       avg(CASE WHEN y = 0 THEN 'inf'::DOUBLE ELSE abs(y - y_seasonal) / abs(y) END) AS mape_seasonal,
+       avg(CASE WHEN y = 0 THEN 'inf'::DOUBLE ELSE abs(y - y_persistence) / abs(y) END) AS mape_persistence,
+       avg(CASE WHEN y = 0 THEN 'inf'::DOUBLE ELSE abs(y - y_average) / abs(y) END) AS mape_average,
+       sqrt(avg((y - y_seasonal) ^ 2)) AS rmse_seasonal,
+       sqrt(avg((y - y_persistence) ^ 2)) AS rmse_persistence,
+       sqrt(avg((y - y_average) ^ 2)) AS rmse_average
+FROM (
+  SELECT model_key, y, is_test, order_demand AS y_persistence, lag_6 AS y_seasonal,
+         avg(CASE WHEN NOT is_test THEN order_demand END) OVER (PARTITION BY model_key)
+           AS y_average
+  FROM kept_split) t
+WHERE is_test
+GROUP BY 1"""
+
 def load_all() -> dict[str, str]:
     """Reference statements by query name."""
     return {
@@ -211,6 +229,7 @@ def load_all() -> dict[str, str]:
         "lag_features": LAG_FEATURES,
         "prepare_features": PREPARE_FEATURES,
         "intermittent_demand_profile": INTERMITTENT_DEMAND_PROFILE,
+        "seasonal_naive_baselines": SEASONAL_NAIVE_BASELINES,
         "supervised_target": SUPERVISED_TARGET,
         "forecast_persistence": FORECAST_PERSISTENCE,
         "forecast_average": FORECAST_AVERAGE,

@@ -307,3 +307,11 @@ def explore_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def intermittent_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order regularity, size variation and demand class of every series key."""
     return series.demand_pattern_profile(_daily(spark, data_dir)).orderBy(KEY)
+
+
+def seasonal_naive_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAPE and RMSE of same-weekday-last-week, persistence and average per kept series."""
+    split = P.split_series(kept_prepared(spark, data_dir))
+    models = ["seasonal", "persistence", "average"]
+    scores = scoring.score_forecasts(scoring.seasonal_baseline_forecasts(split), models)
+    return scores.select(KEY, *[f"mape_{m}" for m in models], *[f"rmse_{m}" for m in models])
