@@ -133,14 +133,14 @@ def recursive_forest(split: DataFrame, steps: int = 10, params: dict | None = No
             .groupBy(KEY).applyInPandas(_recursive_forecast(p, steps), schema))
 
 
-def forest_pooled(split: DataFrame, num_trees: int = 50, max_depth: int = 10,
-                  max_bins: int = 64, seed: int = 2) -> DataFrame:
-    """One Spark ML forest over all series, with per-series scaling.
+def fit_pooled_forest(split: DataFrame, num_trees: int = 50, max_depth: int = 10,
+                      max_bins: int = 64, seed: int = 2):
+    """Fit one Spark ML forest over the training rows of all series.
 
     Features and the target are standardised with each series' training
     statistics (the target with those of ``order_demand``), so one model serves
-    series of any size; predictions are scaled back per series. This is a
-    different model from the per-series forests: it shares splits across series.
+    series of any size. Returns the fitted model and the assembled rows (train
+    and test) it was fitted from.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
@@ -161,8 +161,32 @@ def forest_pooled(split: DataFrame, num_trees: int = 50, max_depth: int = 10,
                                numTrees=num_trees, featureSubsetStrategy=str(FOREST["max_features"]),
                                minInstancesPerNode=FOREST["min_leaf"], impurity="variance",
                                bootstrap=True, seed=seed, maxDepth=max_depth, maxBins=max_bins)
-    model = rf.fit(train)
+    return rf.fit(train), assembled
+
+
+def forest_pooled(split: DataFrame, num_trees: int = 50, max_depth: int = 10,
+                  max_bins: int = 64, seed: int = 2) -> DataFrame:
+    """One Spark ML forest over all series, with per-series scaling.
+
+    Predictions are scaled back per series. This is a different model from the
+    per-series forests: it shares splits across series.
+    """
+    model, assembled = fit_pooled_forest(split, num_trees, max_depth, max_bins, seed)
     test = model.transform(assembled.filter(F.col("is_test")))
     std = F.when(F.col(f"std_{VALUE}") == 0, F.lit(1.0)).otherwise(F.col(f"std_{VALUE}"))
     return test.select(KEY, DATE, "y",
                        (F.col("prediction") * std + F.col(f"mean_{VALUE}")).alias("y_forest"))
+
+
+def pooled_feature_importance(split: DataFrame, **forest_args) -> DataFrame:
+    """Importance of each feature in the pooled forest, largest first.
+
+    Spark ML's impurity-based importances (normalised to sum to 1). The model
+    holds one value per feature, so the result has as many rows as features.
+    """
+    model, _ = fit_pooled_forest(split, **forest_args)
+    weights = model.featureImportances.toArray().tolist()
+    rows = [(name, float(w)) for name, w in zip(FEATURES, weights)]
+    df = split.sparkSession.createDataFrame(rows, "feature string, importance double")
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+    return df.withColumn("rank", rank).orderBy("rank")

@@ -98,3 +98,8 @@ def recursive_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-day forecasts that feed each day's forest prediction back as a lag."""
     out = forecast.recursive_forest(_kept_split(spark, data_dir))
     return out.withColumn("abs_pct_error", abs_pct_error("y", "y_forest")).orderBy(KEY, "step")
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lags carry the pooled forest: importance per feature, largest first."""
+    return forecast.pooled_feature_importance(_kept_split(spark, data_dir))

@@ -78,3 +78,21 @@ def test_per_key_forest_on_spark(spark):
     for r in first:
         level = 100.0 if r[KEY] == "a" else 5000.0
         assert level < r["y_forest"] < level + 20
+
+
+def test_pooled_importance_finds_the_planted_lag(spark):
+    # Made-up series for the test: the target depends on lag_3 only.
+    rng = np.random.default_rng(7)
+    rows = []
+    for key in ("a", "b"):
+        for d in range(120):
+            feats = rng.normal(size=len(features.FEATURES)).tolist()
+            y = 10.0 * feats[features.FEATURES.index("lag_3")]
+            rows.append((key, pd.Timestamp("2015-01-01").date() + pd.Timedelta(days=d),
+                         *feats, y, d >= 110))
+    cols = [KEY, DATE, *features.FEATURES, "y", "is_test"]
+    split = spark.createDataFrame(rows, cols)
+    got = forecast.pooled_feature_importance(split, num_trees=10, max_depth=4).collect()
+    assert len(got) == len(features.FEATURES)
+    assert abs(sum(r["importance"] for r in got) - 1.0) < 1e-9
+    assert got[0]["feature"] == "lag_3" and got[0]["rank"] == 1
