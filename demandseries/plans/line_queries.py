@@ -208,8 +208,12 @@ def warehouse_demand_share(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("product_code").isNotNull() & F.col("warehouse").isNotNull()
         & F.col("need_date").isNotNull())
     month = F.date_trunc("month", F.col("need_date")).cast("date").alias("month")
+    # After the aggregate a product is at most months x warehouses rows, so one
+    # exchange by product serves both windows below (each is keyed by product
+    # and one more column) instead of one exchange per window.
     per_wh = (clean.groupBy("product_code", month, "warehouse")
-                   .agg(F.sum("demand").alias(VALUE), F.count(F.lit(1)).alias("lines")))
+                   .agg(F.sum("demand").alias(VALUE), F.count(F.lit(1)).alias("lines"))
+                   .repartition("product_code"))
     total = F.sum(VALUE).over(Window.partitionBy("product_code", "month"))
     shared = per_wh.withColumn(
         "share", F.when(total != 0, F.col(VALUE) / total))
