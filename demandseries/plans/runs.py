@@ -84,6 +84,10 @@ def _remove_marker_files(spark: SparkSession, folder: str) -> None:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # A checksummed file system (the local one) hides its ``.crc`` files from
+    # listings; list and delete through the raw file system beneath it.
+    if jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(fs):
+        fs = fs.getRawFileSystem()
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if name.startswith("_") or name.startswith("."):

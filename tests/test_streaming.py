@@ -83,3 +83,22 @@ def test_forecast_run_resumes_from_saved_stages(spark, sf0001, tmp_path):
     scores = spark.read.parquet(str(tmp_path / "run" / "scores"))
     assert scores.count() > 0
     assert set(scores.columns) >= {KEY, "mape_average", "mape_persistence", "mape_forest"}
+
+
+def test_csv_export_has_headers_and_no_marker_files(spark, tmp_path):
+    import datetime
+    from demandseries.plans import runs
+    # Made-up rows for the test.
+    df = spark.createDataFrame(
+        [("k1", datetime.date(2015, 1, 2), 3.0), ("k2", datetime.date(2015, 1, 3), None)],
+        f"{KEY} string, {DATE} date, {VALUE} double")
+    out = str(tmp_path / "csv")
+    for _ in range(2):  # a rerun replaces the earlier export
+        listing = runs.export_tables(spark, {"daily": df, "keys": df.select(KEY)}, out)
+        got = {r["table_name"]: (r["rows"], r["columns"]) for r in listing.collect()}
+        assert got == {"daily": (2, 3), "keys": (2, 1)}
+    names = [n for _, dirs, files in os.walk(out) for n in dirs + files]
+    assert names and not any(n.startswith(("_", ".")) for n in names)
+    text = "".join(open(os.path.join(out, "daily", f)).read()
+                   for f in sorted(os.listdir(os.path.join(out, "daily"))))
+    assert text.splitlines()[0] == f"{KEY},{DATE},{VALUE}" and "2015-01-02" in text
