@@ -25,25 +25,34 @@ from demandseries.sources.tables import (
 )
 
 
+def write_clean_lines(clean: DataFrame, run_dir: str) -> tuple[str, str]:
+    """Write the clean line table and, beside it, its lines with an unreadable field.
+
+    ``clean`` has the clean-line columns (with ``date_ok`` and ``demand_ok``).
+    The quarantine folder is filtered from the written table, so the lines are
+    cleaned once. Returns the two folders.
+    """
+    table = os.path.join(run_dir, "clean_lines")
+    quarantine = os.path.join(run_dir, "quarantine")
+    write_stage(clean, table)
+    written = clean.sparkSession.read.parquet(table)
+    write_stage(written.filter(~F.col("date_ok") | ~F.col("demand_ok")), quarantine)
+    return table, quarantine
+
+
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """First delivery of every line with parsed need date, demand and series key.
 
-    The clean line table is written below a fresh folder of the shared
-    checkpoint root, and the lines whose need date or quantity could not be
-    read are written beside it to ``quarantine``; the returned DataFrame reads
-    the written table back.
+    The clean line table and its quarantine folder are written below a fresh
+    folder of the shared checkpoint root; the returned DataFrame reads the
+    written table back.
     """
     clean = P.clean_line_table(spark, data_dir).select(
         "line_id", KEY, "product_code", "warehouse", "product_category",
         F.col("need_date").alias("order_date"), F.col("demand").alias("order_demand"),
         "received_at", "date_ok", "demand_ok")
-    run_dir = new_work_dir(spark, "clean-lines")
-    table = os.path.join(run_dir, "clean_lines")
-    write_stage(clean, table)
-    written = spark.read.parquet(table)
-    write_stage(written.filter(~F.col("date_ok") | ~F.col("demand_ok")),
-                os.path.join(run_dir, "quarantine"))
-    return written
+    table, _ = write_clean_lines(clean, new_work_dir(spark, "clean-lines"))
+    return spark.read.parquet(table)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,3 +158,16 @@ def test_golden_series_scores(spark):
     s = score_baselines(split).collect()[0]
     assert math.isclose(s["mape_persistence"], 1.3802988306738304, rel_tol=1e-12)
     assert math.isclose(s["mape_average"], 2.532809139569456, rel_tol=1e-12)
+
+
+def test_clean_lines_quarantine_holds_unreadable_lines(spark, tmp_path):
+    from demandseries.plans import line_queries as lq
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    clean = P.clean_line_table(spark, odd).select(
+        "line_id", "date_ok", "demand_ok", F.col("need_date").alias("order_date"))
+    table, quarantine = lq.write_clean_lines(clean, str(tmp_path / "run"))
+    got = sorted(r[0] for r in spark.read.parquet(quarantine).select("line_id").collect())
+    want = sorted(r[0] for r in clean.filter(~F.col("date_ok") | ~F.col("demand_ok"))
+                  .select("line_id").collect())
+    assert got == want and want
+    assert spark.read.parquet(table).count() == clean.count()
