@@ -171,3 +171,24 @@ def test_clean_lines_quarantine_holds_unreadable_lines(spark, tmp_path):
                   .select("line_id").collect())
     assert got == want and want
     assert spark.read.parquet(table).count() == clean.count()
+
+
+def test_demand_classes_on_made_up_series(spark):
+    # Made-up daily totals for the test.
+    start = dt.date(2015, 1, 1)
+    rows = [("daily", start + dt.timedelta(days=d), 5.0) for d in range(20)]
+    rows += [("sparse", start + dt.timedelta(days=3 * d), 5.0) for d in range(10)]
+    rows += [("spiky", start + dt.timedelta(days=d), 1.0 if d % 2 else 40.0) for d in range(20)]
+    rows += [("lumpy", start + dt.timedelta(days=4 * d), 1.0 if d % 2 else 40.0)
+             for d in range(10)]
+    rows += [("once", start, 3.0), ("daily", start + dt.timedelta(days=30), 0.0),
+             (None, start, 9.0)]
+    daily = spark.createDataFrame(rows, f"{KEY} string, {DATE} date, {VALUE} double")
+    got = {r[KEY]: r for r in series.demand_pattern_profile(daily).collect()}
+    assert set(got) == {"daily", "sparse", "spiky", "lumpy", "once"}
+    assert got["daily"]["demand_class"] == "smooth" and got["daily"]["zero_share"] == 0.0
+    assert got["sparse"]["demand_class"] == "intermittent"
+    assert got["sparse"]["mean_interval"] == 3.0
+    assert got["spiky"]["demand_class"] == "erratic"
+    assert got["lumpy"]["demand_class"] == "lumpy"
+    assert got["once"]["demand_class"] is None and got["once"]["mean_interval"] is None
