@@ -21,7 +21,7 @@ class TextEncoder:
     memory starts anew.
     """
 
-    def __init__(self, tokenizer_file: str, max_kept: int = 600_000) -> None:
+    def __init__(self, tokenizer_file: str, max_kept: int = 400_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use the cores
         from tokenizers import Tokenizer
 

@@ -94,7 +94,8 @@ class ToxicityModel:
     def counts(self, text: str | None) -> dict[int, int]:
         """How often the model's terms stand in a text."""
         if self.memo is None:
-            self.memo = WordMemo(lambda word: tuple(self.number[t] for t in terms_of(word) if t in self.number))
+            number = self.number  # without self, so that a task's memory is free when it ends
+            self.memo = WordMemo(lambda word: tuple(number[t] for t in terms_of(word) if t in number))
         return Counter(term for found in filter(None, self.memo.of_text(text)) for term in found)
 
     def vector(self, counts: dict[int, int]) -> dict[int, float]:
@@ -122,7 +123,7 @@ class ToxicityModel:
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """Terms that stand mostly in toxic examples, by the likelihood-ratio test."""
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, memo = (Counter(), Counter()), WordMemo(terms_of)
+        seen, memo = (Counter(), Counter()), WordMemo(terms_of, max_kept=50_000)
         for batch in batches:
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
                 seen[label].update({term for found in memo.of_text(text) for term in found})
@@ -143,7 +144,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
     ratio = 2 * (part(F.col("toxic"), toxic_share) + part(F.col("clean"), 1 - toxic_share))
     # 15.1: a term without any bearing gets there once in 10,000 times.
-    telling = found.where((F.col("toxic") / sizes[1] > 4 * F.col("clean") / sizes[0]) & (ratio > 15.1))
+    telling = found.where((F.col("toxic") / sizes[1] > 10 * F.col("clean") / sizes[0]) & (ratio > 15.1))
     return [row["term"] for row in telling.orderBy(ratio.desc(), "term").limit(max_terms).collect()]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 class WordMemo(dict):
     """Results of ``analyse`` by word; starts anew after ``max_kept`` words to bound its memory."""
 
-    def __init__(self, analyse: Callable[[str], object], max_kept: int = 500_000) -> None:
+    def __init__(self, analyse: Callable[[str], object], max_kept: int = 200_000) -> None:
         super().__init__()
         self.analyse, self.max_kept = analyse, max_kept
 
