@@ -55,23 +55,28 @@ def _line_key(content: str) -> Column:
 
 
 def _near_candidates(distinct: DataFrame) -> DataFrame:
-    """Distinct lines that share an unedited half with another one: ``line`` and ``first``."""
+    """Distinct lines that share an unedited half with another one: ``line`` and ``first``.
+
+    ``same_start`` and ``same_end`` tell which half is shared, and so where the
+    edited word can't be.
+    """
     halves = (distinct.where("halves is not null")
-              .select("line", "first", F.explode(F.array_distinct("halves")).alias("half")))
+              .select("line", "first", F.posexplode("halves").alias("which", "half")))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
-    return halves.join(shared, "half", "left_semi").select("line", "first").distinct()
+    return (halves.join(shared, "half", "left_semi").groupBy("line", "first")
+            .agg(F.max(F.col("which") % 2 == 0).alias("same_start"), F.max(F.col("which") % 2 == 1).alias("same_end")))
 
 
 def _with_words(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add the hashed words of each candidate, read from the place where it stands first."""
     few = candidates.count() <= BROADCAST_KEYS
-    wanted = candidates.select("line", "first", F.col("first.doc_id").alias("at_doc"),
+    wanted = candidates.select("*", F.col("first.doc_id").alias("at_doc"),
                                F.col("first.number").alias("at_number"))
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "content"))
     return (lines.join(F.broadcast(wanted) if few else wanted,
                        F.col("doc_id").eqNullSafe(F.col("at_doc")) & (F.col("number") == F.col("at_number")))
             .where(_line_key("content") == F.col("line"))
-            .select("line", "first", _words("content").alias("words")).dropDuplicates(["line"]))
+            .select(*candidates.columns, _words("content").alias("words")).dropDuplicates(["line"]))
 
 
 def _near_lines(candidates: DataFrame) -> DataFrame:
@@ -81,10 +86,14 @@ def _near_lines(candidates: DataFrame) -> DataFrame:
     word (``gap`` i). Lines with equal hashes at the same gap differ in that word
     only; a whole line that equals another one with a gap lacks one word. So the
     first line of each (hash, gap) is enough to see whether an earlier line is
-    near, and a group of any size gives one link for each of its lines.
+    near, and a group of any size gives one link for each of its lines. Gaps are
+    only needed in the half that no other line shares.
     """
+    n_words = F.size("words")
+    from_gap = F.when(F.col("same_end"), 1).otherwise(F.floor((n_words - 1) / 2).cast("int") + 1)
+    to_gap = F.when(F.col("same_start"), n_words).otherwise(F.floor(n_words / 2).cast("int") + 1)
     gaps = F.transform(
-        F.sequence(F.lit(0), F.size("words")),
+        F.concat(F.array(F.lit(0)), F.sequence(from_gap, to_gap)),
         lambda i: F.struct(i.alias("gap"), F.when(i == 0, F.xxhash64(F.col("words"))).otherwise(
             F.xxhash64(F.slice("words", F.lit(1), i - 1),
                        F.slice("words", i + 1, F.size("words")))).alias("variant")))
