@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -11,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandseries.llm.words import WordMemo, labelled_sample
+from demandseries.llm.words import WordMemo, labelled_sample, word_forms
 
 BLOCK = 64
 
@@ -22,7 +21,7 @@ def terms_of(word: str) -> tuple[str, ...]:
     The beginnings (4 and 5 letters, marked ``*``) let an inflected form count
     that no labelled text has.
     """
-    return tuple(term for part in re.findall(r"\w+", word.lower())
+    return tuple(term for part in word_forms(word)
                  for term in ((part, part[:4] + "*", part[:5] + "*") if len(part) > 5 else (part, part[:4] + "*")))
 
 

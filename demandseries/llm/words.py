@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -26,6 +27,13 @@ class WordMemo(dict):
         return map(self.__getitem__, (text or "").split())
 
 
+def word_forms(word: str) -> list[str]:
+    """The lower-case words in a space-separated part of a text."""
+    word = word.lower()
+    plain = word.strip(".,;:!?|")
+    return [plain] if plain.isalnum() else re.findall(r"\w+", word)  # most parts are one plain word
+
+
 def labelled_sample(labels: DataFrame, label: str, max_per_label: int) -> DataFrame:
     """At most ``max_per_label`` doc_ids of each value 0 and 1 of ``label``, chosen by a hash.
 
