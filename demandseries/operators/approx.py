@@ -14,15 +14,19 @@ from demandseries.operators.series import DATE, KEY, VALUE
 RSD = 0.02
 
 
-def approx_days_per_key(parsed: DataFrame, rsd: float = RSD) -> DataFrame:
-    """HyperLogLog estimate of distinct need days per key (one partial aggregate).
+def approx_days_per_key(parsed: DataFrame) -> DataFrame:
+    """Distinct need days per key from one bitmap of 4 KB per key (one partial aggregate).
+
+    A bit stands for a day and for those 32,768 days (90 years) apart, so the
+    count is exact unless dates lie that far from each other.
 
     A missing need date counts as one more day, as it forms its own group in
     the daily table.
     """
     has_null = F.max(F.when(F.col("need_date").isNull(), 1).otherwise(0))
+    day = F.pmod(F.unix_date("need_date"), F.lit(1 << 15)).cast("long")
     return parsed.groupBy(KEY).agg(
-        (F.approx_count_distinct("need_date", rsd) + has_null).cast("long").alias("n_approx"))
+        (F.bitmap_count(F.bitmap_construct_agg(day)) + has_null).cast("long").alias("n_approx"))
 
 
 def approx_distinct_keys(parsed: DataFrame, rsd: float = RSD) -> DataFrame:

@@ -11,11 +11,13 @@ from demandseries.operators.series import DATE, KEY, VALUE
 def pivot_wide(daily: DataFrame, keys: list[str]) -> DataFrame:
     """One row per day and one column per key (mean demand, NULL when absent).
 
-    The key list is passed explicitly, so Spark does not run a job to find it.
+    The columns are named ``k1``, ``k2`` and so on in the order of ``keys``, so keys
+    that differ only in case, or hold a backtick, are no trouble.
     """
-    return (daily.filter(F.col(KEY).isNotNull())
-                 .groupBy(DATE).pivot(KEY, keys).agg(F.avg(VALUE))
-                 .orderBy(DATE))
+    columns = [F.avg(F.when(F.col(KEY) == F.lit(key), F.col(VALUE))).alias(f"k{place}")
+               for place, key in enumerate(keys, start=1)]
+    days = daily.filter(F.col(KEY).isNotNull()).groupBy(DATE)
+    return (days.agg(*columns) if columns else days.agg(F.count("*")).select(DATE)).orderBy(DATE)
 
 
 def weekly_totals(daily: DataFrame) -> DataFrame:
@@ -29,12 +31,3 @@ def weekly_totals(daily: DataFrame) -> DataFrame:
                  .groupBy(KEY, week.alias("week"))
                  .agg(F.sum(VALUE).alias(VALUE), F.count(F.lit(1)).alias("days")))
 
-
-def monthly_totals(lines: DataFrame, by: list[str], date_col: str = "need_date",
-                   value_col: str = "demand") -> DataFrame:
-    """Demand and line count per group and calendar month of ``date_col``."""
-    month = F.date_trunc("month", F.col(date_col)).cast("date")
-    return (lines.filter(F.col(date_col).isNotNull())
-                 .groupBy(*by, month.alias("month"))
-                 .agg(F.sum(F.coalesce(F.col(value_col), F.lit(0.0))).alias("demand"),
-                      F.count(F.lit(1)).alias("lines")))

@@ -106,24 +106,25 @@ def fill_calendar(daily: DataFrame, start=CALENDAR_START, end=CALENDAR_END,
     """Put every non-NULL key on the closed daily calendar ``start..end``.
 
     Days without orders get ``fill``; days outside the calendar are dropped.
-    One aggregate per key gathers its order days inside the calendar (at most
+    A key whose days are all NULL or outside the calendar gets ``fill`` on every
+    day. One aggregate per key gathers its order days inside the calendar (at most
     one entry per calendar day, so the per-key state is bounded by the calendar
-    length, not by the data) and a generator emits the calendar with each day's
-    value. The result is hash-partitioned by key, which the series windows that
-    follow reuse without another exchange. ``extra_keys`` lists columns that are
-    constant per key and carried along.
+    length, not by the data). They are emitted together with the empty calendar
+    and merged by day, in time linear in both. The result is hash-partitioned by
+    key, which this merge and the series windows that follow reuse without another
+    exchange. ``extra_keys`` lists columns that are constant per key and carried
+    along.
     """
     extra = list(extra_keys or [])
     start_c, end_c = _as_date(start), _as_date(end)
-    in_range = daily.filter(F.col(KEY).isNotNull() & F.col(DATE).between(start_c, end_c))
-    per_key = (in_range.groupBy(KEY, *extra)
-               .agg(F.map_from_entries(F.collect_list(F.struct(DATE, VALUE))).alias("_days")))
-    days = per_key.select(
-        KEY, *extra, "_days",
-        F.explode(F.sequence(start_c, end_c, F.expr("interval 1 day"))).alias(DATE))
-    return days.select(KEY, *extra, DATE,
-                       F.coalesce(F.element_at("_days", F.col(DATE)).cast("double"),
-                                  F.lit(float(fill))).alias(VALUE))
+    order_day = F.struct(F.col(DATE), F.col(VALUE).cast("double").alias(VALUE))
+    per_key = (daily.filter(F.col(KEY).isNotNull()).groupBy(KEY, *extra)
+               .agg(F.collect_list(F.when(F.col(DATE).between(start_c, end_c), order_day)).alias("_days")))
+    empty_days = F.transform(F.sequence(start_c, end_c, F.expr("interval 1 day")),
+                             lambda day: F.struct(day.alias(DATE), F.lit(None).cast("double").alias(VALUE)))
+    return (per_key.select(KEY, *extra, F.inline(F.concat("_days", empty_days)))
+            .groupBy(KEY, *extra, DATE)
+            .agg(F.coalesce(F.max(VALUE), F.lit(float(fill))).alias(VALUE)))
 
 
 # Demand-pattern cut-offs of Syntetos, Boylan and Croston (2005): average

@@ -148,16 +148,16 @@ def product_demand_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily demand per sales region (lines of unknown warehouses are left out)."""
+    """Daily demand per sales region; lines of no known warehouse are in region ``unknown``."""
     per_wh = (P.clean_line_table(spark, data_dir)
-              .filter(F.col("need_date").isNotNull() & F.col("warehouse").isNotNull())
+              .filter(F.col("need_date").isNotNull())
               .groupBy("warehouse", F.col("need_date").alias(DATE))
               .agg(F.sum(F.coalesce("demand", F.lit(0.0))).alias(VALUE),
                    F.count(F.lit(1)).alias("lines")))
     master = read_warehouses(spark, data_dir).select(
         F.col("warehouse_code").alias("warehouse"), "region")
-    return (join_small(per_wh, master, "warehouse", "inner")
-            .groupBy("region", DATE)
+    return (join_small(per_wh, master, "warehouse", "left")
+            .groupBy(F.coalesce("region", F.lit("unknown")).alias("region"), DATE)
             .agg(F.sum(VALUE).alias(VALUE), F.sum("lines").alias("lines"))
             .orderBy("region", DATE))
 

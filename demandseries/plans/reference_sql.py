@@ -157,7 +157,7 @@ WINSORIZED = KEPT_CTES + "\nSELECT * FROM kept_winsorized"
 ROLLING_MEAN_7 = (KEPT_CTES + '\nSELECT model_key, "date", nullif(order_demand, 0.0) AS observed,'
                   ' rolling_mean AS mean_7 FROM kept_rolling')
 IMPUTED = KEPT_CTES + "\nSELECT * FROM kept_imputed"
-LAG_FEATURES = KEPT_CTES + "\nSELECT * FROM kept_lagged"
+LAG_FEATURES = KEPT_CTES + "\nSELECT * FROM kept_prepared"  # all days whose lags are complete
 PREPARE_FEATURES = KEPT_CTES + "\nSELECT * FROM kept_prepared"
 SUPERVISED_TARGET = (KEPT_CTES + '\nSELECT *, lead(order_demand, 1) OVER '
                      '(PARTITION BY model_key ORDER BY "date") AS y FROM kept_prepared '

@@ -80,9 +80,12 @@ def series_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.series_date_range(daily_demand(spark, data_dir))
 
 
-def single_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest kept series, read by its key and ordered by date."""
+def single_series(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """One kept series ordered by date: that of ``key``, or else the busiest one."""
     daily = materialize(_daily(spark, data_dir))
+    if key is not None:
+        kept = series.keep_top_series(daily, TOP_K)
+        return kept.filter(F.col(KEY) == F.lit(key)).select(DATE, VALUE).orderBy(F.asc_nulls_first(DATE))
     first = (series.ranked_keys(daily, TOP_K).filter(F.col(KEY).isNotNull())
              .orderBy("place").limit(1).select(KEY))
     return (daily.join(F.broadcast(first), KEY, "inner")
@@ -138,9 +141,9 @@ def log_transformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every imputed day with its previous eight days (NULL where none exists)."""
+    """Every imputed day with its previous eight days; days that lack any of them are left out."""
     imp = P.clip_and_impute(kept_filled(spark, data_dir))
-    return features.add_lags(imp, drop_incomplete=False)
+    return features.add_lags(imp)
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +289,7 @@ def pivot_wide_ranked(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     keys = [r[KEY] for r in places.collect()]
     from demandseries.operators.reshape import pivot_wide
     wide = pivot_wide(prepared.filter(F.col(KEY).isin(keys)).select(KEY, DATE, VALUE), keys)
-    cols = [F.col(f"`{key}`").alias(f"k{i + 1}") for i, key in enumerate(keys)]
+    cols = [F.col(f"k{i + 1}") for i in range(len(keys))]
     cols += [F.lit(None).cast("double").alias(f"k{i + 1}") for i in range(len(keys), k)]
     return wide.select(DATE, *cols).orderBy(DATE)
 
@@ -299,9 +302,9 @@ def explore_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from demandseries.operators.reshape import pivot_wide
     wide = pivot_wide(kept, keys)
     flag = F.lit(False)
-    for k in keys:
-        flag = flag | F.coalesce(F.col(f"`{k}`").isin(float("inf"), float("-inf")), F.lit(False))
-    return wide.withColumn("any_infinite", flag)
+    for column in wide.columns[1:]:
+        flag = flag | F.coalesce(F.col(column).isin(float("inf"), float("-inf")), F.lit(False))
+    return wide.withColumn("any_infinite", flag).toDF(DATE, *keys, "any_infinite")
 
 
 def intermittent_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:

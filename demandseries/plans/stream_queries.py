@@ -34,7 +34,7 @@ def streaming_daily_demand_on_time(spark: SparkSession, data_dir: str) -> DataFr
 def streaming_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines streamed in, with the latest correction streamed in per line."""
     out = new_work_dir(spark, "stream-corrections")
-    lines = spark.read.parquet(jobs.stream_clean_lines(spark, data_dir, out)).drop("arrival_month")
+    lines = spark.read.parquet(jobs.stream_clean_lines(spark, data_dir, out)).drop("id_span")
     latest = spark.read.parquet(jobs.stream_corrections(spark, data_dir, out)).drop("bucket")
     joined = lines.join(latest, "line_id", "left")
     return joined.select(

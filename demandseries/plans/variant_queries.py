@@ -28,11 +28,13 @@ def train_only_prepare(daily: DataFrame, days: int = 10, end=CALENDAR_END,
                        **calendar) -> DataFrame:
     """Preparation whose clipping bounds see only the training days.
 
-    The test targets are the last ``days`` calendar days, so bounds are fitted
-    on days up to ``end - days``; imputation and lags only look back already.
+    The last ``days`` rows with a next-day target are the test rows, and the row
+    before them is not trained on either, since its target is their first value.
+    So bounds are fitted on days up to ``end - days - 2``; imputation and lags only
+    look back already.
     """
     filled = series.fill_calendar(daily, end=end, **calendar)
-    cutoff = F.date_sub(_as_date(end), days)
+    cutoff = F.date_sub(_as_date(end), days + 2)
     clipped = cleaning.winsorize(filled, fit_on=F.col(DATE) <= cutoff)
     imputed = cleaning.impute_moving_average(clipped)
     return features.add_lags(imputed).select(*P.PREPARED_COLUMNS)

@@ -12,16 +12,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from demandseries.operators.lines import latest_corrections, parse_lines
 from demandseries.operators.series import DATE, KEY, VALUE
 from demandseries.sources.tables import CORRECTIONS_SCHEMA, ORDER_LINES_SCHEMA
 from demandseries.streaming.merge import upsert_partitions
 
-# Resends arrive within this span after the first delivery; the streaming
-# deduplication remembers a line id for this long (event time = arrival).
-RESEND_HORIZON = "45 days"
+# Lines whose ids lie in one span of this length share a partition of the clean line table.
+LINES_PER_PARTITION = 5_000_000
 
 # Number of buckets the line-level state tables are partitioned into.
 LINE_BUCKETS = 16
@@ -45,17 +43,14 @@ def read_correction_stream(spark: SparkSession, base_dir: str,
             .parquet(stream_path(base_dir, "line_corrections")))
 
 
-def first_delivery_stream(lines: DataFrame, horizon: str = RESEND_HORIZON) -> DataFrame:
-    """Drop repeated deliveries of a line arriving within ``horizon`` of the first.
+def one_delivery_stream(lines: DataFrame) -> DataFrame:
+    """One delivery of each line, however late another one arrives.
 
-    Exact copies and resends share the line id; state for a line id is kept
-    until the arrival-time watermark passes it by ``horizon``. Watermarks need
-    a zoned timestamp, so the arrival time is read in the session time zone.
+    The deliveries of a line differ in their arrival time only, and any of them
+    may be the one that is kept. Every line id stays in the state for good; a feed
+    of billions of lines needs the RocksDB state store.
     """
-    return (lines.withColumn("_arrival", F.col("received_at").cast(T.TimestampType()))
-                 .withWatermark("_arrival", horizon)
-                 .dropDuplicatesWithinWatermark(["line_id"])
-                 .drop("_arrival"))
+    return lines.dropDuplicates(["line_id"])
 
 
 def _run(query_builder, checkpoint: str):
@@ -65,13 +60,23 @@ def _run(query_builder, checkpoint: str):
 
 
 def stream_clean_lines(spark: SparkSession, base_dir: str, out_dir: str) -> str:
-    """Write the clean line table from the line stream; returns its path."""
+    """Write the clean line table from the line stream; returns its path.
+
+    The state keeps each line's earliest delivery. A batch writes the lines that
+    it delivers, and a repeated line replaces itself, so files may come in any
+    order and a batch may be replayed.
+    """
     table = os.path.join(out_dir, "clean_lines")
-    clean = parse_lines(first_delivery_stream(read_line_stream(spark, base_dir)))
-    clean = clean.withColumn("arrival_month",
-                             F.date_trunc("month", "received_at").cast("date"))
-    _run(clean.writeStream.format("parquet").option("path", table)
-              .partitionBy("arrival_month").outputMode("append"),
+    lines = read_line_stream(spark, base_dir)
+    content = F.struct(*(name for name in lines.columns if name != "line_id"))
+    earliest = (lines.groupBy("line_id").agg(F.min_by(content, "received_at").alias("line"))
+                .select("line_id", "line.*"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        span = F.floor(F.col("line_id") / LINES_PER_PARTITION).cast("long")
+        upsert_partitions(parse_lines(batch).withColumn("id_span", span), table, ["line_id"], "id_span")
+
+    _run(earliest.writeStream.outputMode("update").foreachBatch(write),
          os.path.join(out_dir, "_checkpoint_clean_lines"))
     return table
 
@@ -96,11 +101,12 @@ def stream_daily_demand(spark: SparkSession, base_dir: str, out_dir: str,
     """
     name = "daily_demand" if on_time_days is None else "daily_demand_on_time"
     table = os.path.join(out_dir, name)
-    lines = parse_lines(first_delivery_stream(read_line_stream(spark, base_dir)))
-    lines = lines.filter(F.col("need_date").isNotNull())
+    lines = parse_lines(read_line_stream(spark, base_dir))
     if on_time_days is not None:
+        # Before repeats are dropped: a line whose first delivery is on time has a timely row.
         arrival_day = F.col("received_at").cast("date")
         lines = lines.filter(F.datediff(arrival_day, F.col("need_date")) <= on_time_days)
+    lines = one_delivery_stream(lines)
     agg = (lines.groupBy(KEY, "need_date")
                 .agg(F.sum(F.coalesce("demand", F.lit(0.0))).alias(VALUE),
                      F.count(F.lit(1)).alias("lines"))
@@ -152,7 +158,7 @@ def stream_top_keys(spark: SparkSession, base_dir: str, out_dir: str, k: int = 3
     """
     pairs_table = os.path.join(out_dir, "key_days")
     top_table = os.path.join(out_dir, "top_keys")
-    lines = parse_lines(first_delivery_stream(read_line_stream(spark, base_dir)))
+    lines = parse_lines(one_delivery_stream(read_line_stream(spark, base_dir)))
     pairs = lines.groupBy(KEY, "need_date").agg(F.count(F.lit(1)).alias("lines"))
 
     def write(batch: DataFrame, batch_id: int) -> None:

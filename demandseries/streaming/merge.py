@@ -51,9 +51,12 @@ def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition_
     updates = updates.checkpoint(eager=True)
     if table_exists(spark, path):
         spark.catalog.refreshByPath(path)
-        touched = updates.select(partition_col).distinct()
-        old = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
-        old = old.select(*updates.columns)
+        # As literals, so that the scan skips the folders of all other partitions.
+        touched = [row[0] for row in updates.select(partition_col).distinct().collect()]
+        in_touched = F.col(partition_col).isin([value for value in touched if value is not None])
+        if None in touched:
+            in_touched = in_touched | F.col(partition_col).isNull()
+        old = spark.read.parquet(path).where(in_touched).select(*updates.columns)
         kept = old.join(updates.select(*keys), _same_keys(old, updates, keys), "left_anti")
         if combine is None:
             changed = updates
