@@ -10,7 +10,8 @@ from demandseries.operators import forecast, scoring
 from demandseries.operators.features import stack_horizons
 from demandseries.operators.series import DATE, KEY
 from demandseries.plans import pipeline as P
-from demandseries.plans.series_queries import kept_prepared
+from demandseries.plans.reuse import materialize
+from demandseries.plans.series_queries import kept_daily, kept_prepared
 
 
 def _kept_split(spark, data_dir):
@@ -30,7 +31,7 @@ def forecast_forest_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def three_forecasts(spark, data_dir) -> DataFrame:
-    return forecasts_of(kept_prepared(spark, data_dir))
+    return forecasts_of(materialize(kept_prepared(spark, data_dir), "prepared"))
 
 
 def forecasts_of(prepared: DataFrame) -> DataFrame:
@@ -67,8 +68,15 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spot_check_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage three: MAPE of average, persistence and per-key forest per kept series."""
-    return scores_from(three_forecasts(spark, data_dir))
+    """Stage three: MAPE of average, persistence and per-key forest per kept series.
+
+    Saves the scores, so that reports on them do not fit the forests again, and
+    beside them the series that have too few rows for a score.
+    """
+    kept = materialize(kept_daily(spark, data_dir), "thirty-series")
+    prepared = materialize(P.prepare_series(kept), "prepared")
+    materialize(P.skipped_series(kept, prepared), "skipped-series")
+    return materialize(scores_from(forecasts_of(prepared)), "scores")
 
 
 def forest_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

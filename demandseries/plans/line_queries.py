@@ -95,9 +95,9 @@ def corrected_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corrections pointing to a line that never arrives."""
-    return L.orphan_corrections(read_corrections(spark, data_dir),
-                                read_order_lines(spark, data_dir))
+    """Corrections pointing to a line that never arrives, saved to a quarantine folder."""
+    orphans = L.orphan_corrections(read_corrections(spark, data_dir), read_order_lines(spark, data_dir))
+    return materialize(orphans, "orphan-corrections")
 
 
 def duplicate_deliveries_report(spark: SparkSession, data_dir: str) -> DataFrame:

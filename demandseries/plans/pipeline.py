@@ -80,28 +80,18 @@ def baseline_scores(prepared: DataFrame, days: int = TEST_DAYS) -> DataFrame:
 
 def skipped_series(daily: DataFrame, prepared: DataFrame, days: int = TEST_DAYS,
                    start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
-    """Kept series that cannot be scored, with the reason.
+    """Series of ``daily`` with too few supervised rows to be scored, and why.
 
-    ``null_key``: lines with a missing key part; ``no_days_in_calendar``: no
-    order day inside the calendar; ``no_prepared_rows``: nothing left after
-    imputation (all days zero after clipping); ``too_few_rows``: fewer than
-    ``days + 1`` supervised rows.
+    ``all_zero``: the calendar-filled series is 0 on every day, so imputation
+    leaves nothing; ``too_few_rows`` otherwise. ``rows`` is the number of
+    supervised rows. Three per-key aggregates joined on the key.
     """
-    from demandseries.operators.series import _as_date
-
-    keys = (daily.groupBy(KEY)
-                 .agg(F.count(F.lit(1)).alias("order_days"),
-                      F.count(F.when(F.col(DATE).between(_as_date(start), _as_date(end)), 1))
-                       .alias("days_in_calendar")))
-    prepared_n = prepared.groupBy(KEY).agg(F.count(F.lit(1)).alias("prepared_rows"))
-    joined = keys.join(prepared_n, KEY, "left").fillna(0, ["prepared_rows"])
-    supervised_rows = F.greatest(F.col("prepared_rows") - 1, F.lit(0))
-    reason = (F.when(F.col(KEY).isNull(), "null_key")
-               .when(F.col("days_in_calendar") == 0, "no_days_in_calendar")
-               .when(F.col("prepared_rows") == 0, "no_prepared_rows")
-               .when(supervised_rows < days + 1, "too_few_rows"))
-    return (joined.withColumn("supervised_rows", supervised_rows)
-                  .withColumn("reason", reason)
-                  .filter(F.col("reason").isNotNull())
-                  .select(KEY, "reason", "order_days", "days_in_calendar",
-                          "prepared_rows", "supervised_rows"))
+    keys = daily.select(KEY).filter(F.col(KEY).isNotNull()).distinct()
+    nonzero = (fill_calendar(daily, start, end).groupBy(KEY)
+               .agg(F.count(F.when(F.col(VALUE) != 0, 1)).alias("_nonzero")))
+    rows = supervised(prepared).groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
+    n = F.coalesce(F.col("rows"), F.lit(0).cast("long"))
+    reason = (F.when(F.coalesce(F.col("_nonzero"), F.lit(0)) == 0, "all_zero")
+               .otherwise("too_few_rows"))
+    return (keys.join(nonzero, KEY, "left").join(rows, KEY, "left")
+                .filter(n < days + 1).select(KEY, reason.alias("reason"), n.alias("rows")))

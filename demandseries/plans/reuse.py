@@ -1,20 +1,22 @@
-"""Reuse of an intermediate table by several branches of one plan."""
+"""Saved tables that later steps read instead of computing their input again."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from demandseries.session import new_work_dir
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for the branches that read it.
 
-    With a checkpoint folder configured (``spark.checkpoint.dir``, shared by
-    the cluster) the table is written there and its lineage cut, so a lost
-    executor re-reads it instead of re-running the scan and shuffles above it.
-    Without one it is persisted in memory and on local disk.
+def materialize(df: DataFrame, label: str = "table", partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder below the shared checkpoint root and read it back.
+
+    Several branches of a plan can share the table, each reading only the
+    columns it needs, and a lost executor costs a re-read of files instead of a
+    re-run of the scan and shuffles above it. ``partition_by`` names a column
+    that gets one folder per value and is left out of the result.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = new_work_dir(df.sparkSession, label)
+    writer = df.write if partition_by is None else df.write.partitionBy(partition_by)
+    writer.parquet(path)
+    saved = df.sparkSession.read.schema(df.schema).parquet(path)
+    return saved if partition_by is None else saved.drop(partition_by)

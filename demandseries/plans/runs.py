@@ -3,34 +3,48 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandseries.operators import forecast, scoring, series
+from demandseries.operators import series
 from demandseries.operators.lines import clean_lines
 from demandseries.operators.series import DATE, KEY, VALUE
+from demandseries.plans import forest_queries as fq
 from demandseries.plans import pipeline as P
 from demandseries.session import new_work_dir
 from demandseries.sources.sinks import export_csv, write_stage
 from demandseries.sources.tables import read_order_lines
-from demandseries.streaming.merge import table_exists, write_finished
+from demandseries.streaming.merge import table_exists
 
-STAGES = ("clean_lines", "thirty_series", "prepared", "scores", "score_summary")
+# What a stage was built from, and the id of that build.
+MARK = "source string, build string"
 
 
-def _stage(spark, run_dir, name, build, log, partition_by=None) -> DataFrame:
-    path = os.path.join(run_dir, name)
-    if write_finished(spark, path):
-        log.append((name, path, "resumed"))
-    else:
-        write_stage(build(), path, partition_by)
-        log.append((name, path, "ran"))
-    return spark.read.parquet(path)
+def _input_state(lines: DataFrame, k: int) -> str:
+    """A text that changes with the files of the input or with ``k``."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = lines.select(file.alias("file")).distinct()
+    return f"{k} {files.agg(F.sum(F.col('file').cast('decimal(38,0)'))).first()[0]}"
+
+
+def _mark(spark: SparkSession, path: str, source: str | None, build: str) -> None:
+    write_stage(spark.createDataFrame([(source, build)], MARK), path)
+    _remove_marker_files(spark, path)
+
+
+def _finished_build(spark: SparkSession, path: str, source: str) -> str | None:
+    """The build of a stage that was finished from ``source``, if there is one."""
+    if not table_exists(spark, path):
+        return None
+    spark.catalog.refreshByPath(path)
+    row = spark.read.schema(MARK).parquet(path).where(F.col("source") == source).first()
+    return row and row["build"]
 
 
 def forecast_run(spark: SparkSession, data_dir: str, run_dir: str, k: int = 30,
-                 stop_after: str | None = None) -> list[tuple[str, str, str]]:
+                 stop_after: str | None = None, rerun: bool = False) -> list[tuple[str, str, str]]:
     """Run stages one to four, each saved under ``run_dir``; finished stages are reused.
 
     1. clean lines (first deliveries, parsed, keyed)
@@ -40,37 +54,42 @@ def forecast_run(spark: SparkSession, data_dir: str, run_dir: str, k: int = 30,
     5. score summary (clipped, rounded means)
 
     Every stage reads the saved table of the stage before it, so lineage never
-    spans stages and a stopped run resumes from the last saved stage.
-    ``stop_after`` ends the run after the named stage. Returns (stage, path,
-    ran|resumed) for the stages it reached.
+    spans stages and a stopped run resumes from the last saved stage. The folder
+    ``finished`` notes for each stage which build of the stage before it (for the
+    first: which input files and ``k``) it was made from. A stage made from anything
+    else, or stopped while it was written, is built again, and so are all after it.
+    ``rerun`` builds every stage again; ``stop_after`` ends the run after the named
+    stage. Returns (stage, path, ran|resumed) for the stages it reached.
     """
+    def table(name: str) -> DataFrame:
+        return spark.read.parquet(os.path.join(run_dir, name))
+
+    steps = {
+        "clean_lines": lambda: clean_lines(read_order_lines(spark, data_dir)),
+        "thirty_series": lambda: series.keep_top_series(series.daily_series(table("clean_lines")), k),
+        "prepared": lambda: P.prepare_series(table("thirty_series")),
+        "scores": lambda: fq.scores_from(fq.forecasts_of(table("prepared"))),
+        "score_summary": lambda: fq.summary_from(table("scores")),
+    }
     log: list[tuple[str, str, str]] = []
-    steps = [
-        ("clean_lines", lambda: clean_lines(read_order_lines(spark, data_dir))),
-        ("thirty_series", lambda: series.keep_top_series(
-            series.daily_series(spark.read.parquet(os.path.join(run_dir, "clean_lines"))), k)),
-        ("prepared", lambda: P.prepare_series(
-            spark.read.parquet(os.path.join(run_dir, "thirty_series")))),
-        ("scores", lambda: _spot_check(spark.read.parquet(os.path.join(run_dir, "prepared")))),
-        ("score_summary", lambda: scoring.score_summary(
-            spark.read.parquet(os.path.join(run_dir, "scores")),
-            {"mape_average": 0.05, "mape_persistence": 0.04, "mape_forest": 0.05})),
-    ]
-    for name, build in steps:
-        _stage(spark, run_dir, name, build, log)
+    source = _input_state(read_order_lines(spark, data_dir), k)
+    for name, build_table in steps.items():
+        path, mark = os.path.join(run_dir, name), os.path.join(run_dir, "finished", name)
+        build = None if rerun else _finished_build(spark, mark, source)
+        log.append((name, path, "resumed" if build else "ran"))
+        if not build:
+            build = uuid.uuid4().hex
+            _mark(spark, mark, None, build)  # not finished while the table is written
+            write_stage(build_table(), path)
+            _remove_marker_files(spark, path)
+            spark.catalog.refreshByPath(path)
+            _mark(spark, mark, source, build)
+        source = build
         if name == stop_after:
             break
     return log
 
 
-def _spot_check(prepared: DataFrame) -> DataFrame:
-    split = P.split_series(prepared)
-    base = scoring.baseline_forecasts(split).select(KEY, DATE, "y", "y_average", "y_persistence")
-    forest = forecast.forest_per_key(split).select(KEY, DATE, "y_forest")
-    fc = base.join(forest, [KEY, DATE], "inner")
-    return scoring.score_forecasts(fc, ["average", "persistence", "forest"])
-
-
 def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole forecast job into a fresh run folder; returns the per-key scores."""
     run_dir = new_work_dir(spark, "forecast-run")
@@ -122,7 +141,6 @@ def stage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     saved once below the run folder, and every exported table derives from
     those saved stages, so all five tables describe the same run.
     """
-    from demandseries.plans import forest_queries as fq
     from demandseries.plans import series_queries as sq
 
     run_dir = new_work_dir(spark, "forecast-export")

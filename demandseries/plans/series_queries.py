@@ -57,8 +57,8 @@ def top30_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_thirty_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage one: daily demand of the 30 busiest keys, ordered by key and day."""
-    return kept_daily(spark, data_dir).orderBy(KEY, DATE)
+    """Stage one: daily demand of the 30 busiest keys, saved as a table and ordered by key and day."""
+    return materialize(kept_daily(spark, data_dir), "thirty-series").orderBy(KEY, DATE)
 
 
 def top_k_series(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
@@ -147,8 +147,8 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage two: complete feature rows (value and eight lags) of the kept series."""
-    return kept_prepared(spark, data_dir)
+    """Stage two: complete feature rows (value and eight lags) of the kept series, saved as a table."""
+    return materialize(kept_prepared(spark, data_dir), "prepared")
 
 
 def supervised_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,24 +173,9 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skipped_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept series with fewer than eleven supervised rows, and why.
-
-    ``all_zero``: the calendar-filled series is 0 on every day, so imputation
-    leaves nothing; ``too_few_rows`` otherwise. ``rows`` is the number of
-    supervised rows. Three per-key aggregates joined on the key.
-    """
-    kept = kept_daily(spark, data_dir)
-    keys = kept.select(KEY).filter(F.col(KEY).isNotNull()).distinct()
-    nonzero = (series.fill_calendar(kept).groupBy(KEY)
-               .agg(F.count(F.when(F.col(VALUE) != 0, 1)).alias("_nonzero")))
-    rows = (P.supervised(P.prepare_series(kept)).groupBy(KEY)
-            .agg(F.count(F.lit(1)).alias("rows")))
-    joined = keys.join(nonzero, KEY, "left").join(rows, KEY, "left")
-    n = F.coalesce(F.col("rows"), F.lit(0).cast("long"))
-    reason = (F.when(F.coalesce(F.col("_nonzero"), F.lit(0)) == 0, "all_zero")
-               .otherwise("too_few_rows"))
-    return (joined.filter(n < features.TEST_DAYS + 1)
-                  .select(KEY, reason.alias("reason"), n.alias("rows")))
+    """Kept series with fewer than eleven supervised rows, and why."""
+    kept = materialize(kept_daily(spark, data_dir), "thirty-series")
+    return P.skipped_series(kept, P.prepare_series(kept))
 
 
 # -- baselines ----------------------------------------------------------------
@@ -244,7 +229,7 @@ def multi_horizon_baselines(spark: SparkSession, data_dir: str,
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipped and raw summary of the two baseline MAPE columns over kept series."""
-    scores = P.baseline_scores(kept_prepared(spark, data_dir))
+    scores = materialize(P.baseline_scores(kept_prepared(spark, data_dir)), "scores")
     return scoring.score_summary(scores, {"mape_average": 0.05, "mape_persistence": 0.04})
 
 
@@ -256,9 +241,15 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- all keys -----------------------------------------------------------------
 
-def all_keys_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared lag features of every series key."""
-    return P.prepare_series(_daily(spark, data_dir))
+def all_keys_prepared(spark: SparkSession, data_dir: str, folders: int = 64) -> DataFrame:
+    """Prepared lag features of every series key, saved as a table.
+
+    Keys are hashed into ``folders`` folders, so that a reader of one series
+    opens one of them; one task writes a folder, so raise the number with the data.
+    """
+    prepared = P.prepare_series(_daily(spark, data_dir))
+    dealt = prepared.withColumn("key_folder", F.pmod(F.xxhash64(KEY), F.lit(folders)).cast("int"))
+    return materialize(dealt.repartition("key_folder"), "all-keys-prepared", "key_folder")
 
 
 def all_keys_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,21 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs_exists(spark: SparkSession, path: str, child: str | None = None) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, child) if child else hpath)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder is present (partitioned upserts leave no marker file)."""
-    return _fs_exists(spark, path)
-
-
-def write_finished(spark: SparkSession, path: str) -> bool:
-    """Whether a whole-table write to ``path`` completed (its ``_SUCCESS`` marker)."""
-    return _fs_exists(spark, path, "_SUCCESS")
+    """Whether a table folder is present."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
 def _same_keys(left: DataFrame, right: DataFrame, keys: list[str]):

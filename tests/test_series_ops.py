@@ -86,7 +86,7 @@ def test_all_zero_series_has_no_prepared_rows_and_is_reported(spark):
     assert prepared.filter(F.col(KEY) == "zero").count() == 0
     skipped = {r[KEY]: r["reason"] for r in P.skipped_series(daily, prepared, 10,
                                                              "2012-01-05", "2012-02-13").collect()}
-    assert skipped == {"zero": "no_prepared_rows"}
+    assert skipped == {"zero": "all_zero"}
 
 
 @pytest.mark.parametrize("n_rows,scored", [(10, False), (11, True)])

@@ -80,11 +80,31 @@ def test_forecast_run_resumes_from_saved_stages(spark, sf0001, tmp_path):
     assert [s[2] for s in first] == ["ran", "ran"]
     second = runs.forecast_run(spark, sf0001, run_dir)
     assert [s[2] for s in second] == ["resumed", "resumed", "ran", "ran", "ran"]
+    names = [n for _, dirs, files in os.walk(run_dir) for n in dirs + files]
+    assert names and not any(n.startswith(("_", ".")) for n in names)
     scores = spark.read.parquet(str(tmp_path / "run" / "scores"))
     assert scores.count() > 0
     assert set(scores.columns) >= {KEY, "mape_average", "mape_persistence", "mape_forest"}
 
 
+def test_forecast_run_rebuilds_what_is_out_of_date(spark, sf0001, sf001, tmp_path):
+    from demandseries.plans import runs
+    run_dir = str(tmp_path / "run")
+
+    def states(data_dir=sf0001, stop="thirty_series", **options):
+        return [s[2] for s in runs.forecast_run(spark, data_dir, run_dir, stop_after=stop, **options)]
+
+    assert states(stop="prepared") == ["ran"] * 3
+    assert states(rerun=True) == ["ran"] * 2
+    assert states(stop="prepared") == ["resumed", "resumed", "ran"]  # its source was built again
+    assert states(k=5) == ["ran"] * 2
+    assert states(sf001, k=5) == ["ran"] * 2
+    # As if stopped while the second stage was written.
+    runs._mark(spark, os.path.join(run_dir, "finished", "thirty_series"), None, "stopped")
+    assert states(sf001, k=5) == ["resumed", "ran"]
+    assert spark.read.parquet(os.path.join(run_dir, "thirty_series")).select(KEY).distinct().count() <= 5
+
+
 def test_csv_export_has_headers_and_no_marker_files(spark, tmp_path):
     import datetime
     from demandseries.plans import runs
