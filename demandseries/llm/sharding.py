@@ -75,6 +75,23 @@ def best_fit_decreasing(sizes: Iterable[tuple[int, int]], capacity: int) -> dict
 
 
 def even_shards(sizes: list[tuple[int, int]], n_shards: int, steps: int = 12) -> dict[int, int]:
+    """Deal items into at most ``n_shards`` shards of sizes as equal as whole items allow.
+
+    An item above an even share of what is left gets a shard of its own, so it
+    doesn't raise the size of the others. The rest are packed best-fit decreasing
+    at the smallest capacity for which the other shards are enough.
+    """
+    rest = sorted(sizes, key=lambda x: (-x[0], x[1]))
+    left, alone = sum(size for size, _ in rest), 0
+    while alone < len(rest) and rest[alone][0] * (n_shards - alone) > left:
+        left -= rest[alone][0]
+        alone += 1
+    own = {item: shard for shard, (_, item) in enumerate(rest[:alone])}
+    packed = _packed_evenly(rest[alone:], n_shards - alone, steps)
+    return own | {item: alone + shard for item, shard in packed.items()}
+
+
+def _packed_evenly(sizes: list[tuple[int, int]], n_shards: int, steps: int) -> dict[int, int]:
     """Best-fit decreasing at the smallest capacity that needs at most ``n_shards`` shards."""
     if not sizes:
         return {}
@@ -101,8 +118,8 @@ def shard_documents(docs: DataFrame, n_shards: int = 40, overhead: int = 16,
     Returns per row: ``doc_id``, ``size`` (UTF-8 bytes of the text and
     ``overhead``), ``text_crc32``, ``shard`` and ``slot``, a gapless number from
     0 within the shard. A null text counts as empty. A group of equal texts that
-    is larger than an even share makes its shard larger; an empty table gives an
-    empty result and unused shards stay empty.
+    is larger than an even share fills a shard alone, and the others share the rest
+    evenly; an empty table gives an empty result.
 
     Groups above 1/``units_per_shard`` of a shard are packed one by one; there
     can't be more than ``n_shards * units_per_shard`` of them. The smaller ones
