@@ -79,6 +79,14 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     return table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
 
 
+def share_of_different(rows: np.ndarray, block: int = 2000) -> float:
+    """Share of different parts within blocks of a text, averaged over all its parts.
+
+    Over a whole text the share would fall with its length alone.
+    """
+    return sum(len(np.unique(rows[at:at + block])) for at in range(0, len(rows), block)) / len(rows)
+
+
 class PooledTexts:
     """Turns texts into the mean of their words' vectors, its spread, and two measures of length."""
 
@@ -101,7 +109,7 @@ class PooledTexts:
             mean = np.add.reduceat(found, starts, axis=0) / sizes[:, None]
             square = np.add.reduceat(found * found, starts, axis=0) / sizes[:, None]
             spread = np.sqrt(np.maximum(square - mean * mean, 0))
-            kinds = np.array([len(np.unique(r[:2000])) / min(len(r), 2000) for _, r in group])
+            kinds = np.array([share_of_different(r) for _, r in group])
             out[at] = np.column_stack([mean, spread, np.log1p(sizes), kinds])
         return out
 
