@@ -114,7 +114,7 @@ def _entered(tag: str, attributes: str, outer: tuple[str, bool, bool, bool]) ->
     return tag, in_article, boilerplate, comments
 
 
-def _first_label(block: Block) -> bool | None:
+def _first_label(block: Block, min_stop_share: float = MIN_STOP_SHARE) -> bool | None:
     """Whether a block is main text by its own features; None if they don't decide."""
     if block.link_chars > MAX_LINK_SHARE * len(block.text):
         return False
@@ -122,7 +122,7 @@ def _first_label(block: Block) -> bool | None:
         return None
     words = block.text.lower().split()
     stop_share = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
-    if stop_share >= MIN_STOP_SHARE:
+    if stop_share >= min_stop_share:
         return True
     return None if block.in_article else False
 
@@ -134,12 +134,15 @@ def main_text(html: str | None) -> str:
     of link text, its length and its share of stop words. Then the undecided ones,
     mostly short, take the label of the nearest decided block, and the better one
     of two equally near. If the page marks an article, only blocks in it count,
-    and without any decided block all of them are main text.
+    and without any decided block all of them are main text. If it marks none and
+    no block has enough stop words, length and link text alone decide.
     """
     blocks = [block for block in blocks_of(html or "") if not block.boilerplate]
     if marked := any(block.in_article for block in blocks):
         blocks = [block for block in blocks if block.in_article]
     labels = [_first_label(block) for block in blocks]
+    if not marked and True not in labels:  # perhaps a language whose stop words aren't known
+        labels = [_first_label(block, min_stop_share=0) for block in blocks]
     decided: list[tuple[float, bool]] = []  # for each block the nearest decided one before it
     near = (float("inf"), marked)
     for label in labels:
