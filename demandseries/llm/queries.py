@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandseries.llm.decontamination import find_benchmark_passages
+from demandseries.llm.divergence import source_divergence
+from demandseries.llm.fill_middle import fill_in_middle, restored_text
 from demandseries.llm.html_text import extract_main_text
+from demandseries.llm.licenses import NOTICES, PHRASES, find_templates
 from demandseries.llm.lines import deduplicate_lines
 from demandseries.llm.packing import pack_documents
 from demandseries.llm.quality import fit_quality, score_quality
@@ -116,3 +119,34 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, word for word or paraphrased."""
     return find_benchmark_passages(corpus_table(spark, data_dir, "documents"),
                                    corpus_table(spark, data_dir, "benchmark"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document names or whose notices it holds.
+
+    ``n_base``, the places and ``base_labels`` count the plain phrases only; ``labels`` has those of
+    all templates, and ``score`` is the largest part of a template that the text holds.
+    """
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+
+    found = find_templates(corpus_table(spark, data_dir, "documents"), PHRASES | NOTICES)
+    base = F.filter("spans", lambda span: span["template"].isin(*PHRASES))
+    return (found.withColumn("base", base)
+            .select("doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+                    F.array_min(F.col("base")["first_word"]).alias("first_word"),
+                    F.array_max(F.col("base")["first_word"]).alias("last_word"),
+                    joined(F.col("base")).alias("base_labels"), joined(F.col("spans")).alias("labels"),
+                    F.coalesce(F.array_max(F.col("spans")["share"]), F.lit(0.0)).alias("score")))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and whether it can be restored."""
+    arranged = fill_in_middle(corpus_table(spark, data_dir, "documents"))
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary departs from the others of its language, and in which terms."""
+    return source_divergence(corpus_table(spark, data_dir, "documents"))
