@@ -23,6 +23,7 @@ from demandseries.sources.tables import (
     read_products,
     read_warehouses,
 )
+from demandseries.streaming.merge import corrected_lines, merge_corrections, merge_lines, stored_table
 
 
 def write_clean_lines(clean: DataFrame, run_dir: str) -> tuple[str, str]:
@@ -73,16 +74,13 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines with their latest corrected quantity and number of corrections.
 
-    The per-line correction count is one more aggregate keyed by ``line_id``,
-    joined like the winning correction; corrections of unknown lines drop out.
+    The clean lines are written as a table of a fresh store, into which the
+    corrections are then merged; corrections of unknown lines drop out.
     """
-    corrected = P.corrected_line_table(spark, data_dir)
-    counts = (read_corrections(spark, data_dir).groupBy("line_id")
-              .agg(F.count_distinct("correction_id").alias("corrections")))
-    return (corrected.join(counts, "line_id", "left")
-            .select("line_id", KEY, F.col("need_date").alias("order_date"),
-                    F.col("demand").alias("order_demand"), "correction_id",
-                    F.coalesce(F.col("corrections"), F.lit(0).cast("long")).alias("corrections")))
+    root = new_work_dir(spark, "corrected-lines")
+    merge_lines(read_order_lines(spark, data_dir), root)
+    merge_corrections(read_corrections(spark, data_dir), root)
+    return corrected_lines(stored_table(spark, root, "lines"))
 
 
 def corrected_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,17 @@ from demandseries.plans import pipeline as P
 from demandseries.session import new_work_dir
 from demandseries.sources.sinks import export_csv, write_stage
 from demandseries.sources.tables import read_order_lines
-from demandseries.streaming.merge import table_exists
+from demandseries.streaming.merge import merge_lines, stored_table
 
 # What a stage was built from, and the id of that build.
 MARK = "source string, build string"
 
 
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def _input_state(lines: DataFrame, k: int) -> str:
     """A text that changes with the files of the input or with ``k``."""
     file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
@@ -36,7 +41,7 @@ def _mark(spark: SparkSession, path: str, source: str | None, build: str) -> Non
 
 def _finished_build(spark: SparkSession, path: str, source: str) -> str | None:
     """The build of a stage that was finished from ``source``, if there is one."""
-    if not table_exists(spark, path):
+    if not _table_exists(spark, path):
         return None
     spark.catalog.refreshByPath(path)
     row = spark.read.schema(MARK).parquet(path).where(F.col("source") == source).first()
@@ -164,70 +169,17 @@ def stage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_tables(spark, tables, os.path.join(run_dir, "csv"))
 
 
-def daily_upsert(spark: SparkSession, table_dir: str, increment: DataFrame) -> None:
-    """Merge newly arrived raw lines into the daily demand table under ``table_dir``.
-
-    ``table_dir`` holds three tables: ``lines`` (every counted line once,
-    partitioned by need month), ``daily_demand`` (totals and line counts per
-    key and need day, same partitioning) and ``last_merged`` (the latest
-    ``received_at`` merged, where a restarted feed resumes).
-
-    Lines of the batch already in ``lines`` (resends, or a replayed batch) are
-    dropped by an anti-join on ``line_id``; the rest are appended. The daily
-    rows of every need month the batch touches are then recomputed from
-    ``lines`` and written with dynamic partition overwrite. Recomputing from
-    the stored lines makes the step safe to repeat: applying the same batch
-    twice, or rerunning it after a failure between the two writes, leaves the
-    same table. NULL keys and NULL dates are groups like any other.
-    """
-    lines_path = os.path.join(table_dir, "lines")
-    daily_path = os.path.join(table_dir, "daily_demand")
-    mark_path = os.path.join(table_dir, "last_merged")
-    batch = (clean_lines(increment)
-             .select("line_id", KEY, F.col("need_date").alias(DATE),
-                     F.col("demand").alias(VALUE), "received_at",
-                     F.date_trunc("month", F.col("need_date")).cast("date").alias("need_month"))
-             .checkpoint(eager=True))
-    fresh = batch
-    if table_exists(spark, lines_path):
-        spark.catalog.refreshByPath(lines_path)
-        counted = spark.read.parquet(lines_path).select("line_id")
-        fresh = batch.join(counted, "line_id", "left_anti")
-    fresh.write.mode("append").partitionBy("need_month").parquet(lines_path)
-    spark.catalog.refreshByPath(lines_path)
-
-    touched = batch.select("need_month").distinct()
-    stored = spark.read.parquet(lines_path)
-    in_touched = stored.join(F.broadcast(touched.withColumnRenamed("need_month", "_m")),
-                             stored["need_month"].eqNullSafe(F.col("_m")), "left_semi")
-    totals = (in_touched.groupBy(KEY, DATE, "need_month")
-                        .agg(F.sum(VALUE).alias(VALUE), F.count(F.lit(1)).alias("lines")))
-    (totals.write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy("need_month")
-           .parquet(daily_path))
-    spark.catalog.refreshByPath(daily_path)
-
-    mark = batch.agg(F.max("received_at").alias("last_received_at"))
-    if table_exists(spark, mark_path):
-        spark.catalog.refreshByPath(mark_path)
-        mark = (mark.unionByName(spark.read.parquet(mark_path))
-                    .agg(F.max("last_received_at").alias("last_received_at"))
-                    .checkpoint(eager=True))
-    mark.write.mode("overwrite").parquet(mark_path)
-
-
 def incremental_daily_upsert(spark: SparkSession, data_dir: str,
                              cutoff: str = "2016-07-01 00:00:00") -> DataFrame:
     """Build the daily table from lines received before ``cutoff``, then merge the rest.
 
     The result equals the daily demand of all lines, each line counted once,
-    with ``lines`` the number of distinct lines per key and day.
+    with ``lines`` the number of distinct lines per key and day. Each version of the
+    table notes the last ``received_at`` merged, where a restarted feed resumes.
     """
-    table_dir = new_work_dir(spark, "daily-upsert")
+    root = new_work_dir(spark, "daily-upsert")
     lines = read_order_lines(spark, data_dir)
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    daily_upsert(spark, table_dir, lines.filter(F.col("received_at") < cut))
-    daily_upsert(spark, table_dir, lines.filter(F.col("received_at") >= cut))
-    return (spark.read.parquet(os.path.join(table_dir, "daily_demand"))
-                 .select(KEY, DATE, VALUE, "lines"))
+    merge_lines(lines.filter(F.col("received_at") < cut), root)
+    merge_lines(lines.filter(F.col("received_at") >= cut), root)
+    return stored_table(spark, root, "daily").where("lines > 0").select(KEY, DATE, VALUE, "lines")

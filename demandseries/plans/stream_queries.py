@@ -1,54 +1,69 @@
-"""Queries that run a streaming job to the end of the available feed and return its table.
+"""Queries that run a streaming job to the end of the available feed and return a table of its store.
 
 Each run writes below a fresh folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandseries.operators.lines import apply_corrections
+from demandseries.operators.series import DATE, KEY, VALUE, ranked_keys
 from demandseries.session import new_work_dir
 from demandseries.streaming import jobs
+from demandseries.streaming.merge import corrected_lines, stored_table
+
+
+def _streamed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    root = new_work_dir(spark, "line-stream")
+    jobs.stream_lines(spark, data_dir, root)
+    return stored_table(spark, root, table)
 
 
 def streaming_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_work_dir(spark, "stream-clean-lines")
-    table = spark.read.parquet(jobs.stream_clean_lines(spark, data_dir, out))
-    return table.select("line_id", "model_key", F.col("need_date").alias("order_date"),
-                        F.col("demand").alias("order_demand"), "received_at")
+    """The clean line table, built from the stream."""
+    return _streamed(spark, data_dir, "lines").select("line_id", KEY, F.col(DATE).alias("order_date"), VALUE, "received_at")
 
 
 def streaming_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_work_dir(spark, "stream-daily")
-    return spark.read.parquet(jobs.stream_daily_demand(spark, data_dir, out)).drop("need_month")
+    """Daily demand and lines per series key and need day, kept current by the stream."""
+    return _streamed(spark, data_dir, "daily").where("lines > 0").select(KEY, DATE, VALUE, "lines")
 
 
 def streaming_daily_demand_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_work_dir(spark, "stream-daily-on-time")
-    table = jobs.stream_daily_demand(spark, data_dir, out, on_time_days=30)
-    return spark.read.parquet(table).drop("need_month")
+    """Daily demand from lines that arrive at most 30 days after their need date.
+
+    ``dropped_late_lines`` reports those left out.
+    """
+    return on_time_demand(_streamed(spark, data_dir, "daily"))
+
+
+def on_time_demand(daily: DataFrame) -> DataFrame:
+    return daily.where("on_time_lines > 0").select(
+        KEY, DATE, F.col("on_time_demand").alias(VALUE), F.col("on_time_lines").alias("lines"))
+
+
+def dropped_late_lines(daily: DataFrame) -> DataFrame:
+    """Number of lines per need month that the on-time demand leaves out because they came late."""
+    return (daily.where(F.col(DATE).isNotNull()).groupBy(F.date_trunc("month", DATE).cast("date").alias("month"))
+            .agg(F.sum(F.col("lines") - F.col("on_time_lines")).alias("late_lines")))
 
 
 def streaming_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines streamed in, with the latest correction streamed in per line."""
-    out = new_work_dir(spark, "stream-corrections")
-    lines = spark.read.parquet(jobs.stream_clean_lines(spark, data_dir, out)).drop("id_span")
-    latest = spark.read.parquet(jobs.stream_corrections(spark, data_dir, out)).drop("bucket")
-    joined = lines.join(latest, "line_id", "left")
-    return joined.select(
-        "line_id",
-        F.when(F.col("correction_id").isNotNull(), F.col("corrected_demand"))
-         .otherwise(F.col("demand")).alias("order_demand"),
-        "correction_id")
+    """The clean line table with the latest correction of each line, both streamed in."""
+    root = new_work_dir(spark, "correction-stream")
+    jobs.stream_lines(spark, data_dir, root)
+    jobs.stream_corrections(spark, data_dir, root)
+    return corrected_lines(stored_table(spark, root, "lines")).select("line_id", VALUE, "correction_id")
 
 
 def streaming_top30_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_work_dir(spark, "stream-top30")
-    table = spark.read.parquet(jobs.stream_top_keys(spark, data_dir, out, 30))
-    # Each micro-batch stores its current list; the last batch's is the answer.
-    last = table.agg(F.max("batch_id").alias("batch_id"))
-    ranked = table.join(F.broadcast(last), "batch_id", "inner")
-    order = Window.orderBy(F.desc("n"), F.asc_nulls_first("model_key"))
-    return ranked.select(F.row_number().over(order).cast("int").alias("place"), "model_key", "n")
+    """The 30 keys with the most order days; any version of the daily table gives the list at that time."""
+    return ranked_keys(_streamed(spark, data_dir, "daily").where("lines > 0"), 30)
+
+
+def streaming_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume of the feed per arrival day, counted while the stream runs."""
+    arrivals = _streamed(spark, data_dir, "arrivals")
+    return arrivals.select("arrival_day", "rows", "new_lines", (F.col("rows") - F.col("new_lines")).alias("repeats"),
+                           "bad_date", "late", "demand").orderBy("arrival_day")

@@ -1,28 +1,20 @@
 """Structured Streaming jobs over the order-line and correction feeds.
 
-Sources are Parquet folders read as file streams in arrival order (one file
-per trigger by default). Results land in Parquet tables below a run folder;
-each job keeps its own checkpoint there so a restarted job resumes where it
-stopped.
+Sources are Parquet folders read as file streams (one file per trigger by
+default). Every batch is merged into a store of versioned tables (``merge.py``), and
+readers see it as soon as its version is published. Each job keeps its progress
+below the store, so a restarted job resumes where it stopped.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from demandseries.operators.lines import latest_corrections, parse_lines
-from demandseries.operators.series import DATE, KEY, VALUE
 from demandseries.sources.tables import CORRECTIONS_SCHEMA, ORDER_LINES_SCHEMA
-from demandseries.streaming.merge import upsert_partitions
-
-# Lines whose ids lie in one span of this length share a partition of the clean line table.
-LINES_PER_PARTITION = 5_000_000
-
-# Number of buckets the line-level state tables are partitioned into.
-LINE_BUCKETS = 16
+from demandseries.streaming.merge import merge_corrections, merge_lines
 
 
 def stream_path(base_dir: str, name: str) -> str:
@@ -43,134 +35,23 @@ def read_correction_stream(spark: SparkSession, base_dir: str,
             .parquet(stream_path(base_dir, "line_corrections")))
 
 
-def one_delivery_stream(lines: DataFrame) -> DataFrame:
-    """One delivery of each line, however late another one arrives.
+def _run(stream: DataFrame, merge: Callable[[DataFrame, int], None], progress: str) -> None:
+    """Merge all batches available now, each once."""
+    (stream.writeStream.foreachBatch(merge).option("checkpointLocation", progress)
+     .trigger(availableNow=True).start().awaitTermination())
 
-    The deliveries of a line differ in their arrival time only, and any of them
-    may be the one that is kept. Every line id stays in the state for good; a feed
-    of billions of lines needs the RocksDB state store.
-    """
-    return lines.dropDuplicates(["line_id"])
 
+def stream_lines(spark: SparkSession, base_dir: str, root: str) -> None:
+    """Merge the line feed into the store: lines, daily demand and arrivals.
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return q
-
+    No state is held between batches. A batch is compared with the stored lines
+    of the same ids, so a repeated delivery is recognised however late it comes.
+    """
+    _run(read_line_stream(spark, base_dir), lambda batch, number: merge_lines(batch, root, number),
+         os.path.join(root, "progress", "lines"))
 
-def stream_clean_lines(spark: SparkSession, base_dir: str, out_dir: str) -> str:
-    """Write the clean line table from the line stream; returns its path.
 
-    The state keeps each line's earliest delivery. A batch writes the lines that
-    it delivers, and a repeated line replaces itself, so files may come in any
-    order and a batch may be replayed.
-    """
-    table = os.path.join(out_dir, "clean_lines")
-    lines = read_line_stream(spark, base_dir)
-    content = F.struct(*(name for name in lines.columns if name != "line_id"))
-    earliest = (lines.groupBy("line_id").agg(F.min_by(content, "received_at").alias("line"))
-                .select("line_id", "line.*"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        span = F.floor(F.col("line_id") / LINES_PER_PARTITION).cast("long")
-        upsert_partitions(parse_lines(batch).withColumn("id_span", span), table, ["line_id"], "id_span")
-
-    _run(earliest.writeStream.outputMode("update").foreachBatch(write),
-         os.path.join(out_dir, "_checkpoint_clean_lines"))
-    return table
-
-
-def _daily_upserts(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("need_month", F.date_trunc("month", DATE).cast("date"))
-        upsert_partitions(updates, table, [KEY, DATE], "need_month")
-    return write
-
-
-def stream_daily_demand(spark: SparkSession, base_dir: str, out_dir: str,
-                        on_time_days: int | None = None) -> str:
-    """Maintain daily demand per key and need day from the line stream.
-
-    A streaming aggregation keeps each (key, day) total in the state store and
-    emits changed totals; every micro-batch overwrites the rows it changed in
-    the need-month partitions it touched. With ``on_time_days`` only lines
-    arriving at most that many days after their need date count (decided per
-    line from its own two dates, so the result does not depend on batching).
-    State holds one total per key and need day, bounded by keys times calendar.
-    """
-    name = "daily_demand" if on_time_days is None else "daily_demand_on_time"
-    table = os.path.join(out_dir, name)
-    lines = parse_lines(read_line_stream(spark, base_dir))
-    if on_time_days is not None:
-        # Before repeats are dropped: a line whose first delivery is on time has a timely row.
-        arrival_day = F.col("received_at").cast("date")
-        lines = lines.filter(F.datediff(arrival_day, F.col("need_date")) <= on_time_days)
-    lines = one_delivery_stream(lines)
-    agg = (lines.groupBy(KEY, "need_date")
-                .agg(F.sum(F.coalesce("demand", F.lit(0.0))).alias(VALUE),
-                     F.count(F.lit(1)).alias("lines"))
-                .select(KEY, F.col("need_date").alias(DATE), VALUE, "lines"))
-    _run(agg.writeStream.outputMode("update").foreachBatch(_daily_upserts(table)),
-         os.path.join(out_dir, f"_checkpoint_{name}"))
-    return table
-
-
-def stream_corrections(spark: SparkSession, base_dir: str, out_dir: str) -> str:
-    """Keep the latest usable correction of every line from the correction stream.
-
-    Each batch's latest corrections are merged with the stored ones by taking
-    the later (``corrected_at``, ``correction_id``), which gives the same
-    result however the feed is split into batches or replayed.
-    """
-    table = os.path.join(out_dir, "latest_corrections")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latest = (latest_corrections(batch)
-                  .withColumn("bucket", F.pmod(F.xxhash64("line_id"), F.lit(LINE_BUCKETS))))
-
-        def later(joined: DataFrame) -> DataFrame:
-            new = F.struct("corrected_at", "correction_id", "corrected_demand")
-            old = F.struct(F.col("old_corrected_at").alias("corrected_at"),
-                           F.col("old_correction_id").alias("correction_id"),
-                           F.col("old_corrected_demand").alias("corrected_demand"))
-            best = (F.when(F.col("old_correction_id").isNull(), new)
-                     .otherwise(F.greatest(old, new)))
-            return (joined.select("line_id", best.alias("_b"), "bucket")
-                          .select("line_id", "_b.correction_id", "_b.corrected_at",
-                                  "_b.corrected_demand", "bucket"))
-
-        upsert_partitions(latest.select("line_id", "correction_id", "corrected_at",
-                                        "corrected_demand", "bucket"),
-                          table, ["line_id"], "bucket", combine=later)
-
-    _run(read_correction_stream(spark, base_dir).writeStream.foreachBatch(write),
-         os.path.join(out_dir, "_checkpoint_corrections"))
-    return table
-
-
-def stream_top_keys(spark: SparkSession, base_dir: str, out_dir: str, k: int = 30) -> str:
-    """Keep the ``k`` keys with the most order days as lines stream in.
-
-    Distinct (key, day) pairs are kept in a table partitioned by key bucket;
-    after every micro-batch the ranking is recomputed from it (a partial
-    aggregate per key, then a bounded top-k) and written as the current list.
-    """
-    pairs_table = os.path.join(out_dir, "key_days")
-    top_table = os.path.join(out_dir, "top_keys")
-    lines = parse_lines(one_delivery_stream(read_line_stream(spark, base_dir)))
-    pairs = lines.groupBy(KEY, "need_date").agg(F.count(F.lit(1)).alias("lines"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        updates = (batch.select(KEY, F.col("need_date").alias(DATE))
-                        .withColumn("bucket", F.pmod(F.xxhash64(KEY), F.lit(LINE_BUCKETS))))
-        upsert_partitions(updates, pairs_table, [KEY, DATE], "bucket")
-        stored = batch.sparkSession.read.parquet(pairs_table)
-        top = (stored.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
-                     .orderBy(F.desc("n"), F.asc_nulls_first(KEY)).limit(k)
-                     .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        top.write.mode("overwrite").parquet(top_table)
-
-    _run(pairs.writeStream.outputMode("update").foreachBatch(write),
-         os.path.join(out_dir, "_checkpoint_top_keys"))
-    return top_table
+def stream_corrections(spark: SparkSession, base_dir: str, root: str) -> None:
+    """Merge the correction feed into the line table of the store."""
+    _run(read_correction_stream(spark, base_dir), lambda batch, number: merge_corrections(batch, root),
+         os.path.join(root, "progress", "corrections"))

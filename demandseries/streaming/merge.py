@@ -1,8 +1,14 @@
-"""Idempotent upserts of micro-batch results into partitioned Parquet tables.
+"""Merging of newly arrived lines and corrections into a store of versioned tables.
 
-A streaming aggregation in update mode emits the new total of every group it
-touched; writing those totals over the old rows of the same partitions gives
-the same table whether a batch runs once or is replayed after a failure.
+The store holds the tables
+
+* ``lines``: every order line once, as first delivered, with its latest correction,
+* ``daily``: demand and lines per series key and need day,
+* ``arrivals``: the volume of the feed per arrival day (see ``reports.arrival_volume``).
+
+Each merge reads and rewrites only the parts that it touches and publishes the
+changes of all tables as one version. The order of arrival doesn't matter, and merging
+the same rows again changes nothing, so a merge that was stopped is simply repeated.
 """
 
 from __future__ import annotations
@@ -10,58 +16,140 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandseries.functions.parsing import parse_need_date
+from demandseries.operators.lines import clean_lines, latest_corrections
+from demandseries.operators.series import DATE, KEY, VALUE
+from demandseries.sources.versions import Version, publish, read_parts, read_version, values_of, write_parts
+
+# Lines whose ids lie in one span of this length share a part of the line table.
+LINES_PER_PART = 5_000_000
+
+# A line is on time if it arrives at most this many days after its need date.
+ON_TIME_DAYS = 30
+
+DELIVERY = f"{KEY} string, {DATE} date, {VALUE} double, received_at timestamp_ntz"
+CORRECTION = "correction_id long, corrected_at timestamp_ntz, corrected_demand double"
+SCHEMAS = {
+    "lines": f"line_id long, {DELIVERY}, {CORRECTION}, correction_ids array<long>",
+    "daily": f"{KEY} string, {DATE} date, {VALUE} double, lines long, on_time_demand double, on_time_lines long",
+    "arrivals": "arrival_day date, rows long, new_lines long, bad_date long, late long, demand double",
+}
+_ID_SPAN = f"floor(line_id / {LINES_PER_PART})"
+_MONTH = f"cast(date_trunc('month', {DATE}) as date)"
+
+
+def stored_table(spark: SparkSession, root: str, table: str, version: int | None = None) -> DataFrame:
+    """One table of the store, as of the last or an earlier version."""
+    return read_parts(spark, root, read_version(spark, root, version), table, SCHEMAS[table])
+
+
+def _new_deliveries(rows: DataFrame, root: str, version: Version) -> DataFrame:
+    """Lines that the store lacks or holds from a later delivery, with the stored delivery as ``old``."""
+    arrived = (clean_lines(rows).select("line_id", KEY, F.col("need_date").alias(DATE), F.col("demand").alias(VALUE),
+                                        "received_at").checkpoint())
+    spans = values_of(arrived, _ID_SPAN) if "lines" in version.parts else []
+    stored = read_parts(rows.sparkSession, root, version, "lines", SCHEMAS["lines"], spans)
+    old = stored.select("line_id", F.struct(*stored.columns[1:]).alias("old"))
+    return (arrived.join(old, "line_id", "left")
+            .where(F.col("old").isNull() | (F.col("received_at") < F.col("old.received_at"))).checkpoint())
+
+
+def _replaced_lines(changed: DataFrame, root: str, version: Version) -> dict[str, str]:
+    """Write the parts of the line table that ``changed`` touches, with its rows in place of the stored ones."""
+    touched = values_of(changed, _ID_SPAN)
+    if not touched:
+        return {}
+    stored = read_parts(changed.sparkSession, root, version, "lines", SCHEMAS["lines"], touched)
+    kept = stored.join(changed.select("line_id"), "line_id", "left_anti")
+    return write_parts(changed.select(stored.columns).unionByName(kept), root, "lines", _ID_SPAN)
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder is present."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
+def _summed(changes: DataFrame, keys: list[str], root: str, version: Version, table: str, part: str) -> dict[str, str]:
+    """Add ``changes`` to the stored rows of the same keys and write the parts they touch."""
+    touched = values_of(changes, part)
+    if not touched:
+        return {}
+    stored = read_parts(changes.sparkSession, root, version, table, SCHEMAS[table], touched)
+    sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
+    return write_parts(stored.unionByName(changes.select(stored.columns)).groupBy(*keys).agg(*sums), root, table, part)
 
-def _same_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Null-safe equality on ``keys`` (a NULL key is a key like any other)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
 
+def merge_lines(rows: DataFrame, root: str, batch: int | None = None) -> None:
+    """Merge raw order lines into the store at ``root``.
+
+    Of the deliveries of a line the earliest counts, whenever it is merged. With
+    ``batch``, the number of a batch in a stream, the arrivals are counted too. They count
+    every delivery, also repeated ones, so a batch up to the last one merged is skipped.
+    """
+    spark = rows.sparkSession
+    version = read_version(spark, root)
+    if batch is not None and batch <= version.notes.get("lines_batch", -1):
+        return
+    changed = _new_deliveries(rows, root, version)
+    lines = _replaced_lines(changed.select("*", *(F.col(f"old.{name}") for name in (
+        "correction_id", "corrected_at", "corrected_demand", "correction_ids"))), root, version)
+
+    # What each line adds, less what its stored delivery had added.
+    delivery = [KEY, DATE, VALUE, "received_at"]
+    signed = (changed.select(*delivery, F.lit(1).alias("sign")).unionByName(
+        changed.where("old is not null").select(*(F.col(f"old.{name}") for name in delivery), F.lit(-1).alias("sign"))))
+    on_time = F.when(F.datediff(F.col("received_at").cast("date"), DATE) <= ON_TIME_DAYS, F.col("sign")).otherwise(0)
+    by_day = signed.groupBy(KEY, DATE).agg(
+        F.sum(F.col(VALUE) * F.col("sign")).alias(VALUE), F.sum("sign").alias("lines"),
+        F.sum(F.col(VALUE) * on_time).alias("on_time_demand"), F.sum(on_time).alias("on_time_lines"))
+    parts = {"lines": lines, "daily": _summed(by_day, [KEY, DATE], root, version, "daily", _MONTH)}
+
+    notes = dict(version.notes)
+    if batch is not None:
+        notes["lines_batch"] = batch
+        parts["arrivals"] = _summed(_arrivals(rows, signed), ["arrival_day"], root, version, "arrivals", "'all'")
+    last = rows.agg(F.date_format(F.max("received_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    notes["last_received_at"] = max(filter(None, (last, notes.get("last_received_at"))), default=None)
+    _publish_next(spark, root, version, parts, notes)
+
+
+def _arrivals(rows: DataFrame, signed: DataFrame) -> DataFrame:
+    """Volume of the feed per arrival day that newly merged deliveries add."""
+    day = F.col("received_at").cast("date").alias("arrival_day")
+    need, none = parse_need_date("order_date"), F.lit(0).cast("long")
+    late = F.datediff(F.col("received_at").cast("date"), need) > ON_TIME_DAYS
+    delivered = rows.groupBy(day).agg(F.count("*").alias("rows"), none.alias("new_lines"), F.count_if(need.isNull()).alias("bad_date"),
+                                      F.count_if(late).alias("late"), F.lit(0.0).alias("demand"))
+    first = signed.groupBy(day).agg(none.alias("rows"), F.sum("sign").alias("new_lines"), none.alias("bad_date"), none.alias("late"),
+                                    F.sum(F.col(VALUE) * F.col("sign")).alias("demand"))
+    return delivered.unionByName(first)
 
-def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition_col: str,
-                      combine=None) -> None:
-    """Replace the rows of ``updates`` (by ``keys``) in the table at ``path``.
 
-    Only partitions that receive updates are read and rewritten (dynamic
-    partition overwrite); keys match null-safely. ``combine(joined)`` may merge
-    an old and a new row of the same key instead of the new row replacing the
-    old one: it gets each update row with the old row's non-key columns
-    prefixed ``old_`` (NULL when the key is new) and returns the update layout.
+def merge_corrections(corrections: DataFrame, root: str) -> None:
+    """Give the stored lines their latest correction; those of unknown lines are ignored.
+
+    A later correction wins, of two at the same instant the one with the higher
+    id. The ids of all corrections of a line are kept, so each counts once.
     """
-    spark = updates.sparkSession
-    updates = updates.checkpoint(eager=True)
-    if table_exists(spark, path):
-        spark.catalog.refreshByPath(path)
-        # As literals, so that the scan skips the folders of all other partitions.
-        touched = [row[0] for row in updates.select(partition_col).distinct().collect()]
-        in_touched = F.col(partition_col).isin([value for value in touched if value is not None])
-        if None in touched:
-            in_touched = in_touched | F.col(partition_col).isNull()
-        old = spark.read.parquet(path).where(in_touched).select(*updates.columns)
-        kept = old.join(updates.select(*keys), _same_keys(old, updates, keys), "left_anti")
-        if combine is None:
-            changed = updates
-        else:
-            prev = old.select(*[old[c].alias(f"old_{c}") for c in old.columns])
-            cond = None
-            for k in keys:
-                c = updates[k].eqNullSafe(prev[f"old_{k}"])
-                cond = c if cond is None else cond & c
-            joined = updates.join(prev, cond, "left").drop(*[f"old_{k}" for k in keys])
-            changed = combine(joined).select(*updates.columns)
-        merged = changed.unionByName(kept).checkpoint(eager=True)
-    else:
-        merged = updates
-    (merged.write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition_col)
-           .parquet(path))
-    spark.catalog.refreshByPath(path)
+    spark = corrections.sparkSession
+    version = read_version(spark, root)
+    ids = corrections.groupBy("line_id").agg(F.collect_set("correction_id").alias("new_ids"))
+    latest = (latest_corrections(corrections).join(ids, "line_id")
+              .select("line_id", "new_ids", F.struct("corrected_at", "correction_id", "corrected_demand").alias("new")).checkpoint())
+    stored = read_parts(spark, root, version, "lines", SCHEMAS["lines"], values_of(latest, _ID_SPAN))
+    held = F.coalesce("correction_ids", F.array().cast("array<long>"))
+    old = F.when(F.col("correction_id").isNotNull(), F.struct("corrected_at", "correction_id", "corrected_demand"))
+    changed = (stored.join(latest, "line_id").where(F.size(F.array_except("new_ids", held)) > 0)
+               .withColumn("winner", F.greatest(old, "new"))
+               .select("line_id", KEY, DATE, VALUE, "received_at", "winner.correction_id", "winner.corrected_at",
+                       "winner.corrected_demand", F.array_union(held, "new_ids").alias("correction_ids")).checkpoint())
+    lines = _replaced_lines(changed, root, version)
+    if lines:
+        _publish_next(spark, root, version, {"lines": lines}, version.notes)
+
+
+def _publish_next(spark: SparkSession, root: str, version: Version, parts: dict[str, dict[str, str]], notes: dict) -> None:
+    merged = {table: version.parts.get(table, {}) | parts.get(table, {}) for table in version.parts | parts}
+    publish(spark, root, Version(version.number + 1, merged, notes))
+
+
+def corrected_lines(lines: DataFrame) -> DataFrame:
+    """Rows of the line table with their demand after the latest correction and the number of corrections."""
+    demand = F.when(F.col("correction_id").isNull(), F.col(VALUE)).otherwise(F.col("corrected_demand"))
+    return lines.select("line_id", KEY, F.col(DATE).alias("order_date"), demand.alias(VALUE), "correction_id",
+                        F.coalesce(F.size("correction_ids"), F.lit(0)).cast("long").alias("corrections"))

@@ -54,25 +54,6 @@ def test_incremental_upsert_counts_each_line_once(spark, sf0001):
     assert rows(got, [KEY, DATE, VALUE, "lines"]) == rows(batch, [KEY, DATE, VALUE, "lines"])
 
 
-def test_upsert_replay_changes_nothing(spark, sf0001):
-    from demandseries.plans import runs
-    from demandseries.session import new_work_dir
-    from demandseries.sources.tables import read_order_lines
-    table_dir = new_work_dir(spark, "upsert-replay")
-    lines = read_order_lines(spark, sf0001)
-    cut = F.lit("2015-01-01 00:00:00").cast("timestamp_ntz")
-    later = lines.filter(F.col("received_at") >= cut)
-    runs.daily_upsert(spark, table_dir, lines.filter(F.col("received_at") < cut))
-    runs.daily_upsert(spark, table_dir, later)
-    daily = os.path.join(table_dir, "daily_demand")
-    once = rows(spark.read.parquet(daily), [KEY, DATE, VALUE, "lines"])
-    runs.daily_upsert(spark, table_dir, later)
-    spark.catalog.refreshByPath(daily)
-    assert rows(spark.read.parquet(daily), [KEY, DATE, VALUE, "lines"]) == once
-    mark = spark.read.parquet(os.path.join(table_dir, "last_merged")).first()[0]
-    assert mark == lines.agg(F.max("received_at")).first()[0]
-
-
 def test_forecast_run_resumes_from_saved_stages(spark, sf0001, tmp_path):
     from demandseries.plans import runs
     run_dir = str(tmp_path / "run")
