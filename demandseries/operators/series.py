@@ -105,26 +105,26 @@ def fill_calendar(daily: DataFrame, start=CALENDAR_START, end=CALENDAR_END,
                   fill: float = 0.0, extra_keys: list[str] | None = None) -> DataFrame:
     """Put every non-NULL key on the closed daily calendar ``start..end``.
 
-    Days without orders get ``fill``; days outside the calendar are dropped.
-    A key whose days are all NULL or outside the calendar gets ``fill`` on every
-    day. One aggregate per key gathers its order days inside the calendar (at most
-    one entry per calendar day, so the per-key state is bounded by the calendar
-    length, not by the data). They are emitted together with the empty calendar
-    and merged by day, in time linear in both. The result is hash-partitioned by
-    key, which this merge and the series windows that follow reuse without another
-    exchange. ``extra_keys`` lists columns that are constant per key and carried
-    along.
+    ``daily`` has one row per key and day. Days without orders get ``fill``; days
+    outside the calendar are dropped. A key whose days are all NULL or outside the
+    calendar gets ``fill`` on every day. Each order day is followed by the empty days up to
+    the next one, so the days need no second aggregate. The result is hash-partitioned
+    by key, which the series windows that follow reuse without another exchange.
+    ``extra_keys`` lists columns that are constant per key and carried along.
     """
     extra = list(extra_keys or [])
     start_c, end_c = _as_date(start), _as_date(end)
-    order_day = F.struct(F.col(DATE), F.col(VALUE).cast("double").alias(VALUE))
-    per_key = (daily.filter(F.col(KEY).isNotNull()).groupBy(KEY, *extra)
-               .agg(F.collect_list(F.when(F.col(DATE).between(start_c, end_c), order_day)).alias("_days")))
-    empty_days = F.transform(F.sequence(start_c, end_c, F.expr("interval 1 day")),
-                             lambda day: F.struct(day.alias(DATE), F.lit(None).cast("double").alias(VALUE)))
-    return (per_key.select(KEY, *extra, F.inline(F.concat("_days", empty_days)))
-            .groupBy(KEY, *extra, DATE)
-            .agg(F.coalesce(F.max(VALUE), F.lit(float(fill))).alias(VALUE)))
+    order_days = daily.filter(F.col(KEY).isNotNull()).select(
+        KEY, *extra, F.when(F.col(DATE).between(start_c, end_c), F.col(DATE)).alias("_day"), F.col(VALUE).cast("double").alias("_value"))
+    by_day = Window.partitionBy(KEY).orderBy("_day")  # days outside the calendar are NULL and come first
+    last = F.lead(F.lit(1)).over(by_day).isNull()
+    first = F.lag("_day").over(by_day).isNull()
+    since = F.when(F.col("_day").isNull(), F.when(last, start_c)).otherwise(F.when(first, start_c).otherwise(F.col("_day")))
+    until = F.when(last, end_c).otherwise(F.date_sub(F.lead("_day").over(by_day), 1))
+    runs = (order_days.select("*", since.alias("_since"), until.alias("_until"))
+            .where(F.col("_since").isNotNull()))
+    days = runs.select(KEY, *extra, "_day", "_value", F.explode(F.sequence("_since", "_until", F.expr("interval 1 day"))).alias(DATE))
+    return days.select(KEY, *extra, DATE, F.coalesce(F.when(F.col(DATE) == F.col("_day"), F.col("_value")), F.lit(float(fill))).alias(VALUE))
 
 
 # Demand-pattern cut-offs of Syntetos, Boylan and Croston (2005): average

@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame
 from demandseries.session import new_work_dir
 
 
-def materialize(df: DataFrame, label: str = "table", partition_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder below the shared checkpoint root and read it back.
 
     Several branches of a plan can share the table, each reading only the
     columns it needs, and a lost executor costs a re-read of files instead of a
-    re-run of the scan and shuffles above it. ``partition_by`` names a column
-    that gets one folder per value and is left out of the result.
+    re-run of the scan and shuffles above it.
     """
     path = new_work_dir(df.sparkSession, label)
-    writer = df.write if partition_by is None else df.write.partitionBy(partition_by)
-    writer.parquet(path)
-    saved = df.sparkSession.read.schema(df.schema).parquet(path)
-    return saved if partition_by is None else saved.drop(partition_by)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -241,15 +241,15 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- all keys -----------------------------------------------------------------
 
-def all_keys_prepared(spark: SparkSession, data_dir: str, folders: int = 64) -> DataFrame:
-    """Prepared lag features of every series key, saved as a table.
+def all_keys_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared lag features of every series key, saved as a table partitioned by key.
 
-    Keys are hashed into ``folders`` folders, so that a reader of one series
-    opens one of them; one task writes a folder, so raise the number with the data.
+    Each key lies whole in one file, and the files are sorted by key, so a reader
+    of one series skips most row groups by their statistics. The rows are already
+    dealt and sorted that way, so saving them moves nothing.
     """
     prepared = P.prepare_series(_daily(spark, data_dir))
-    dealt = prepared.withColumn("key_folder", F.pmod(F.xxhash64(KEY), F.lit(folders)).cast("int"))
-    return materialize(dealt.repartition("key_folder"), "all-keys-prepared", "key_folder")
+    return materialize(prepared.sortWithinPartitions(KEY, DATE), "all-keys-prepared")
 
 
 def all_keys_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
