@@ -38,12 +38,12 @@ def _best_split(X, y, features, max_features, min_leaf):
     return int(features[varying[j]]), 0.5 * (xs[i, j] + xs[i + 1, j])
 
 
-def fit_tree(X, y, rng, max_features: int, min_leaf: int):
+def fit_tree(X, y, rng, max_features: int, min_leaf: int, max_depth: float = float("inf")):
     """One regression tree as flat arrays (feature, threshold, left, right, value)."""
     feat, thr, left, right, value = [], [], [], [], []
-    stack = [(np.arange(len(y)), -1, False)]
+    stack = [(np.arange(len(y)), -1, False, 0)]
     while stack:
-        idx, parent, is_right = stack.pop()
+        idx, parent, is_right, depth = stack.pop()
         node = len(feat)
         if parent >= 0:
             (right if is_right else left)[parent] = node
@@ -53,7 +53,7 @@ def fit_tree(X, y, rng, max_features: int, min_leaf: int):
         left.append(-1)
         right.append(-1)
         value.append(float(ys.mean()))
-        if len(idx) < 2 * min_leaf or np.ptp(ys) == 0.0:
+        if len(idx) < 2 * min_leaf or np.ptp(ys) == 0.0 or depth >= max_depth:
             continue
         order = rng.permutation(X.shape[1])
         f, t = _best_split(X[idx], ys, order, max_features, min_leaf)
@@ -61,8 +61,8 @@ def fit_tree(X, y, rng, max_features: int, min_leaf: int):
             continue
         feat[node], thr[node] = f, t
         go_left = X[idx, f] <= t
-        stack.append((idx[~go_left], node, True))
-        stack.append((idx[go_left], node, False))
+        stack.append((idx[~go_left], node, True, depth + 1))
+        stack.append((idx[go_left], node, False, depth + 1))
     return (np.array(feat), np.array(thr), np.array(left), np.array(right), np.array(value))
 
 
@@ -97,3 +97,14 @@ def fit_forest(X, y, n_trees: int = 50, max_features: int = 3, min_leaf: int = 5
 
 def predict_forest(trees, X):
     return np.mean([predict_tree(t, X) for t in trees], axis=0)
+
+
+def boosted_prediction(X, y, X_new, n_trees: int = 100, max_depth: int = 3, rate: float = 0.1):
+    """Predictions of successive small trees, each fitted to what the ones before it leave over."""
+    rng = np.random.default_rng(0)  # all features take part in each split, so nothing is left to chance
+    fitted, predicted = np.full(len(y), y.mean()), np.full(len(X_new), y.mean())
+    for _ in range(n_trees):
+        tree = fit_tree(X, y - fitted, rng, X.shape[1], 1, max_depth)
+        fitted += rate * predict_tree(tree, X)
+        predicted += rate * predict_tree(tree, X_new)
+    return predicted
