@@ -1,30 +1 @@
-"""Column expressions shared by the operators (all JVM-side, no Python UDFs)."""
-
-from demandseries.functions.parsing import (
-    DATE_LAYOUTS,
-    PLAIN_NUMBER,
-    PRODUCT_CODE_PATTERN,
-    CATEGORY_PATTERN,
-    WAREHOUSE_PATTERN,
-    clean_code,
-    clean_warehouse,
-    parse_need_date,
-    parse_quantity,
-    series_key,
-)
-from demandseries.functions.metrics import abs_pct_error, squared_error
-
-__all__ = [
-    "CATEGORY_PATTERN",
-    "DATE_LAYOUTS",
-    "PLAIN_NUMBER",
-    "PRODUCT_CODE_PATTERN",
-    "WAREHOUSE_PATTERN",
-    "abs_pct_error",
-    "clean_code",
-    "clean_warehouse",
-    "parse_need_date",
-    "parse_quantity",
-    "series_key",
-    "squared_error",
-]
+"""Column expressions and models used by the operators."""

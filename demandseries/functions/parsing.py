@@ -3,7 +3,7 @@
 The order system exports every field as text. The rules here decide what counts
 as a quantity, a need date and a series key:
 
-* quantity: the trimmed text read as a plain decimal number (optional sign,
+* quantity: the text without surrounding white space read as a plain decimal number (optional sign,
   digits, optional fraction): ``" 12 "`` -> 12, ``"12.5"`` -> 12.5. Any other
   text (``"12pcs"``, ``"(120)"``, ``""``, ``"n/a"``, exponents) is not a
   quantity: ``parse_quantity`` gives NULL and the clean line counts it as 0.
@@ -33,10 +33,8 @@ PLAIN_NUMBER = r"^[+-]?\d+(\.\d+)?$"
 # A quantity written in accounting parentheses, e.g. "(120)".
 PARENTHESES_NUMBER = r"^\(\s*([+-]?(\d+\.?\d*|\.\d+))\s*\)$"
 
-# Well-formed codes of the order system.
-PRODUCT_CODE_PATTERN = r"^PRD-\d{6}$"
-WAREHOUSE_PATTERN = r"^DC-\d{2}$"
-CATEGORY_PATTERN = r"^CAT-\d{3}$"
+# What is removed around a date or quantity before it is read.
+WHITE_SPACE = " \t\n\r\f\v"
 
 
 def _col(c) -> Column:
@@ -47,7 +45,7 @@ def parse_quantity(text, parentheses: str = "null") -> Column:
     """Quantity text -> double (NULL when the text holds no leading number)."""
     if parentheses not in ("null", "negative", "absolute"):
         raise ValueError("parentheses must be 'null', 'negative' or 'absolute'")
-    t = F.trim(_col(text))
+    t = F.btrim(_col(text), F.lit(WHITE_SPACE))
     value = F.when(t.rlike(PLAIN_NUMBER), t).try_cast("double")
     if parentheses == "null":
         return value
@@ -60,22 +58,11 @@ def parse_quantity(text, parentheses: str = "null") -> Column:
 
 def parse_need_date(text) -> Column:
     """Need-date text -> date; NULL for junk and impossible calendar dates."""
-    t = F.trim(_col(text))
+    t = F.btrim(_col(text), F.lit(WHITE_SPACE))
     return F.coalesce(*[F.when(t.rlike(shape), F.try_to_date(t, fmt))
                         for shape, fmt in DATE_LAYOUTS])
 
 
-def clean_code(text) -> Column:
-    """Trimmed code text; empty text becomes NULL."""
-    t = F.trim(_col(text))
-    return F.when(t != "", t)
-
-
-def clean_warehouse(text) -> Column:
-    """Trimmed, upper-cased warehouse code; empty text becomes NULL."""
-    return F.upper(clean_code(text))
-
-
 def series_key(*parts) -> Column:
     """``a-b-c`` key of a series; NULL if any part is NULL."""
     cols = []

@@ -5,16 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandseries.functions.parsing import (
-    CATEGORY_PATTERN,
-    PRODUCT_CODE_PATTERN,
-    WAREHOUSE_PATTERN,
-    clean_code,
-    clean_warehouse,
-    parse_need_date,
-    parse_quantity,
-    series_key,
-)
+from demandseries.functions.parsing import parse_need_date, parse_quantity, series_key
 
 CLEAN_LINE_COLUMNS = ["line_id", "model_key", "product_code", "warehouse",
                       "product_category", "need_date", "demand", "received_at",
@@ -36,22 +27,6 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
                  .drop("_delivery"))
 
 
-def repeated_deliveries(lines: DataFrame) -> DataFrame:
-    """Every delivery after the first of its line, with its kind.
-
-    ``kind`` is ``exact_copy`` when it arrived at the same instant as the first
-    delivery and ``resend`` when it arrived later.
-    """
-    w = Window.partitionBy("line_id").orderBy("received_at")
-    return (lines
-            .withColumn("_delivery", F.row_number().over(w))
-            .withColumn("first_received_at", F.first("received_at").over(w))
-            .filter(F.col("_delivery") > 1)
-            .withColumn("kind", F.when(F.col("received_at") == F.col("first_received_at"),
-                                       F.lit("exact_copy")).otherwise(F.lit("resend")))
-            .drop("_delivery"))
-
-
 def parse_lines(lines: DataFrame, parentheses: str = "null") -> DataFrame:
     """Typed order lines: key parts as written, series key, need date, demand.
 
@@ -78,7 +53,7 @@ def clean_lines(lines: DataFrame, parentheses: str = "null") -> DataFrame:
     """The clean line table: first deliveries only, parsed and keyed.
 
     Rows are kept even when a field could not be parsed (NULL), so totals stay
-    comparable with the raw feed; ``quarantine`` lists those rows.
+    comparable with the raw feed; ``line_problems`` lists those rows.
     """
     return parse_lines(first_deliveries(lines), parentheses)
 
@@ -134,75 +109,6 @@ def orphan_corrections(corrections: DataFrame, lines: DataFrame) -> DataFrame:
             .select(*corrections.columns))
 
 
-def _problem(cond, column: str, problem, action: str, value) -> F.Column:
-    kind = F.lit(problem) if isinstance(problem, str) else problem
-    return F.when(cond, F.struct(F.lit(column).alias("column"),
-                                 kind.alias("problem"),
-                                 F.lit(action).alias("action"),
-                                 value.cast("string").alias("raw_value")))
-
-
-def quarantine(lines: DataFrame, known_warehouses: list[str] | None = None) -> DataFrame:
-    """Every problem found in the raw order lines, one row per line and problem.
-
-    ``action`` tells what cleaning does with it: ``repaired`` (fixed by
-    trimming or case), ``dropped`` (the repeated delivery is not used),
-    ``null_key`` (the line goes to the NULL series), ``unparsed`` (the field
-    becomes NULL: no date, quantity counted as 0), ``kept`` (used as written,
-    for review). One pass over the lines plus the ``line_id`` window that
-    finds repeated deliveries.
-    """
-    w = Window.partitionBy("line_id").orderBy("received_at")
-    df = (lines
-          .withColumn("_delivery", F.row_number().over(w))
-          .withColumn("_first_at", F.first("received_at").over(w)))
-    pc, wh, cat = F.col("product_code"), F.col("warehouse"), F.col("product_category")
-    od, dm = F.col("order_date"), F.col("order_demand")
-    wh_clean = clean_warehouse(wh)
-    date_ok = parse_need_date(od).isNotNull()
-    qty = parse_quantity(dm)
-    known = F.lit(True)
-    if known_warehouses is not None:
-        known = wh_clean.isin(*known_warehouses) if known_warehouses else F.lit(False)
-    problems = [
-        _problem(F.col("_delivery") > 1, "line_id",
-                 F.when(F.col("received_at") == F.col("_first_at"), F.lit("exact_copy"))
-                  .otherwise(F.lit("resend")), "dropped", F.col("line_id")),
-        _problem(clean_code(pc).isNull(), "product_code", "missing", "null_key", pc),
-        _problem(clean_code(pc).isNotNull() & ~clean_code(pc).rlike(PRODUCT_CODE_PATTERN),
-                 "product_code", "malformed", "kept", F.substring(pc, 1, 64)),
-        _problem(clean_code(pc).isNotNull() & (clean_code(pc) != pc),
-                 "product_code", "padded", "repaired", pc),
-        _problem(wh_clean.isNull(), "warehouse", "missing", "null_key", wh),
-        _problem(wh_clean.isNotNull() & (wh_clean != wh), "warehouse", "not_normalised",
-                 "repaired", wh),
-        _problem(wh_clean.isNotNull() & (~wh_clean.rlike(WAREHOUSE_PATTERN) | ~known),
-                 "warehouse", "unknown_code", "kept", wh),
-        _problem(clean_code(cat).isNull(), "product_category", "missing", "null_key", cat),
-        _problem(clean_code(cat).isNotNull() & ~clean_code(cat).rlike(CATEGORY_PATTERN),
-                 "product_category", "malformed", "kept", cat),
-        _problem(od.isNull() | (F.trim(od) == ""), "order_date", "missing", "unparsed", od),
-        _problem(od.isNotNull() & (F.trim(od) != "") & ~date_ok, "order_date",
-                 F.when(F.trim(od).rlike(r"^\d{4}[/-]\d{1,2}[/-]\d{1,2}$"),
-                        F.lit("impossible_date")).otherwise(F.lit("unrecognised")),
-                 "unparsed", od),
-        _problem(date_ok & (F.trim(od) != od), "order_date", "padded", "repaired", od),
-        _problem(date_ok & F.trim(od).contains("-"), "order_date", "iso_layout", "repaired", od),
-        _problem(dm.isNull() | (F.trim(dm) == ""), "order_demand", "missing", "unparsed", dm),
-        _problem(dm.isNotNull() & (F.trim(dm) != "") & qty.isNull(), "order_demand",
-                 "not_a_number", "unparsed", dm),
-        _problem(qty.isNotNull() & ~F.trim(dm).rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"),
-                 "order_demand", "trailing_text", "repaired", dm),
-        _problem(qty.isNotNull() & (F.trim(dm) != dm), "order_demand", "padded", "repaired", dm),
-        _problem(qty.isNotNull() & (qty != F.floor(qty)), "order_demand", "fraction", "kept", dm),
-        _problem(qty.isNotNull() & (qty < 0), "order_demand", "negative", "kept", dm),
-    ]
-    found = F.filter(F.array(*problems), lambda p: p.isNotNull())
-    return (df.select("line_id", "received_at", F.explode(found).alias("p"))
-              .select("line_id", "received_at", "p.column", "p.problem", "p.action",
-                      "p.raw_value"))
-
-
 def line_problems(lines: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Problems of the clean lines, one row per (line_id, problem).
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandseries.functions.parsing import DATE_LAYOUTS, PLAIN_NUMBER, parse_need_date, parse_quantity
+from demandseries.functions.parsing import DATE_LAYOUTS, PLAIN_NUMBER, WHITE_SPACE, parse_need_date, parse_quantity
 from demandseries.operators.lines import first_deliveries
 from demandseries.operators.series import DATE, KEY, VALUE
 
@@ -105,7 +105,7 @@ def _date_valid(text: F.Column) -> F.Column:
 
 def demand_form(text: F.Column) -> F.Column:
     """How a demand text is written: null, empty, number, padded, parenthesised, other."""
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(WHITE_SPACE))
     return (F.when(text.isNull(), F.lit("null"))
              .when(t == "", F.lit("empty"))
              .when(text.rlike(PLAIN_NUMBER), F.lit("number"))
@@ -122,7 +122,7 @@ def date_form(text: F.Column) -> F.Column:
     """
     slash_shape, slash_fmt = DATE_LAYOUTS[0]
     iso_shape, iso_fmt = DATE_LAYOUTS[1]
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(WHITE_SPACE))
     shaped = F.coalesce(*[t.rlike(shape) for shape, _ in DATE_LAYOUTS])
     return (F.when(text.isNull(), F.lit("null"))
              .when(text.rlike(slash_shape) & F.try_to_date(text, slash_fmt).isNotNull(),

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandseries.operators import series
-from demandseries.operators.lines import clean_lines
+from demandseries.operators.lines import clean_lines, parse_lines
 from demandseries.operators.series import DATE, KEY, VALUE
 from demandseries.plans import forest_queries as fq
 from demandseries.plans import pipeline as P
 from demandseries.session import new_work_dir
 from demandseries.sources.sinks import export_csv, write_stage
-from demandseries.sources.tables import read_order_lines
+from demandseries.sources.tables import exported_order_lines, read_csv_export, read_order_lines
 from demandseries.streaming.merge import merge_lines, stored_table
 
 # What a stage was built from, and the id of that build.
@@ -66,18 +67,35 @@ def forecast_run(spark: SparkSession, data_dir: str, run_dir: str, k: int = 30,
     ``rerun`` builds every stage again; ``stop_after`` ends the run after the named
     stage. Returns (stage, path, ran|resumed) for the stages it reached.
     """
+    return _run_stages(read_order_lines(spark, data_dir), clean_lines, run_dir, k, stop_after, rerun)
+
+
+def csv_forecast_run(spark: SparkSession, source: str, run_dir: str, k: int = 30,
+                     stop_after: str | None = None, rerun: bool = False) -> list[tuple[str, str, str]]:
+    """``forecast_run`` from the CSV files at ``source`` instead of a table.
+
+    The files have no line ids, so no record is taken for a repeated delivery; equal records count each.
+    """
+    return _run_stages(read_csv_export(spark, source), lambda records: parse_lines(exported_order_lines(records)),
+                       run_dir, k, stop_after, rerun)
+
+
+def _run_stages(raw: DataFrame, clean: Callable[[DataFrame], DataFrame], run_dir: str, k: int,
+                stop_after: str | None, rerun: bool) -> list[tuple[str, str, str]]:
+    spark = raw.sparkSession
+
     def table(name: str) -> DataFrame:
         return spark.read.parquet(os.path.join(run_dir, name))
 
     steps = {
-        "clean_lines": lambda: clean_lines(read_order_lines(spark, data_dir)),
+        "clean_lines": lambda: clean(raw),
         "thirty_series": lambda: series.keep_top_series(series.daily_series(table("clean_lines")), k),
         "prepared": lambda: P.prepare_series(table("thirty_series")),
         "scores": lambda: fq.scores_from(fq.forecasts_of(table("prepared"))),
         "score_summary": lambda: fq.summary_from(table("scores")),
     }
     log: list[tuple[str, str, str]] = []
-    source = _input_state(read_order_lines(spark, data_dir), k)
+    source = _input_state(raw, k)
     for name, build_table in steps.items():
         path, mark = os.path.join(run_dir, name), os.path.join(run_dir, "finished", name)
         build = None if rerun else _finished_build(spark, mark, source)
@@ -99,6 +117,11 @@ def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole forecast job into a fresh run folder; returns the per-key scores."""
     run_dir = new_work_dir(spark, "forecast-run")
     forecast_run(spark, data_dir, run_dir)
+    return run_scores(spark, run_dir)
+
+
+def run_scores(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The per-key scores that a finished run saved."""
     return spark.read.parquet(os.path.join(run_dir, "scores")).select(
         KEY, "mape_average", "mape_persistence", "mape_forest")
 

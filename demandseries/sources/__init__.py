@@ -1,32 +1 @@
-"""Readers and writers for the order tables and stage tables."""
-
-from demandseries.sources.tables import (
-    CORRECTIONS_SCHEMA,
-    ORDER_LINES_SCHEMA,
-    PRODUCTS_SCHEMA,
-    WAREHOUSES_SCHEMA,
-    read_corrections,
-    read_order_lines,
-    read_order_lines_csv,
-    read_products,
-    read_table,
-    read_warehouses,
-    table_path,
-)
-from demandseries.sources.sinks import export_csv, write_stage
-
-__all__ = [
-    "CORRECTIONS_SCHEMA",
-    "ORDER_LINES_SCHEMA",
-    "PRODUCTS_SCHEMA",
-    "WAREHOUSES_SCHEMA",
-    "export_csv",
-    "read_corrections",
-    "read_order_lines",
-    "read_order_lines_csv",
-    "read_products",
-    "read_table",
-    "read_warehouses",
-    "table_path",
-    "write_stage",
-]
+"""Readers and writers of tables."""

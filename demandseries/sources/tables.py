@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ORDER_LINES_SCHEMA = T.StructType([
@@ -56,6 +57,12 @@ CSV_EXPORT_SCHEMA = T.StructType([
     T.StructField("Order_Demand", T.StringType()),
 ])
 
+# How texts stand in CSV files: a missing value as nothing, an empty text as two quotes, a quote
+# inside a text doubled, and white space kept. The first option only stops the reader from taking
+# empty texts for missing ones; no text holds that character.
+CSV_TEXT = {"nullValue": "\u0000", "emptyValue": "", "escape": '"', "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False}
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
@@ -86,23 +93,27 @@ def read_warehouses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "warehouses", WAREHOUSES_SCHEMA)
 
 
-def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a header CSV export of order lines into the order-line layout.
+def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of order lines, each with a header, exactly as they were written.
 
-    The export has no line id or arrival time. Each CSV row becomes its own line
-    (a unique id from ``monotonically_increasing_id``) arriving at the epoch, so
-    the rest of the pipeline treats it like any other feed. File names that
-    begin with ``_`` or ``.`` are hidden from Spark; rename such files first.
+    See ``CSV_TEXT``. In files with Windows line endings those inside a text are read as ``\\n``. A text
+    may hold line breaks, so a file is read by one task: export many files.
+    Names that begin with ``_`` or ``.`` are hidden from Spark; rename such files first.
     """
-    from pyspark.sql import functions as F
+    return spark.read.schema(CSV_EXPORT_SCHEMA).options(header=True, multiLine=True, **CSV_TEXT).csv(path)
+
 
-    raw = spark.read.schema(CSV_EXPORT_SCHEMA).option("header", True).csv(path)
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
+def exported_order_lines(records: DataFrame) -> DataFrame:
+    """Records of a CSV export in the layout of the order lines.
+
+    They have no line id and no arrival time, so each counts as an order of its own.
+    """
+    return records.select(
+        F.lit(None).cast("long").alias("line_id"),
         F.col("Product_Code").alias("product_code"),
         F.col("Warehouse").alias("warehouse"),
         F.col("Product_Category").alias("product_category"),
         F.col("Date").alias("order_date"),
         F.col("Order_Demand").alias("order_demand"),
-        F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType()).alias("received_at"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
     )
