@@ -33,9 +33,11 @@ BOILERPLATE_NAMES = frozenset("""ad ads advert advertisement adverts banner brea
 cookie cookies footer form login menu modal nav navbar navigation newsletter notice popup promo related search share
 sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 COMMENT_NAMES = frozenset("comment comments disqus discussion replies respond".split())
+#: Names that begin with these words tell a state, as "has-comments" does, and not what the element is.
+STATE_WORDS = frozenset("allow can has is no with without".split())
 
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNREAD_TAGS})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({UNREAD_TAGS})\b(?:[^>]*[^>/])?>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
@@ -50,6 +52,7 @@ class Block:
 
     in_article: bool
     boilerplate: bool
+    paragraph: bool = False
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     text: str = ""
@@ -93,7 +96,7 @@ def blocks_of(html: str) -> Iterator[Block]:
                 stack.pop()  # the next block ends an open paragraph
             if tag not in VOID_TAGS:
                 stack.append(_entered(tag, found[4], stack[-1]))
-        in_link, block = False, Block(stack[-1][1], stack[-1][2] or stack[-1][3])
+        in_link, block = False, Block(stack[-1][1], stack[-1][2] or stack[-1][3], stack[-1][0] == "p")
     if at < len(html):
         add(html[at:])
     if finished():
@@ -103,7 +106,10 @@ def blocks_of(html: str) -> Iterator[Block]:
 def _entered(tag: str, attributes: str, outer: tuple[str, bool, bool, bool]) -> tuple[str, bool, bool, bool]:
     """What holds inside a new element; an article is not part of the boilerplate that a wrapper is named for."""
     _, in_article, boilerplate, comments = outer
-    names = {name for value in NAMES.findall(attributes) for name in re.findall(r"[a-z]+", value.lower())}
+    named = (re.findall(r"[a-z]+", name) for value in NAMES.findall(attributes) for name in value.lower().split())
+    names = {word for words in named if words and words[0] not in STATE_WORDS for word in words}
+    if tag == "p" and in_article:
+        return tag, in_article, boilerplate, comments  # its names tell what it is about
     comments = comments or bool(names & COMMENT_NAMES)
     if tag in ("article", "main"):
         return tag, True, False, comments
@@ -117,7 +123,7 @@ def _entered(tag: str, attributes: str, outer: tuple[str, bool, bool, bool]) ->
 def _first_label(block: Block, min_stop_share: float = MIN_STOP_SHARE) -> bool | None:
     """Whether a block is main text by its own features; None if they don't decide."""
     if block.link_chars > MAX_LINK_SHARE * len(block.text):
-        return False
+        return None if block.in_article and block.paragraph else False
     if len(block.text) < LONG_CHARS:
         return None
     words = block.text.lower().split()

@@ -7,8 +7,10 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_BATCH_CHARS = 1 << 20
+_BATCH_CHARS = 1 << 22
 _LINE_WORDS = 256
 
 
@@ -17,8 +19,8 @@ class TextEncoder:
 
     The tokenizer must cut its input at every space, as word-level ones do; ids
     of a text are then those of its space-free parts in turn. Each part is given
-    to the tokenizer once and kept, up to ``max_kept`` parts, after which the
-    memory starts anew.
+    to the tokenizer once and its ids are kept, up to about ``max_kept`` parts, after
+    which the memory starts anew.
     """
 
     def __init__(self, tokenizer_file: str, max_kept: int = 400_000) -> None:
@@ -27,27 +29,39 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.max_kept = max_kept
-        self.ids: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids, self.lengths = np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.ids) > self.max_kept:
-            self.ids.clear()
-        self._learn(list(set().union(*parts) - self.ids.keys()))
-        return [b"".join(map(self.ids.__getitem__, of_text)) for of_text in parts]
+        """The ids of each text; Arrow cuts and numbers the parts, so that Python sees each only once."""
+        parts = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        numbered = parts.values.dictionary_encode()
+        distinct = numbered.dictionary.to_pylist()
+        if len(self.numbers) > self.max_kept:
+            self._forget()
+        self._learn([part for part in distinct if part not in self.numbers])
+        number = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[numbered.indices.to_numpy()]
+        lengths = self.lengths[number]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        starts = np.cumsum(self.lengths)[number] - lengths
+        ids = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        cuts = ends[parts.offsets.to_numpy()].tolist()
+        return [ids[start:end].tobytes() for start, end in zip(cuts, cuts[1:])]
 
     def _learn(self, parts: list[str]) -> None:
         lines = [parts[at:at + _LINE_WORDS] for at in range(0, len(parts), _LINE_WORDS)]
         encodings = self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)
+        ids, lengths = [self.ids], [self.lengths]
         for line, encoding in zip(lines, encodings, strict=True):
             ends = np.cumsum([len(part) + 1 for part in line])
-            ids = np.array(encoding.ids, "<u4")
-            first_chars = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(ids))
-            cuts = np.searchsorted(first_chars, ends)
-            at = 0
-            for part, cut in zip(line, cuts.tolist(), strict=True):
-                self.ids[part] = ids[at:cut].tobytes()
-                at = cut
+            first_chars = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding.ids))
+            ids.append(np.array(encoding.ids, "<u4"))
+            lengths.append(np.diff(np.searchsorted(first_chars, ends), prepend=0))
+        self.numbers.update(zip(parts, range(len(self.lengths), len(self.lengths) + len(parts)), strict=True))
+        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
 
 
 @lru_cache(maxsize=1)
