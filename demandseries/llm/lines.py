@@ -79,14 +79,12 @@ def _with_words(docs: DataFrame, candidates: DataFrame) -> DataFrame:
             .select(*candidates.columns, _words("content").alias("words")).dropDuplicates(["line"]))
 
 
-def _near_lines(candidates: DataFrame) -> DataFrame:
-    """Candidates with an earlier line within one inserted, deleted or replaced word.
+def _variants(candidates: DataFrame) -> DataFrame:
+    """The deletion neighbourhood of each candidate, as ``line``, ``first``, ``gap`` and ``variant``.
 
     Each line emits a hash of itself (``gap`` 0) and of itself without its i-th
     word (``gap`` i). Lines with equal hashes at the same gap differ in that word
-    only; a whole line that equals another one with a gap lacks one word. So the
-    first line of each (hash, gap) is enough to see whether an earlier line is
-    near, and a group of any size gives one link for each of its lines. Gaps are
+    only; a whole line that equals another one with a gap lacks one word. Gaps are
     only needed in the half that no other line shares.
     """
     n_words = F.size("words")
@@ -97,7 +95,15 @@ def _near_lines(candidates: DataFrame) -> DataFrame:
         lambda i: F.struct(i.alias("gap"), F.when(i == 0, F.xxhash64(F.col("words"))).otherwise(
             F.xxhash64(F.slice("words", F.lit(1), i - 1),
                        F.slice("words", i + 1, F.size("words")))).alias("variant")))
-    variants = candidates.select("line", "first", F.inline(gaps))
+    return candidates.select("line", "first", F.inline(gaps))
+
+
+def _earlier_near(variants: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Links from each line to earlier ones within one word: ``line``, ``other_line``, ``near_first``.
+
+    The first line of each hash and gap stands for all of them, so a group of any
+    size gives one link for each of its lines.
+    """
     earliest = (variants.groupBy("variant", F.col("gap").alias("other_gap"))
                 .agg(F.min(F.struct("first", "line")).alias("other")))
     links = (variants.join(earliest, "variant")
@@ -109,7 +115,31 @@ def _near_lines(candidates: DataFrame) -> DataFrame:
     others = candidates.select(F.col("line").alias("other_line"), F.col("words").alias("other_words"))
     return (links.join(words, "line").join(others, "other_line")
             .where(_within_one_edit(F.col("words"), F.col("other_words")))
-            .groupBy("line").agg(F.min("near_first").alias("near_first")))
+            .select("line", "other_line", "near_first"))
+
+
+def _near_lines(candidates: DataFrame) -> DataFrame:
+    """Candidates with an earlier line within one inserted, deleted or replaced word that itself stays.
+
+    A line without an earlier near one stays, and those linked to it go. Lines linked
+    only to lines that are undecided or go themselves are compared again, with the
+    lines that are left. Each round decides at least the first of them, and mostly all.
+    """
+    variants = _variants(candidates)
+    links = saved(_earlier_near(variants, candidates), "near-lines")
+    gone = None
+    while True:
+        open_lines = links.select(F.col("line").alias("other_line")).distinct()
+        found = links.join(open_lines, "other_line", "left_anti").groupBy("line").agg(F.min("near_first").alias("near_first"))
+        undecided = links.select("line").distinct().join(found.select("line"), "line", "left_anti")
+        gone = saved(found if gone is None else gone.unionByName(found), "near-lines-gone")
+        undecided = saved(undecided, "near-lines-undecided")
+        if undecided.isEmpty():
+            return gone
+        left = variants.join(gone.select("line"), "line", "left_anti")
+        shared = variants.join(undecided, "line", "left_semi").select("variant").distinct()
+        links = saved(_earlier_near(left.join(shared, "variant", "left_semi"), candidates)
+                      .join(undecided, "line", "left_semi"), "near-lines")
 
 
 def _within_one_edit(a: Column, b: Column) -> Column:
@@ -128,7 +158,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, near_min_words: int = 1
 
     Earlier means a smaller doc_id, then a smaller line number. Equal lines
     repeat each other if they have ``min_chars`` characters; lines of
-    ``near_min_words`` words also if one word is inserted, deleted or replaced.
+    ``near_min_words`` words also if one word is inserted, deleted or replaced. A line that
+    goes for this reason doesn't make others go.
     White space at a line's ends doesn't count.
     """
     lines = saved(line_table(docs, min_chars, near_min_words), "lines")

@@ -76,6 +76,7 @@ class ToxicityModel:
         self.number = {term: at for at, term in enumerate(terms)}
         self.terms, self.idf, self.neighbours = terms, idf, neighbours
         self.memo: WordMemo | None = None
+        self.tells_apart = {x[1] for x in examples} == {0, 1}
         plain = [x for x in examples if not x[3]]
         # Examples with the same heaviest term stand together, which keeps the bounds of blocks tight.
         spoken = sorted((x for x in examples if x[3]), key=lambda x: (max(x[3], key=lambda t: (idf[t], t)), x[0]))
@@ -208,7 +209,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose score is below ``threshold``."""
+    """The rows of ``docs``, with all their columns, whose score is below ``threshold``.
+
+    A model without examples of both labels can't tell texts apart, so all rows stay.
+    """
+    if not model.tells_apart:
+        return docs
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array([model.score(text)[0] < threshold for text in batch["text"].to_pylist()],

@@ -29,8 +29,8 @@ def expected(docs, min_chars=20, near_min_words=10):
             near = any(line.strip() == other.strip() or (
                 min(len(words), len(other.split())) >= near_min_words and within_one_edit(words, other.split()))
                 for other in earlier)
-            earlier.append(line)
             if not near:
+                earlier.append(line)
                 kept.append(line)
         out[doc_id] = "\n".join(kept)
     return out
@@ -64,3 +64,13 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert deduplicate_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_removed_line_removes_no_other(spark):
+    words, docs = "one two three four five six seven eight nine ten eleven twelve".split(), []
+    for at in range(7):  # each line differs from the one before in one word
+        docs.append((at, " ".join(words)))
+        words[at] = "changed"
+    found = deduplicate_lines(spark.createDataFrame([(*doc, None) for doc in docs], SCHEMA)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == expected(docs)
+    assert [at for at, text in expected(docs).items() if text] == [0, 2, 4, 6]
