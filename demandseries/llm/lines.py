@@ -125,7 +125,7 @@ def _near_lines(candidates: DataFrame) -> DataFrame:
     only to lines that are undecided or go themselves are compared again, with the
     lines that are left. Each round decides at least the first of them, and mostly all.
     """
-    variants = _variants(candidates)
+    variants = saved(_variants(candidates), "near-line-variants")
     links = saved(_earlier_near(variants, candidates), "near-lines")
     gone = None
     while True:
