@@ -2,31 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandseries.llm.words import WordMemo, labelled_sample, word_forms
+from demandseries.llm.words import WordMemo, labelled_sample, sigmoid, word_forms
 
 BLOCK = 64
 
 
-def terms_of(word: str) -> tuple[str, ...]:
-    """Terms of a space-separated word: each lower-case part, and its beginnings.
-
-    The beginnings (4 and 5 letters, marked ``*``) let an inflected form count
-    that no labelled text has.
-    """
-    return tuple(term for part in word_forms(word)
-                 for term in ((part, part[:4] + "*", part[:5] + "*") if len(part) > 5 else (part, part[:4] + "*")))
-
-
 class BlockMaxIndex:
-    """Inverted index over unit vectors, in blocks of neighbouring examples.
+    """Inverted index over vectors of length 1 at most, in blocks of neighbouring examples.
 
     Each term has a posting list, sorted by example, and its largest weight in
     every block. The product of a query with these maxima bounds the cosine of
@@ -68,74 +61,121 @@ class BlockMaxIndex:
         return examples, cosines
 
 
+class TextWeights:
+    """TF-IDF weights of the telling words of a text, as parts of the length of its whole vector.
+
+    The length counts every word of the text, so a single telling word weighs little in a long
+    text. ``idf`` has the words that stand in several examples; all others count as rare ones.
+    """
+
+    def __init__(self, telling: list[str], idf: dict[str, float], rare: float) -> None:
+        self.number = {word: at for at, word in enumerate(telling)}
+        self.squares = {word: value * value for word, value in idf.items()}
+        self.idf, self.rare = [idf[word] for word in telling], rare * rare
+        self.memo: WordMemo | None = None
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"memo": None}
+
+    def vector(self, text: str | None) -> dict[int, float]:
+        """The weight of each telling word, by its number."""
+        self.memo = self.memo or WordMemo(word_forms)
+        counts = Counter(chain.from_iterable(self.memo.of_text(text)))
+        found = counts.keys() & self.number.keys()
+        if not found:
+            return {}
+        squares, rare = self.squares, self.rare
+        length = math.sqrt(sum(squares.get(word, rare) * (1.0 if n == 1 else (1 + math.log(n)) ** 2)
+                               for word, n in counts.items()))
+        return {self.number[word]: (1 + math.log(counts[word])) * self.idf[self.number[word]] / length
+                for word in sorted(found)}
+
+
+class Calibration:
+    """Turns the votes for and against a label into its probability, by logistic regression."""
+
+    LEAST = 1e-3  # votes below this hardly differ from none
+
+    def __init__(self, votes: np.ndarray, labels: np.ndarray, weights: np.ndarray, ridge: float = 0.1) -> None:
+        x, share = self._inputs(votes), (weights @ labels + 0.5) / (weights.sum() + 1)
+        weights = weights / weights.mean() if len(weights) else weights
+        self.factors, penalty = np.array([np.log(share / (1 - share)), 0.0, 0.0]), ridge * np.array([0, 1, 1])
+
+        def loss(factors: np.ndarray) -> float:
+            z = x @ factors
+            return weights @ (np.logaddexp(0, z) - labels * z) + penalty @ factors ** 2 / 2
+
+        for _ in range(30):  # Newton's method; a step that overshoots is halved
+            p = sigmoid(x @ self.factors)
+            slope = x.T @ (weights * (labels - p)) - penalty * self.factors
+            bend = (x * (weights * p * (1 - p))[:, None]).T @ x + np.diag(penalty + 1e-6)
+            step, now = np.linalg.solve(bend, slope), loss(self.factors)
+            while loss(self.factors + step) > now and np.abs(step).max() > 1e-9:
+                step = step / 2
+            self.factors = self.factors + step
+
+    def _inputs(self, votes: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(votes)), np.log1p(votes / self.LEAST)])
+
+    def probability(self, votes: np.ndarray) -> np.ndarray:
+        return sigmoid(self._inputs(votes) @ self.factors)
+
+
 class ToxicityModel:
-    """Labelled examples as TF-IDF vectors over telling terms, with a search index."""
+    """Labelled examples in a search index, and what the votes of the nearest ones mean.
+
+    ``examples`` are (id, label, rows that it stands for, vector). A quarter of them is first
+    held back to calibrate the votes, and then joins the index.
+    """
 
-    def __init__(self, terms: list[str], idf: np.ndarray, examples: list[tuple[int, int, float, dict[int, int]]],
+    def __init__(self, weights: TextWeights, examples: list[tuple[int, int, float, dict[int, float]]],
                  neighbours: int) -> None:
-        self.number = {term: at for at, term in enumerate(terms)}
-        self.terms, self.idf, self.neighbours = terms, idf, neighbours
-        self.memo: WordMemo | None = None
+        self.weights, self.neighbours = weights, neighbours
         self.tells_apart = {x[1] for x in examples} == {0, 1}
-        plain = [x for x in examples if not x[3]]
-        # Examples with the same heaviest term stand together, which keeps the bounds of blocks tight.
-        spoken = sorted((x for x in examples if x[3]), key=lambda x: (max(x[3], key=lambda t: (idf[t], t)), x[0]))
+        held = [x for x in examples if crc32(str(x[0]).encode()) // 64 % 4 == 0]
+        self._index([x for x in examples if crc32(str(x[0]).encode()) // 64 % 4])
+        votes = np.array([self.votes(x[3])[0] for x in held]).reshape(-1, 2)
+        self.calibration = Calibration(votes, np.array([x[1] for x in held], float), np.array([x[2] for x in held]))
+        self._index(examples)
+
+    def _index(self, examples: list[tuple[int, int, float, dict[int, float]]]) -> None:
+        # Examples with the same heaviest word stand together, which keeps the bounds of blocks tight.
+        spoken = sorted((x for x in examples if x[3]), key=lambda x: (max(x[3], key=lambda t: (x[3][t], t)), x[0]))
         self.ids = np.array([x[0] for x in spoken], np.int64)
-        self.labels = np.array([x[1] for x in spoken], float)
-        self.example_weights = np.array([x[2] for x in spoken], float)
-        self.index = BlockMaxIndex([self.vector(x[3]) for x in spoken], len(terms))
-        total = sum(x[2] for x in examples)
-        self.prior = (sum(x[1] * x[2] for x in examples) + 0.5) / (total + 1)
-        self.plain_score = (sum(x[1] * x[2] for x in plain) + self.prior) / (sum(x[2] for x in plain) + 1)
+        self.labels = np.array([x[1] for x in spoken], np.int64)
+        self.index = BlockMaxIndex([x[3] for x in spoken], len(self.weights.number))
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"memo": None}
+    def votes(self, vector: dict[int, float]) -> tuple[np.ndarray, list[int]]:
+        """Summed cosines of the nearest clean and toxic examples, and the ids of the toxic ones."""
+        if not vector:
+            return np.zeros(2), []
+        near, cosines = self.index.nearest(vector, self.neighbours)
+        return (np.bincount(self.labels[near], cosines, minlength=2), self.ids[near[self.labels[near] == 1]].tolist())
+
+    def score(self, texts: list[str | None]) -> tuple[np.ndarray, list[list[int]]]:
+        """Probability of the toxic label for each text, and up to five examples that say so."""
+        found = [self.votes(self.weights.vector(text)) for text in texts]
+        return (self.calibration.probability(np.array([votes for votes, _ in found]).reshape(-1, 2)),
+                [ids[:5] for _, ids in found])
 
-    def counts(self, text: str | None) -> dict[int, int]:
-        """How often the model's terms stand in a text."""
-        if self.memo is None:
-            number = self.number  # without self, so that a task's memory is free when it ends
-            self.memo = WordMemo(lambda word: tuple(number[t] for t in terms_of(word) if t in number))
-        return Counter(term for found in filter(None, self.memo.of_text(text)) for term in found)
-
-    def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        weights = {term: (1 + np.log(n)) * self.idf[term] for term, n in counts.items()}
-        norm = np.sqrt(sum(w * w for w in weights.values()))
-        return {term: w / norm for term, w in weights.items()}
-
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Probability of the toxic label, and the ids of the examples that say so.
-
-        Each neighbour votes with its cosine and with the number of labelled rows
-        it stands for. The share of toxic labels overall votes as well, with the
-        weight of one neighbour, so a thin vote stays near it.
-        """
-        counts = self.counts(text)
-        if not counts:
-            return self.plain_score, []
-        near, cosines = self.index.nearest(self.vector(counts), self.neighbours)
-        votes = cosines * self.example_weights[near]
-        base = float(np.mean(self.example_weights[near])) if len(near) else 1.0
-        score = (votes @ self.labels[near] + base * self.prior) / (votes.sum() + base)
-        return float(score), self.ids[near[self.labels[near] == 1]][:5].tolist()
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """Terms that stand mostly in toxic examples, by the likelihood-ratio test."""
+
+def _known_words(examples: DataFrame, least: int) -> tuple[list[str], list[str]]:
+    """Words that stand in at least ``least`` examples, and those that tell toxic from clean ones.
+
+    A telling word stands mostly in toxic examples, by the likelihood-ratio test.
+    """
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, memo = (Counter(), Counter()), WordMemo(terms_of, max_kept=50_000)
+        seen, memo = (Counter(), Counter()), WordMemo(word_forms, max_kept=50_000)
         for batch in batches:
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-                seen[label].update({term for found in memo.of_text(text) for term in found})
-        terms = list(seen[0] | seen[1])
-        yield pa.record_batch([pa.array(terms, pa.string()), pa.array([seen[0][t] for t in terms], pa.int64()),
-                               pa.array([seen[1][t] for t in terms], pa.int64())], ["term", "clean", "toxic"])
+                seen[label].update(set(chain.from_iterable(memo.of_text(text))))
+        words = list(seen[0] | seen[1])
+        yield pa.record_batch([pa.array(words, pa.string()), pa.array([seen[0][t] for t in words], pa.int64()),
+                               pa.array([seen[1][t] for t in words], pa.int64())], ["word", "clean", "toxic"])
 
     sizes = {row["label"]: row["n"] for row in examples.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
-        return []
-    found = (examples.select("text", "label").mapInArrow(presence, "term string, clean long, toxic long")
-             .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+        return [], []
     both = F.col("clean") + F.col("toxic")
     toxic_share = sizes[1] / (sizes[0] + sizes[1])
 
@@ -143,65 +183,71 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         return F.when(n > 0, n * F.log(n / (both * share))).otherwise(0.0)
 
     ratio = 2 * (part(F.col("toxic"), toxic_share) + part(F.col("clean"), 1 - toxic_share))
-    # 15.1: a term without any bearing gets there once in 10,000 times.
-    telling = found.where((F.col("toxic") / sizes[1] > 10 * F.col("clean") / sizes[0]) & (ratio > 15.1))
-    return [row["term"] for row in telling.orderBy(ratio.desc(), "term").limit(max_terms).collect()]
+    # 15.1: a word without any bearing gets there once in 10,000 times.
+    telling = (F.col("toxic") / sizes[1] > 10 * F.col("clean") / sizes[0]) & (ratio > 15.1)
+    rows = (examples.select("text", "label").mapInArrow(presence, "word string, clean long, toxic long")
+            .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+            .where(both >= least).select("word", telling.alias("telling")).collect())
+    return sorted(row["word"] for row in rows), sorted(row["word"] for row in rows if row["telling"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 4000, max_terms: int = 2000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 4000, least_examples: int = 3,
                  neighbours: int = 15) -> ToxicityModel:
     """Fit on at most ``max_examples`` labelled documents of each label.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The examples choose at most
-    ``max_terms`` terms; how rare a term is, is counted over all of ``docs``.
-    Without examples of both labels every text gets the share of toxic labels.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). How rare a word is, is counted over all of
+    ``docs``; words in fewer than ``least_examples`` examples count as rare as one that stands in
+    a single example. Without examples of both labels every text gets the share of toxic labels.
     """
     sample = labelled_sample(labels, "toxic", max_examples)
     examples = (docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(sample), "doc_id")
                 .dropDuplicates(["doc_id"]))
-    terms = _telling_terms(examples, max_terms)
-    reader = ToxicityModel(terms, np.ones(len(terms)), [], neighbours)
+    words, telling = _known_words(examples, least_examples)
+    number = {word: at for at, word in enumerate(words)}
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, n = Counter(), 0
+        seen, n, memo = np.zeros(len(number) + 1, np.int64), 0, WordMemo(
+            lambda word: tuple(number[form] for form in word_forms(word) if form in number))
         for batch in batches:
             n += batch.num_rows
             for text in batch["text"].to_pylist():
-                seen.update(reader.counts(text).keys())
+                seen[list(set(chain.from_iterable(memo.of_text(text))))] += 1
         seen[-1] = n
-        yield pa.record_batch([pa.array(list(seen), pa.int32()), pa.array(list(seen.values()), pa.int64())],
-                              ["term", "n"])
+        found = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(found, pa.int32()), pa.array(seen[found], pa.int64())], ["word", "n"])
 
-    rarity = dict(docs.select("text").mapInArrow(frequencies, "term int, n long")
-                  .groupBy("term").agg(F.sum("n")).collect())
-    idf = np.array([np.log((1 + rarity.get(-1, 0)) / (1 + rarity.get(at, 0))) + 1 for at in range(len(terms))])
+    in_docs = dict(docs.select("text").mapInArrow(frequencies, "word int, n long")
+                   .groupBy("word").agg(F.sum("n")).collect())
+    n_docs = in_docs.get(len(words), 0)
+    idf = {word: math.log((1 + n_docs) / (1 + in_docs.get(at, 0))) + 1 for word, at in number.items()}
+    weights = TextWeights(telling, idf, rare=math.log(2 * max_examples) + 1)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [reader.counts(text) for text in batch["text"].to_pylist()]
+            found = [weights.vector(text) for text in batch["text"].to_pylist()]
             yield pa.record_batch([batch["doc_id"], batch["label"], batch["weight"],
-                                   pa.array([list(c) for c in counts], pa.list_(pa.int32())),
-                                   pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))],
-                                  ["doc_id", "label", "weight", "terms", "counts"])
+                                   pa.array([list(v) for v in found], pa.list_(pa.int32())),
+                                   pa.array([list(v.values()) for v in found], pa.list_(pa.float64()))],
+                                  ["doc_id", "label", "weight", "words", "parts"])
 
     rows = (examples.select("doc_id", "text", "label", "weight").mapInArrow(
-        vectors, "doc_id long, label int, weight double, terms array<int>, counts array<int>").collect())
-    known = [(r["doc_id"], r["label"], r["weight"], dict(zip(r["terms"], r["counts"], strict=True))) for r in rows]
-    return ToxicityModel(terms, idf, known, neighbours)
+        vectors, "doc_id long, label int, weight double, words array<int>, parts array<double>").collect())
+    known = sorted((r["doc_id"], r["label"], r["weight"], dict(zip(r["words"], r["parts"], strict=True))) for r in rows)
+    return ToxicityModel(weights, known, neighbours)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return ``doc_id``, ``score`` (0 to 1) and ``evidence`` for each row.
 
     ``evidence`` lists up to five toxic examples that are nearest. Null and empty
-    texts get the score of a text without any telling term. Other columns of
+    texts get the score of a text without any telling word. Other columns of
     ``docs`` are never read.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.score(text) for text in batch["text"].to_pylist()]
-            yield pa.record_batch([batch["doc_id"], pa.array([s for s, _ in found], pa.float64()),
-                                   pa.array([e for _, e in found], pa.list_(pa.int64()))],
+            scores, evidence = model.score(batch["text"].to_pylist())
+            yield pa.record_batch([batch["doc_id"], pa.array(scores, pa.float64()),
+                                   pa.array(evidence, pa.list_(pa.int64()))],
                                   ["doc_id", "score", "evidence"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
@@ -218,7 +264,6 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([model.score(text)[0] < threshold for text in batch["text"].to_pylist()],
-                                        pa.bool_()))
+            yield batch.filter(pa.array(model.score(batch["text"].to_pylist())[0] < threshold, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
