@@ -160,11 +160,12 @@ class QualityNetwork:
         return sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 6000) -> tuple[PooledTexts, QualityNetwork]:
+def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 6000) -> tuple[PooledTexts, QualityNetwork | None]:
     """Learn word vectors from all texts and the network from a bounded sample of labelled ones.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1); at most ``max_examples``
-    rows of each value are used, weighted so that they stand for all.
+    rows of each value are used, weighted so that they stand for all. Without
+    any labelled document there is no network.
     """
     pool = PooledTexts(word_vectors(docs))
 
@@ -178,19 +179,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 6000) ->
             .orderBy("doc_id", "text").select("text", "label", "weight")
             .mapInArrow(features, "label int, weight double, features array<float>").toArrow())
     if not rows.num_rows:
-        raise ValueError("there are no labelled documents to learn from")
+        return pool, None
     return pool, QualityNetwork(np.stack(rows["features"].to_numpy()), rows["label"].to_numpy(),
                                 rows["weight"].to_numpy())
 
 
-def score_quality(docs: DataFrame, pool: PooledTexts, network: QualityNetwork) -> DataFrame:
+def score_quality(docs: DataFrame, pool: PooledTexts, network: QualityNetwork | None) -> DataFrame:
     """Return ``doc_id`` and ``score`` (0 to 1, higher is better) for each row.
 
-    Null and empty texts are scored as texts without words. Other columns of
-    ``docs`` are never read.
+    Null and empty texts are scored as texts without words. Without a network
+    every score is 0.5. Other columns of ``docs`` are never read.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch["doc_id"], pa.array(network(pool(batch)).astype(float))], ["doc_id", "score"])
+            scores = network(pool(batch)).astype(float) if network else np.full(batch.num_rows, 0.5)
+            yield pa.record_batch([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
