@@ -11,7 +11,7 @@ from demandseries.plans.reuse import materialize
 from demandseries.session import new_work_dir
 from demandseries.sources.tables import read_order_lines
 from demandseries.sources.versions import Version, publish, read_parts, read_version, write_parts
-from demandseries.streaming.merge import SCHEMAS, merge_lines
+from demandseries.streaming.merge import changed_deliveries, merge_lines, table_of
 
 SCORES_SCHEMA = f"{KEY} string, mape_average double, mape_persistence double, rmse_average double, rmse_persistence double"
 
@@ -25,20 +25,12 @@ def _changed_series(spark: SparkSession, root: str, then: Version, now: Version)
     """Series with other lines in ``now`` than in ``then``: their new lines and the days of these.
 
     Only lines that can change a prepared series count: those with a quantity, needed inside
-    the calendar. Parts of the line table that both versions share aren't read.
+    the calendar. Parts of the line table that both versions share are read only for lines that changed.
     """
-    old_parts = then.parts.get("lines", {})
-    differing = [value for value, folder in now.parts.get("lines", {}).items() if old_parts.get(value) != folder]
-
-    def relevant(version: Version) -> DataFrame:
-        return (read_parts(spark, root, version, "lines", SCHEMAS["lines"], differing)
-                .where(F.col(KEY).isNotNull() & (F.col(VALUE) != 0) & F.col(DATE).between(CALENDAR_START, CALENDAR_END))
-                .select("line_id", "received_at", KEY, DATE))
-
-    delivery = ["line_id", "received_at"]
-    came = relevant(now).join(relevant(then), delivery, "left_anti").withColumn("came", F.lit(True))
-    went = relevant(then).join(relevant(now), delivery, "left_anti").withColumn("came", F.lit(False))
-    return (came.unionByName(went).groupBy(KEY, DATE).agg(F.count_if("came").alias("lines"))
+    came, went = (rows.where(F.col(KEY).isNotNull() & (F.col(VALUE) != 0) & F.col(DATE).between(CALENDAR_START, CALENDAR_END))
+                  .select(KEY, DATE) for rows in changed_deliveries(spark, root, then, now))
+    return (came.withColumn("came", F.lit(True)).unionByName(went.withColumn("came", F.lit(False)))
+            .groupBy(KEY, DATE).agg(F.count_if("came").alias("lines"))
             .groupBy(KEY).agg(F.sum("lines").alias("new_lines"), F.count_if(F.col("lines") > 0).alias("changed_days")))
 
 
@@ -57,7 +49,7 @@ def refresh_scores(spark: SparkSession, root: str) -> DataFrame:
     if changed.isEmpty():
         new = old
     else:
-        daily = read_parts(spark, root, now, "daily", SCHEMAS["daily"]).where("lines > 0").select(KEY, DATE, VALUE)
+        daily = table_of(spark, root, now, "daily").where("lines > 0").select(KEY, DATE, VALUE)
         new = materialize(P.baseline_scores(P.prepare_series(daily.join(changed.select(KEY), KEY, "left_semi"))), "new-scores")
         merged = old.join(changed.select(KEY), KEY, "left_anti").unionByName(new)
         parts = now.parts | {"scores": write_parts(merged, root, "scores", "'all'")}

@@ -70,6 +70,13 @@ def publish(spark: SparkSession, root: str, version: Version) -> None:
         raise OSError(f"could not publish version {version.number} of {root}")
 
 
+def write_part(rows: DataFrame, root: str, table: str) -> str:
+    """Write ``rows`` as one new part; returns its folder."""
+    folder = os.path.join("parts", f"{table}-{uuid.uuid4().hex}")
+    rows.write.parquet(os.path.join(root, folder))
+    return folder
+
+
 def write_parts(rows: DataFrame, root: str, table: str, part: str) -> dict[str, str]:
     """Write ``rows`` as new parts, one for each value of the expression ``part``; returns their folders by value.
 
@@ -92,9 +99,3 @@ def read_parts(spark: SparkSession, root: str, version: Version, table: str, sch
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*(os.path.join(root, folder) for folder in folders))
-
-
-def values_of(rows: DataFrame, part: str) -> list[str]:
-    """The values of ``part`` among ``rows``, as ``write_parts`` names them."""
-    found = rows.select(F.coalesce(F.expr(part).cast("string"), F.lit(NO_VALUE)).alias("value")).distinct()
-    return [row.value for row in found.collect()]

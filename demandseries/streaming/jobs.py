@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the order-line and correction feeds.
 
-Sources are Parquet folders read as file streams (one file per trigger by
-default). Every batch is merged into a store of versioned tables (``merge.py``), and
+Sources are Parquet folders read as file streams: one file per batch by default, or, to
+catch up with a long feed, batches of a given size. Every batch is merged into a store of versioned tables (``merge.py``), and
 readers see it as soon as its version is published. Each job keeps its progress
 below the store, so a restarted job resumes where it stopped.
 """
@@ -12,6 +12,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from demandseries.sources.tables import CORRECTIONS_SCHEMA, ORDER_LINES_SCHEMA
 from demandseries.streaming.merge import merge_corrections, merge_lines
@@ -22,17 +23,17 @@ def stream_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, name + "{.parquet,}")
 
 
-def read_line_stream(spark: SparkSession, base_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(ORDER_LINES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(stream_path(base_dir, "order_lines")))
+def _read(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None) -> DataFrame:
+    bound = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {"maxFilesPerTrigger": 1}
+    return spark.readStream.schema(schema).options(**bound).parquet(path)
 
 
-def read_correction_stream(spark: SparkSession, base_dir: str,
-                           files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(CORRECTIONS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(stream_path(base_dir, "line_corrections")))
+def read_line_stream(spark: SparkSession, base_dir: str, batch_bytes: int | None = None) -> DataFrame:
+    return _read(spark, stream_path(base_dir, "order_lines"), ORDER_LINES_SCHEMA, batch_bytes)
+
+
+def read_correction_stream(spark: SparkSession, base_dir: str, batch_bytes: int | None = None) -> DataFrame:
+    return _read(spark, stream_path(base_dir, "line_corrections"), CORRECTIONS_SCHEMA, batch_bytes)
 
 
 def _run(stream: DataFrame, merge: Callable[[DataFrame, int], None], progress: str) -> None:
@@ -41,17 +42,18 @@ def _run(stream: DataFrame, merge: Callable[[DataFrame, int], None], progress: s
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def stream_lines(spark: SparkSession, base_dir: str, root: str) -> None:
+def stream_lines(spark: SparkSession, base_dir: str, root: str, batch_bytes: int | None = None) -> None:
     """Merge the line feed into the store: lines, daily demand and arrivals.
 
     No state is held between batches. A batch is compared with the stored lines
     of the same ids, so a repeated delivery is recognised however late it comes.
+    ``batch_bytes`` puts files together into batches of about that size.
     """
-    _run(read_line_stream(spark, base_dir), lambda batch, number: merge_lines(batch, root, number),
+    _run(read_line_stream(spark, base_dir, batch_bytes), lambda batch, number: merge_lines(batch, root, number),
          os.path.join(root, "progress", "lines"))
 
 
-def stream_corrections(spark: SparkSession, base_dir: str, root: str) -> None:
+def stream_corrections(spark: SparkSession, base_dir: str, root: str, batch_bytes: int | None = None) -> None:
     """Merge the correction feed into the line table of the store."""
-    _run(read_correction_stream(spark, base_dir), lambda batch, number: merge_corrections(batch, root),
+    _run(read_correction_stream(spark, base_dir, batch_bytes), lambda batch, number: merge_corrections(batch, root),
          os.path.join(root, "progress", "corrections"))

@@ -6,8 +6,10 @@ The store holds the tables
 * ``daily``: demand and lines per series key and need day,
 * ``arrivals``: the volume of the feed per arrival day (see ``reports.arrival_volume``).
 
-Each merge reads and rewrites only the parts that it touches and publishes the
-changes of all tables as one version. The order of arrival doesn't matter, and merging
+A merge only adds parts: lines that are new, later states of lines that the store has, and what
+these add to the sums of the other tables. So its work grows with the merged rows, apart from one look at
+the ids and times of the stored lines. Reading a table puts its parts together. The changes of
+all tables are published as one version. The order of arrival doesn't matter, and merging
 the same rows again changes nothing, so a merge that was stopped is simply repeated.
 """
 
@@ -17,61 +19,95 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandseries.functions.parsing import parse_need_date
+from demandseries.operators.joins import join_small
 from demandseries.operators.lines import clean_lines, latest_corrections
 from demandseries.operators.series import DATE, KEY, VALUE
-from demandseries.sources.versions import Version, publish, read_parts, read_version, values_of, write_parts
-
-# Lines whose ids lie in one span of this length share a part of the line table.
-LINES_PER_PART = 5_000_000
+from demandseries.sources.versions import Version, publish, read_parts, read_version, write_part
 
 # A line is on time if it arrives at most this many days after its need date.
 ON_TIME_DAYS = 30
 
 DELIVERY = f"{KEY} string, {DATE} date, {VALUE} double, received_at timestamp_ntz"
-CORRECTION = "correction_id long, corrected_at timestamp_ntz, corrected_demand double"
+CORRECTION = "correction_id long, corrected_at timestamp_ntz, corrected_demand double, correction_ids array<long>"
 SCHEMAS = {
-    "lines": f"line_id long, {DELIVERY}, {CORRECTION}, correction_ids array<long>",
+    # ``known_at`` is the time of the stored delivery that a row precedes; such a row stands in ``changes`` too.
+    "lines": f"line_id long, {DELIVERY}, known_at timestamp_ntz",
+    "changes": f"line_id long, {DELIVERY}, {CORRECTION}, merged long",
     "daily": f"{KEY} string, {DATE} date, {VALUE} double, lines long, on_time_demand double, on_time_lines long",
     "arrivals": "arrival_day date, rows long, new_lines long, bad_date long, late long, demand double",
 }
-_ID_SPAN = f"floor(line_id / {LINES_PER_PART})"
-_MONTH = f"cast(date_trunc('month', {DATE}) as date)"
+SUM_KEYS = {"daily": [KEY, DATE], "arrivals": ["arrival_day"]}
 
 
 def stored_table(spark: SparkSession, root: str, table: str, version: int | None = None) -> DataFrame:
     """One table of the store, as of the last or an earlier version."""
-    return read_parts(spark, root, read_version(spark, root, version), table, SCHEMAS[table])
+    return table_of(spark, root, read_version(spark, root, version), table)
+
 
+def table_of(spark: SparkSession, root: str, version: Version, table: str) -> DataFrame:
+    """One table of the store, put together from the parts that ``version`` lists."""
+    if table == "lines":
+        return _lines(spark, root, version)
+    rows = read_parts(spark, root, version, table, SCHEMAS[table])
+    return _summed(rows, SUM_KEYS[table]) if len(version.parts.get(table, {})) > 1 else rows
 
-def _new_deliveries(rows: DataFrame, root: str, version: Version) -> DataFrame:
-    """Lines that the store lacks or holds from a later delivery, with the stored delivery as ``old``."""
-    arrived = (clean_lines(rows).select("line_id", KEY, F.col("need_date").alias(DATE), F.col("demand").alias(VALUE),
-                                        "received_at").checkpoint())
-    spans = values_of(arrived, _ID_SPAN) if "lines" in version.parts else []
-    stored = read_parts(rows.sparkSession, root, version, "lines", SCHEMAS["lines"], spans)
-    old = stored.select("line_id", F.struct(*stored.columns[1:]).alias("old"))
-    return (arrived.join(old, "line_id", "left")
-            .where(F.col("old").isNull() | (F.col("received_at") < F.col("old.received_at"))).checkpoint())
 
+def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
-def _replaced_lines(changed: DataFrame, root: str, version: Version) -> dict[str, str]:
-    """Write the parts of the line table that ``changed`` touches, with its rows in place of the stored ones."""
-    touched = values_of(changed, _ID_SPAN)
-    if not touched:
-        return {}
-    stored = read_parts(changed.sparkSession, root, version, "lines", SCHEMAS["lines"], touched)
-    kept = stored.join(changed.select("line_id"), "line_id", "left_anti")
-    return write_parts(changed.select(stored.columns).unionByName(kept), root, "lines", _ID_SPAN)
 
+def _lines(spark: SparkSession, root: str, version: Version) -> DataFrame:
+    """The last state of each line."""
+    first = read_parts(spark, root, version, "lines", SCHEMAS["lines"]).where("known_at is null").drop("known_at")
+    changes = read_parts(spark, root, version, "changes", SCHEMAS["changes"])
+    if not version.parts.get("changes"):
+        return first.unionByName(changes.drop("merged"), allowMissingColumns=True)
+    last = (changes.groupBy("line_id").agg(F.max_by(F.struct(*changes.columns), "merged").alias("last"))
+            .select("last.*").drop("merged"))
+    return join_small(first, last.select("line_id"), "line_id", "left_anti").unionByName(last, allowMissingColumns=True)
 
-def _summed(changes: DataFrame, keys: list[str], root: str, version: Version, table: str, part: str) -> dict[str, str]:
-    """Add ``changes`` to the stored rows of the same keys and write the parts they touch."""
-    touched = values_of(changes, part)
-    if not touched:
-        return {}
-    stored = read_parts(changes.sparkSession, root, version, table, SCHEMAS[table], touched)
-    sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
-    return write_parts(stored.unionByName(changes.select(stored.columns)).groupBy(*keys).agg(*sums), root, table, part)
+
+def changed_deliveries(spark: SparkSession, root: str, then: Version, now: Version) -> tuple[DataFrame, DataFrame]:
+    """Deliveries that count in ``now`` but not in ``then``, and those that count only in ``then``.
+
+    Reads the parts that ``now`` has in addition, and of the others only the lines that these change.
+    """
+    newer = Version(now.number, {table: {value: folder for value, folder in parts.items() if value not in then.parts.get(table, {})}
+                                 for table, parts in now.parts.items()})
+    came = _lines(spark, root, newer)
+    changes = read_parts(spark, root, newer, "changes", SCHEMAS["changes"])
+    if not newer.parts.get("changes"):
+        return came, came.limit(0)
+    went = join_small(_lines(spark, root, then), changes.select("line_id").distinct(), "line_id", "left_semi")
+    delivery = ["line_id", "received_at"]  # a correction leaves both as they are
+    return (join_small(came, went.select(delivery), delivery, "left_anti"),
+            went.join(came.select(delivery), delivery, "left_anti"))
+
+
+def _with(version: Version, parts: dict[str, str], notes: dict | None = None) -> Version:
+    """The version after ``version``, with one more part of some tables."""
+    number = version.number + 1
+    tables = {table: version.parts.get(table, {}) | ({str(number): parts[table]} if table in parts else {})
+              for table in version.parts | parts}
+    return Version(number, tables, version.notes if notes is None else notes)
+
+
+def _write_lines(rows: DataFrame, root: str, version: Version) -> dict[str, str]:
+    """Write the deliveries that the store lacks or holds from a later time."""
+    spark, number = rows.sparkSession, version.number + 1
+    arrived = clean_lines(rows).select("line_id", KEY, F.col("need_date").alias(DATE), F.col("demand").alias(VALUE), "received_at")
+    stored = _lines(spark, root, version)
+    if version.parts.get("lines"):
+        known = stored.select("line_id", F.col("received_at").alias("known_at"))
+        arrived = arrived.join(known, "line_id", "left").where("known_at is null or received_at < known_at")
+    parts = {"lines": write_part(arrived, root, "lines")}
+    earlier = (read_parts(spark, root, _with(version, parts), "lines", SCHEMAS["lines"], [str(number)])
+               .where("known_at is not null").drop("known_at"))
+    if not earlier.isEmpty():
+        corrected = stored.select("line_id", *(name for name in stored.columns if name not in earlier.columns))
+        changes = join_small(corrected, earlier, "line_id").withColumn("merged", F.lit(number).cast("long"))
+        parts["changes"] = write_part(changes, root, "changes")
+    return parts
 
 
 def merge_lines(rows: DataFrame, root: str, batch: int | None = None) -> None:
@@ -85,27 +121,26 @@ def merge_lines(rows: DataFrame, root: str, batch: int | None = None) -> None:
     version = read_version(spark, root)
     if batch is not None and batch <= version.notes.get("lines_batch", -1):
         return
-    changed = _new_deliveries(rows, root, version)
-    lines = _replaced_lines(changed.select("*", *(F.col(f"old.{name}") for name in (
-        "correction_id", "corrected_at", "corrected_demand", "correction_ids"))), root, version)
+    parts = _write_lines(rows, root, version)
 
     # What each line adds, less what its stored delivery had added.
-    delivery = [KEY, DATE, VALUE, "received_at"]
-    signed = (changed.select(*delivery, F.lit(1).alias("sign")).unionByName(
-        changed.where("old is not null").select(*(F.col(f"old.{name}") for name in delivery), F.lit(-1).alias("sign"))))
+    came, went = changed_deliveries(spark, root, version, _with(version, parts))
+    signed = came.withColumn("sign", F.lit(1))
+    if "changes" in parts:
+        signed = signed.unionByName(went.withColumn("sign", F.lit(-1)))
     on_time = F.when(F.datediff(F.col("received_at").cast("date"), DATE) <= ON_TIME_DAYS, F.col("sign")).otherwise(0)
     by_day = signed.groupBy(KEY, DATE).agg(
         F.sum(F.col(VALUE) * F.col("sign")).alias(VALUE), F.sum("sign").alias("lines"),
         F.sum(F.col(VALUE) * on_time).alias("on_time_demand"), F.sum(on_time).alias("on_time_lines"))
-    parts = {"lines": lines, "daily": _summed(by_day, [KEY, DATE], root, version, "daily", _MONTH)}
+    parts["daily"] = write_part(by_day, root, "daily")
 
     notes = dict(version.notes)
     if batch is not None:
         notes["lines_batch"] = batch
-        parts["arrivals"] = _summed(_arrivals(rows, signed), ["arrival_day"], root, version, "arrivals", "'all'")
+        parts["arrivals"] = write_part(_summed(_arrivals(rows, signed), SUM_KEYS["arrivals"]), root, "arrivals")
     last = rows.agg(F.date_format(F.max("received_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
     notes["last_received_at"] = max(filter(None, (last, notes.get("last_received_at"))), default=None)
-    _publish_next(spark, root, version, parts, notes)
+    publish(spark, root, _with(version, parts, notes))
 
 
 def _arrivals(rows: DataFrame, signed: DataFrame) -> DataFrame:
@@ -130,22 +165,17 @@ def merge_corrections(corrections: DataFrame, root: str) -> None:
     version = read_version(spark, root)
     ids = corrections.groupBy("line_id").agg(F.collect_set("correction_id").alias("new_ids"))
     latest = (latest_corrections(corrections).join(ids, "line_id")
-              .select("line_id", "new_ids", F.struct("corrected_at", "correction_id", "corrected_demand").alias("new")).checkpoint())
-    stored = read_parts(spark, root, version, "lines", SCHEMAS["lines"], values_of(latest, _ID_SPAN))
+              .select("line_id", "new_ids", F.struct("corrected_at", "correction_id", "corrected_demand").alias("new")))
     held = F.coalesce("correction_ids", F.array().cast("array<long>"))
     old = F.when(F.col("correction_id").isNotNull(), F.struct("corrected_at", "correction_id", "corrected_demand"))
-    changed = (stored.join(latest, "line_id").where(F.size(F.array_except("new_ids", held)) > 0)
+    changed = (_lines(spark, root, version).join(latest, "line_id").where(F.size(F.array_except("new_ids", held)) > 0)
                .withColumn("winner", F.greatest(old, "new"))
                .select("line_id", KEY, DATE, VALUE, "received_at", "winner.correction_id", "winner.corrected_at",
-                       "winner.corrected_demand", F.array_union(held, "new_ids").alias("correction_ids")).checkpoint())
-    lines = _replaced_lines(changed, root, version)
-    if lines:
-        _publish_next(spark, root, version, {"lines": lines}, version.notes)
-
-
-def _publish_next(spark: SparkSession, root: str, version: Version, parts: dict[str, dict[str, str]], notes: dict) -> None:
-    merged = {table: version.parts.get(table, {}) | parts.get(table, {}) for table in version.parts | parts}
-    publish(spark, root, Version(version.number + 1, merged, notes))
+                       "winner.corrected_demand", F.array_union(held, "new_ids").alias("correction_ids"),
+                       F.lit(version.number + 1).cast("long").alias("merged")))
+    after = _with(version, {"changes": write_part(changed, root, "changes")})
+    if not read_parts(spark, root, after, "changes", SCHEMAS["changes"], [str(after.number)]).isEmpty():
+        publish(spark, root, after)
 
 
 def corrected_lines(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from demandseries.plans import series_queries as sq
 from demandseries.plans import stream_queries as stq
 from demandseries.session import new_work_dir
 from demandseries.sources import versions
-from demandseries.sources.tables import CORRECTIONS_SCHEMA, ORDER_LINES_SCHEMA, read_order_lines
+from demandseries.sources.tables import CORRECTIONS_SCHEMA, ORDER_LINES_SCHEMA, read_corrections, read_order_lines
 from demandseries.streaming import jobs, merge
 
 
@@ -31,6 +31,7 @@ def feed(spark, sf0001, tmp_path_factory):
                .withColumn("received_at", F.col("received_at") + F.expr("make_dt_interval(0, 1) * ((line_id % 3) - 1)"))
                .where("line_id % 3 <> 1"))
     lines.unionByName(altered).repartition(4, "received_at").write.parquet(os.path.join(root, "order_lines.parquet"))
+    read_corrections(spark, sf0001).repartition(3).write.parquet(os.path.join(root, "line_corrections.parquet"))
     return root
 
 
@@ -56,6 +57,29 @@ def test_streamed_tables_equal_batch_whatever_the_order(spark, feed):
     assert rows(merge.stored_table(spark, root, "arrivals")) == before
 
 
+def test_a_long_feed_is_merged_in_few_batches_that_only_add_parts(spark, feed):
+    root = new_work_dir(spark, "test-store")
+    jobs.stream_lines(spark, feed, root)
+    kept = [versions.read_version(spark, root, number).parts["lines"].items() for number in range(1, 5)]
+    assert all(before < after for before, after in zip(kept, kept[1:]))
+    together = new_work_dir(spark, "test-store")
+    jobs.stream_lines(spark, feed, together, 1 << 30)
+    assert len(versions.published_versions(spark, together)) == 1
+    for table in ("lines", "arrivals"):
+        columns = merge.stored_table(spark, root, table).columns
+        assert rows(merge.stored_table(spark, together, table), *columns) == rows(merge.stored_table(spark, root, table))
+
+
+@pytest.mark.parametrize(("query", "merges"), [
+    (stq.streaming_arrival_monitor, 1),
+])
+def test_small_files_are_merged_together(spark, feed, monkeypatch, query, merges):
+    root = new_work_dir(spark, "test-store")
+    monkeypatch.setattr(stq, "new_work_dir", lambda *args: root)
+    assert query(spark, feed).count() > 0
+    assert len(versions.published_versions(spark, root)) == merges
+
+
 def test_a_merge_stopped_halfway_loses_nothing(spark, sf0001, monkeypatch):
     root = new_work_dir(spark, "test-store")
     lines = read_order_lines(spark, sf0001)
@@ -103,7 +127,6 @@ def test_corrections_are_merged_into_the_line_table(spark):
 
 
 def test_corrected_lines_equal_a_join(spark, sf001):
-    from demandseries.sources.tables import read_corrections
     joined = apply_corrections(clean_lines(read_order_lines(spark, sf001)), read_corrections(spark, sf001))
     assert rows(lq.apply_line_corrections(spark, sf001), "line_id", VALUE, "correction_id") == \
         rows(joined, "line_id", "demand", "correction_id")
