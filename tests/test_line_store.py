@@ -76,6 +76,7 @@ def test_a_long_feed_is_merged_in_few_batches_that_only_add_parts(spark, feed):
     (stq.streaming_corrections_merge, 2),
     (stq.streaming_daily_demand, 1),
     (stq.streaming_daily_demand_on_time, 1),
+    (stq.streaming_top30_keys, 1),
 ])
 def test_small_files_are_merged_together(spark, feed, monkeypatch, query, merges):
     root = new_work_dir(spark, "test-store")
