@@ -47,3 +47,14 @@ def test_components_of_a_chain_and_a_star(spark):
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {i: 1 for i in range(1, 31)} | {i: 100 for i in range(100, 130)}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_no_table_is_sent_to_all_executors_through_the_driver(spark, capsys):
+    # Made-up texts, so few that Spark would broadcast them by itself.
+    docs = spark.createDataFrame([(i, f"made up text {i // 2}") for i in range(8)], "doc_id long, text string")
+    groups = simhash_near_duplicates(docs)
+    assert groups.count() == 8
+    groups.explain()
+    links = fingerprint_links(groups.selectExpr("doc_id as node", "doc_id as fingerprint"))
+    links.explain()
+    assert "SortMergeJoin" in (plans := capsys.readouterr().out) and "Broadcast" not in plans
