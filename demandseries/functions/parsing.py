@@ -36,6 +36,10 @@ PARENTHESES_NUMBER = r"^\(\s*([+-]?(\d+\.?\d*|\.\d+))\s*\)$"
 # What is removed around a date or quantity before it is read.
 WHITE_SPACE = " \t\n\r\f\v"
 
+# A need date in one of the layouts or a plain number, with the white space around it.
+NEED_DATE = rf"^[{WHITE_SPACE}]*({'|'.join(shape.strip('^$') for shape, _ in DATE_LAYOUTS)})[{WHITE_SPACE}]*$"
+PADDED_NUMBER = rf"^[{WHITE_SPACE}]*{PLAIN_NUMBER.strip('^$')}[{WHITE_SPACE}]*$"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -45,11 +49,11 @@ def parse_quantity(text, parentheses: str = "null") -> Column:
     """Quantity text -> double (NULL when the text holds no leading number)."""
     if parentheses not in ("null", "negative", "absolute"):
         raise ValueError("parentheses must be 'null', 'negative' or 'absolute'")
-    t = F.btrim(_col(text), F.lit(WHITE_SPACE))
-    value = F.when(t.rlike(PLAIN_NUMBER), t).try_cast("double")
+    t = _col(text)
+    value = F.when(t.rlike(PADDED_NUMBER), t).try_cast("double")  # a cast skips the white space
     if parentheses == "null":
         return value
-    inner = F.regexp_extract(t, PARENTHESES_NUMBER, 1)
+    inner = F.regexp_extract(F.btrim(t, F.lit(WHITE_SPACE)), PARENTHESES_NUMBER, 1)
     amount = F.when(inner != "", inner).try_cast("double")
     if parentheses == "negative":
         amount = -amount
@@ -58,9 +62,9 @@ def parse_quantity(text, parentheses: str = "null") -> Column:
 
 def parse_need_date(text) -> Column:
     """Need-date text -> date; NULL for junk and impossible calendar dates."""
-    t = F.btrim(_col(text), F.lit(WHITE_SPACE))
-    return F.coalesce(*[F.when(t.rlike(shape), F.try_to_date(t, fmt))
-                        for shape, fmt in DATE_LAYOUTS])
+    t = _col(text)
+    # A cast skips the white space around a date. It reads both layouts once they share a separator.
+    return F.when(t.rlike(NEED_DATE), F.replace(t, F.lit("/"), F.lit("-"))).try_cast("date")
 
 
 def series_key(*parts) -> Column:
