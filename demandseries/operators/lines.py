@@ -12,6 +12,11 @@ CLEAN_LINE_COLUMNS = ["line_id", "model_key", "product_code", "warehouse",
                       "date_ok", "demand_ok"]
 
 
+def numbered_deliveries(lines: DataFrame, name: str) -> DataFrame:
+    """All rows with the number of the delivery of their ``line_id``, from 1 for the earliest, in column ``name``."""
+    return lines.withColumn(name, F.row_number().over(Window.partitionBy("line_id").orderBy("received_at")))
+
+
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """One row per ``line_id``: the earliest delivery.
 
@@ -21,10 +26,7 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     dropped map-side, then one hash exchange on ``line_id`` (no skew: a line id
     holds only its own deliveries).
     """
-    w = Window.partitionBy("line_id").orderBy("received_at")
-    return (lines.withColumn("_delivery", F.row_number().over(w))
-                 .filter(F.col("_delivery") == 1)
-                 .drop("_delivery"))
+    return numbered_deliveries(lines, "_delivery").filter(F.col("_delivery") == 1).drop("_delivery")
 
 
 def parse_lines(lines: DataFrame, parentheses: str = "null") -> DataFrame:

@@ -6,8 +6,8 @@ The store holds the tables
 * ``daily``: demand and lines per series key and need day,
 * ``arrivals``: the volume of the feed per arrival day (see ``reports.arrival_volume``).
 
-A merge only adds parts: lines that are new, later states of lines that the store has, and what
-these add to the sums of the other tables. So its work grows with the merged rows, apart from one look at
+A merge only adds parts: the merged deliveries, later states of lines that the store has, and what
+these add to the sums of the other tables. It reads and parses the merged rows once; the sums come from the written part. So its work grows with the merged rows, apart from one look at
 the ids and times of the stored lines. Reading a table puts its parts together. The changes of
 all tables are published as one version. The order of arrival doesn't matter, and merging
 the same rows again changes nothing, so a merge that was stopped is simply repeated.
@@ -18,9 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandseries.functions.parsing import parse_need_date
 from demandseries.operators.joins import join_small
-from demandseries.operators.lines import clean_lines, latest_corrections
+from demandseries.operators.lines import latest_corrections, numbered_deliveries, parse_lines
 from demandseries.operators.series import DATE, KEY, VALUE
 from demandseries.sources.versions import Version, publish, read_parts, read_version, write_part
 
@@ -30,8 +29,9 @@ ON_TIME_DAYS = 30
 DELIVERY = f"{KEY} string, {DATE} date, {VALUE} double, received_at timestamp_ntz"
 CORRECTION = "correction_id long, corrected_at timestamp_ntz, corrected_demand double, correction_ids array<long>"
 SCHEMAS = {
-    # ``known_at`` is the time of the stored delivery that a row precedes; such a row stands in ``changes`` too.
-    "lines": f"line_id long, {DELIVERY}, known_at timestamp_ntz",
+    # All deliveries. ``repeated`` is true for those that come after another one of their line, else null. ``known_at``
+    # is the time of the line's delivery in earlier parts; a row that precedes it stands in ``changes`` too.
+    "lines": f"line_id long, {DELIVERY}, known_at timestamp_ntz, repeated boolean",
     "changes": f"line_id long, {DELIVERY}, {CORRECTION}, merged long",
     "daily": f"{KEY} string, {DATE} date, {VALUE} double, lines long, on_time_demand double, on_time_lines long",
     "arrivals": "arrival_day date, rows long, new_lines long, bad_date long, late long, demand double",
@@ -58,7 +58,8 @@ def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def _lines(spark: SparkSession, root: str, version: Version) -> DataFrame:
     """The last state of each line."""
-    first = read_parts(spark, root, version, "lines", SCHEMAS["lines"]).where("known_at is null").drop("known_at")
+    first = (read_parts(spark, root, version, "lines", SCHEMAS["lines"])
+             .where("known_at is null and repeated is null").drop("known_at", "repeated"))
     changes = read_parts(spark, root, version, "changes", SCHEMAS["changes"])
     if not version.parts.get("changes"):
         return first.unionByName(changes.drop("merged"), allowMissingColumns=True)
@@ -93,16 +94,18 @@ def _with(version: Version, parts: dict[str, str], notes: dict | None = None) ->
 
 
 def _write_lines(rows: DataFrame, root: str, version: Version) -> dict[str, str]:
-    """Write the deliveries that the store lacks or holds from a later time."""
+    """Write all deliveries, and the new state of lines that the store holds from a later time."""
     spark, number = rows.sparkSession, version.number + 1
-    arrived = clean_lines(rows).select("line_id", KEY, F.col("need_date").alias(DATE), F.col("demand").alias(VALUE), "received_at")
+    parsed = parse_lines(rows).select("line_id", KEY, F.col("need_date").alias(DATE), F.col("demand").alias(VALUE), "received_at")
+    arrived, repeated = numbered_deliveries(parsed, "delivery"), F.col("delivery") > 1
     stored = _lines(spark, root, version)
     if version.parts.get("lines"):
         known = stored.select("line_id", F.col("received_at").alias("known_at"))
-        arrived = arrived.join(known, "line_id", "left").where("known_at is null or received_at < known_at")
-    parts = {"lines": write_part(arrived, root, "lines")}
+        arrived = arrived.join(known, "line_id", "left")
+        repeated |= F.col("known_at").isNotNull() & F.coalesce(F.col("received_at") >= F.col("known_at"), F.lit(True))
+    parts = {"lines": write_part(arrived.withColumn("repeated", F.when(repeated, True)).drop("delivery"), root, "lines")}
     earlier = (read_parts(spark, root, _with(version, parts), "lines", SCHEMAS["lines"], [str(number)])
-               .where("known_at is not null").drop("known_at"))
+               .where("known_at is not null and repeated is null").drop("known_at", "repeated"))
     if not earlier.isEmpty():
         corrected = stored.select("line_id", *(name for name in stored.columns if name not in earlier.columns))
         changes = join_small(corrected, earlier, "line_id").withColumn("merged", F.lit(number).cast("long"))
@@ -134,25 +137,31 @@ def merge_lines(rows: DataFrame, root: str, batch: int | None = None) -> None:
         F.sum(F.col(VALUE) * on_time).alias("on_time_demand"), F.sum(on_time).alias("on_time_lines"))
     parts["daily"] = write_part(by_day, root, "daily")
 
+    def added(table: str, schema: str) -> DataFrame:
+        return read_parts(spark, root, _with(version, parts), table, schema, [str(version.number + 1)])
+
     notes = dict(version.notes)
     if batch is not None:
         notes["lines_batch"] = batch
-        parts["arrivals"] = write_part(_summed(_arrivals(rows, signed), SUM_KEYS["arrivals"]), root, "arrivals")
-    last = rows.agg(F.date_format(F.max("received_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        parts["arrivals"] = write_part(_arrivals(added("lines", SCHEMAS["lines"]), signed), root, "arrivals")
+    times = added("lines" if batch is None else "arrivals", "received_at timestamp_ntz")
+    last = times.agg(F.date_format(F.max("received_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
     notes["last_received_at"] = max(filter(None, (last, notes.get("last_received_at"))), default=None)
     publish(spark, root, _with(version, parts, notes))
 
 
-def _arrivals(rows: DataFrame, signed: DataFrame) -> DataFrame:
-    """Volume of the feed per arrival day that newly merged deliveries add."""
-    day = F.col("received_at").cast("date").alias("arrival_day")
-    need, none = parse_need_date("order_date"), F.lit(0).cast("long")
-    late = F.datediff(F.col("received_at").cast("date"), need) > ON_TIME_DAYS
-    delivered = rows.groupBy(day).agg(F.count("*").alias("rows"), none.alias("new_lines"), F.count_if(need.isNull()).alias("bad_date"),
-                                      F.count_if(late).alias("late"), F.lit(0.0).alias("demand"))
+def _arrivals(deliveries: DataFrame, signed: DataFrame) -> DataFrame:
+    """Volume of the feed per arrival day that newly merged deliveries add, and the day's last ``received_at``."""
+    day, none = F.col("received_at").cast("date").alias("arrival_day"), F.lit(0).cast("long")
+    late = F.datediff(F.col("received_at").cast("date"), DATE) > ON_TIME_DAYS
+    delivered = deliveries.groupBy(day).agg(
+        F.count("*").alias("rows"), none.alias("new_lines"), F.count_if(F.col(DATE).isNull()).alias("bad_date"),
+        F.count_if(late).alias("late"), F.lit(0.0).alias("demand"), F.max("received_at").alias("received_at"))
     first = signed.groupBy(day).agg(none.alias("rows"), F.sum("sign").alias("new_lines"), none.alias("bad_date"), none.alias("late"),
                                     F.sum(F.col(VALUE) * F.col("sign")).alias("demand"))
-    return delivered.unionByName(first)
+    days = delivered.unionByName(first, allowMissingColumns=True)
+    sums = (F.sum(name).alias(name) for name in first.columns if name != "arrival_day")
+    return days.groupBy("arrival_day").agg(*sums, F.max("received_at").alias("received_at"))
 
 
 def merge_corrections(corrections: DataFrame, root: str) -> None:

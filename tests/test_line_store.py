@@ -85,6 +85,21 @@ def test_small_files_are_merged_together(spark, feed, monkeypatch, query, merges
     assert len(versions.published_versions(spark, root)) == merges
 
 
+def test_a_merge_reads_the_feed_once(spark, sf0001):
+    lines, read = read_order_lines(spark, sf0001), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    root, n_rows = new_work_dir(spark, "test-store"), lines.count()
+    for number in (1, 2):  # the second merge also compares with the stored lines
+        merge.merge_lines(lines.mapInArrow(counted, lines.schema), root, number)
+        assert read.value == number * n_rows
+    assert merge.stored_table(spark, root, "arrivals").agg(F.sum("rows")).first()[0] == 2 * n_rows
+
+
 def test_a_merge_stopped_halfway_loses_nothing(spark, sf0001, monkeypatch):
     root = new_work_dir(spark, "test-store")
     lines = read_order_lines(spark, sf0001)
