@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from demandseries.functions.parsing import parse_need_date, parse_quantity
 from demandseries.operators.approx import approx_days_per_key
 from demandseries.operators.reshape import pivot_wide
 from demandseries.operators.series import fill_calendar
@@ -16,6 +17,14 @@ DAY = dt.date(2014, 3, 1)
 DAILY = "model_key string, date date, order_demand double"
 
 
+def test_white_space_around_dates_and_quantities_is_skipped(spark):
+    texts = [" 2014/3/1\n", "\v2014-03-01\f", "2014-3-1", "2014/2/30", "2014/3-1", "2014-03", "\t+12.5\r", "12d", "1e3", "( 7 )", ""]
+    found = spark.createDataFrame([(text,) for text in texts], "text string").select(
+        "text", parse_need_date("text"), parse_quantity("text")).collect()
+    assert {r[0]: r[1] for r in found if r[1]} == {texts[0]: DAY, texts[1]: DAY}
+    assert {r[0]: r[2] for r in found if r[2] is not None} == {texts[6]: 12.5}
+
+
 def test_keys_without_a_day_in_the_calendar_keep_all_rows(spark):
     rows = [("a", DAY, 5.0), ("none", None, 1.0), ("late", dt.date(2019, 1, 1), 2.0), (None, DAY, 3.0)]
     filled = fill_calendar(spark.createDataFrame(rows, DAILY), "2014-02-27", "2014-03-02").collect()
