@@ -9,13 +9,13 @@ below the store, so a restarted job resumes where it stopped.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from demandseries.sources.tables import CORRECTIONS_SCHEMA, ORDER_LINES_SCHEMA
-from demandseries.streaming.merge import merge_corrections, merge_lines
+from demandseries.streaming.merge import SUM_KEYS, merge_corrections, merge_lines
 
 
 def stream_path(base_dir: str, name: str) -> str:
@@ -42,14 +42,15 @@ def _run(stream: DataFrame, merge: Callable[[DataFrame, int], None], progress: s
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def stream_lines(spark: SparkSession, base_dir: str, root: str, batch_bytes: int | None = None) -> None:
-    """Merge the line feed into the store: lines, daily demand and arrivals.
+def stream_lines(spark: SparkSession, base_dir: str, root: str, batch_bytes: int | None = None,
+                 sums: Collection[str] = tuple(SUM_KEYS)) -> None:
+    """Merge the line feed into the store: lines and, as ``sums`` names them, daily demand and arrivals.
 
     No state is held between batches. A batch is compared with the stored lines
     of the same ids, so a repeated delivery is recognised however late it comes.
     ``batch_bytes`` puts files together into batches of about that size.
     """
-    _run(read_line_stream(spark, base_dir, batch_bytes), lambda batch, number: merge_lines(batch, root, number),
+    _run(read_line_stream(spark, base_dir, batch_bytes), lambda batch, number: merge_lines(batch, root, number, sums),
          os.path.join(root, "progress", "lines"))
 
 

@@ -15,6 +15,8 @@ the same rows again changes nothing, so a merge that was stopped is simply repea
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,17 +115,20 @@ def _write_lines(rows: DataFrame, root: str, version: Version) -> dict[str, str]
     return parts
 
 
-def merge_lines(rows: DataFrame, root: str, batch: int | None = None) -> None:
+def merge_lines(rows: DataFrame, root: str, batch: int | None = None, sums: Collection[str] = tuple(SUM_KEYS)) -> None:
     """Merge raw order lines into the store at ``root``.
 
     Of the deliveries of a line the earliest counts, whenever it is merged. With
     ``batch``, the number of a batch in a stream, the arrivals are counted too. They count
     every delivery, also repeated ones, so a batch up to the last one merged is skipped.
+    ``sums`` names the tables that the store keeps beside the lines; all its merges must name the same.
     """
     spark = rows.sparkSession
     version = read_version(spark, root)
     if batch is not None and batch <= version.notes.get("lines_batch", -1):
         return
+    if "daily" in sums and "lines" in version.parts and "daily" not in version.parts:
+        raise ValueError(f"the store at {root} has lines that no daily demand was kept of")
     parts = _write_lines(rows, root, version)
 
     # What each line adds, less what its stored delivery had added.
@@ -131,11 +136,12 @@ def merge_lines(rows: DataFrame, root: str, batch: int | None = None) -> None:
     signed = came.withColumn("sign", F.lit(1))
     if "changes" in parts:
         signed = signed.unionByName(went.withColumn("sign", F.lit(-1)))
-    on_time = F.when(F.datediff(F.col("received_at").cast("date"), DATE) <= ON_TIME_DAYS, F.col("sign")).otherwise(0)
-    by_day = signed.groupBy(KEY, DATE).agg(
-        F.sum(F.col(VALUE) * F.col("sign")).alias(VALUE), F.sum("sign").alias("lines"),
-        F.sum(F.col(VALUE) * on_time).alias("on_time_demand"), F.sum(on_time).alias("on_time_lines"))
-    parts["daily"] = write_part(by_day, root, "daily")
+    if "daily" in sums:
+        on_time = F.when(F.datediff(F.col("received_at").cast("date"), DATE) <= ON_TIME_DAYS, F.col("sign")).otherwise(0)
+        by_day = signed.groupBy(KEY, DATE).agg(
+            F.sum(F.col(VALUE) * F.col("sign")).alias(VALUE), F.sum("sign").alias("lines"),
+            F.sum(F.col(VALUE) * on_time).alias("on_time_demand"), F.sum(on_time).alias("on_time_lines"))
+        parts["daily"] = write_part(by_day, root, "daily")
 
     def added(table: str, schema: str) -> DataFrame:
         return read_parts(spark, root, _with(version, parts), table, schema, [str(version.number + 1)])
@@ -143,8 +149,9 @@ def merge_lines(rows: DataFrame, root: str, batch: int | None = None) -> None:
     notes = dict(version.notes)
     if batch is not None:
         notes["lines_batch"] = batch
-        parts["arrivals"] = write_part(_arrivals(added("lines", SCHEMAS["lines"]), signed), root, "arrivals")
-    times = added("lines" if batch is None else "arrivals", "received_at timestamp_ntz")
+        if "arrivals" in sums:
+            parts["arrivals"] = write_part(_arrivals(added("lines", SCHEMAS["lines"]), signed), root, "arrivals")
+    times = added("arrivals" if "arrivals" in parts else "lines", "received_at timestamp_ntz")
     last = times.agg(F.date_format(F.max("received_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
     notes["last_received_at"] = max(filter(None, (last, notes.get("last_received_at"))), default=None)
     publish(spark, root, _with(version, parts, notes))

@@ -70,6 +70,23 @@ def test_a_long_feed_is_merged_in_few_batches_that_only_add_parts(spark, feed):
         assert rows(merge.stored_table(spark, together, table), *columns) == rows(merge.stored_table(spark, root, table))
 
 
+@pytest.mark.parametrize(("query", "sums"), [
+    (stq.streaming_corrections_merge, set()),
+])
+def test_a_stream_keeps_only_the_sums_that_its_result_needs(spark, sf0001, monkeypatch, query, sums):
+    root = new_work_dir(spark, "test-store")
+    monkeypatch.setattr(stq, "new_work_dir", lambda *args: root)
+    assert query(spark, sf0001).count() > 0
+    assert versions.read_version(spark, root).parts.keys() - {"lines", "changes"} == sums
+
+
+def test_daily_demand_is_kept_from_the_first_merge_on(spark, sf0001):
+    root, lines = new_work_dir(spark, "test-store"), read_order_lines(spark, sf0001)
+    merge.merge_lines(lines, root, sums=())
+    with pytest.raises(ValueError, match="daily demand"):
+        merge.merge_lines(lines, root)
+
+
 @pytest.mark.parametrize(("query", "merges"), [
     (stq.streaming_arrival_monitor, 1),
     (stq.streaming_clean_lines, 1),
