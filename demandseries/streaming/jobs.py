@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from demandseries.sources.tables import CORRECTIONS_SCHEMA, ORDER_LINES_SCHEMA
 from demandseries.streaming.merge import SUM_KEYS, merge_corrections, merge_lines
 
+# Parsing a line takes longer than reading it, so the feed is read in pieces small enough to keep all cores busy to the end.
+READ_BYTES = "32m"
+
 
 def stream_path(base_dir: str, name: str) -> str:
     """Path pattern matching ``<name>.parquet`` as a file or a folder of files."""
@@ -38,8 +41,14 @@ def read_correction_stream(spark: SparkSession, base_dir: str, batch_bytes: int
 
 def _run(stream: DataFrame, merge: Callable[[DataFrame, int], None], progress: str) -> None:
     """Merge all batches available now, each once."""
-    (stream.writeStream.foreachBatch(merge).option("checkpointLocation", progress)
-     .trigger(availableNow=True).start().awaitTermination())
+    conf, name = stream.sparkSession.conf, "spark.sql.files.maxPartitionBytes"
+    before = conf.get(name)
+    conf.set(name, READ_BYTES)
+    try:
+        (stream.writeStream.foreachBatch(merge).option("checkpointLocation", progress)
+         .trigger(availableNow=True).start().awaitTermination())
+    finally:
+        conf.set(name, before)
 
 
 def stream_lines(spark: SparkSession, base_dir: str, root: str, batch_bytes: int | None = None,

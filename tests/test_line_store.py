@@ -73,6 +73,7 @@ def test_a_long_feed_is_merged_in_few_batches_that_only_add_parts(spark, feed):
 @pytest.mark.parametrize(("query", "sums"), [
     (stq.streaming_corrections_merge, set()),
     (stq.streaming_daily_demand_on_time, {"daily"}),
+    (stq.streaming_top30_keys, {"daily"}),
 ])
 def test_a_stream_keeps_only_the_sums_that_its_result_needs(spark, sf0001, monkeypatch, query, sums):
     root = new_work_dir(spark, "test-store")
@@ -88,6 +89,14 @@ def test_daily_demand_is_kept_from_the_first_merge_on(spark, sf0001):
         merge.merge_lines(lines, root)
 
 
+def test_a_stream_reads_in_small_pieces_and_restores_the_setting(spark, sf0001, monkeypatch):
+    name, seen = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(jobs, "merge_lines", lambda batch, *args: seen.append(batch.sparkSession.conf.get(name)))
+    jobs.stream_lines(spark, sf0001, new_work_dir(spark, "test-store"))
+    assert set(seen) == {jobs.READ_BYTES} and spark.conf.get(name) == before
+
+
 @pytest.mark.parametrize(("query", "merges"), [
     (stq.streaming_arrival_monitor, 1),
     (stq.streaming_clean_lines, 1),
