@@ -15,6 +15,9 @@ from demandseries.streaming.merge import changed_deliveries, merge_lines, table_
 
 SCORES_SCHEMA = f"{KEY} string, mape_average double, mape_persistence double, rmse_average double, rmse_persistence double"
 
+# A series grows to one row for each day of the calendar when it is prepared. So many fit into a task's memory.
+SERIES_PER_TASK = 250
+
 
 def saved_scores(spark: SparkSession, root: str, number: int | None = None) -> DataFrame:
     """The score table of the store at ``root``, as of the last or an earlier version."""
@@ -50,7 +53,8 @@ def refresh_scores(spark: SparkSession, root: str) -> DataFrame:
         new = old
     else:
         daily = table_of(spark, root, now, "daily").where("lines > 0").select(KEY, DATE, VALUE)
-        new = materialize(P.baseline_scores(P.prepare_series(daily.join(changed.select(KEY), KEY, "left_semi"))), "new-scores")
+        daily = daily.join(changed.select(KEY), KEY, "left_semi").repartition(changed.count() // SERIES_PER_TASK + 1, KEY)
+        new = materialize(P.baseline_scores(P.prepare_series(daily)), "new-scores")
         merged = old.join(changed.select(KEY), KEY, "left_anti").unionByName(new)
         parts = now.parts | {"scores": write_parts(merged, root, "scores", "'all'")}
         publish(spark, root, Version(now.number + 1, parts, now.notes | {"scored_version": now.number + 1}))

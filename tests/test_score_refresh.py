@@ -46,3 +46,19 @@ def test_refresh_equals_a_full_run(spark, sf0001, monkeypatch):
     count = len(prepared)
     merge_lines(lines.where(late), root)
     assert score_refresh.refresh_scores(spark, root).count() == 0 and len(prepared) == count
+
+
+def test_series_are_prepared_in_tasks_of_a_bounded_number(spark, sf0001, monkeypatch):
+    tasks, prepare = [], P.prepare_series
+
+    def recording(daily, *args, **options):
+        tasks.append((daily.rdd.getNumPartitions(), daily.select(KEY).distinct().count()))
+        return prepare(daily, *args, **options)
+
+    monkeypatch.setattr(P, "prepare_series", recording)
+    monkeypatch.setattr(score_refresh, "SERIES_PER_TASK", 20)
+    root = new_work_dir(spark, "test-refresh")
+    merge_lines(read_order_lines(spark, sf0001), root)
+    score_refresh.refresh_scores(spark, root)
+    (n_tasks, n_series), = tasks
+    assert n_tasks == n_series // 20 + 1 > 2
